@@ -125,3 +125,56 @@ def with_delivery_status(rows: DataFrame, runner_clean: DataFrame) -> DataFrame:
     flags = cancelled_order_ids(runner_clean).withColumn("is_cancelled", F.lit(True))
     return (rows.join(flags, "order_id", "left")
             .withColumn("is_delivered", F.col("is_cancelled").isNull()).drop("is_cancelled"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names. Tests run it next to the DataFrame operators and compare.
+
+def _sql_int_slot(column: str, n: int) -> str:
+    piece = f"split_part({column}, ', ', {n})"
+    return (f"CASE WHEN regexp_matches({piece}, '^[0-9]+\\s*$') "
+            f"THEN TRY_CAST(regexp_extract({piece}, '^([0-9]+)', 1) AS INTEGER) END")
+
+
+def _sql_plain_decimal(text: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({text}, '^([0-9]+(\\.[0-9]*)?)\\s*$', 1), '') AS DOUBLE)"
+
+
+SQL_DISTANCE_KM = _sql_plain_decimal("regexp_replace(distance, 'km', '', 'gi')")
+SQL_DURATION_MIN = _sql_plain_decimal("regexp_replace(duration, '(minutes|minute|mins|min)', '', 'gi')")
+SQL_CANCELLATION = "CASE WHEN cancellation IN ('', 'null') THEN NULL ELSE cancellation END"
+SQL_PICKUP_TIME = ("CASE WHEN regexp_matches(pickup_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+                   "THEN TRY_CAST(pickup_time AS TIMESTAMP) END")
+
+CLEAN_CUSTOMER_ORDERS_SQL = f"""
+SELECT order_id, customer_id, pizza_id, order_time,
+       {_sql_int_slot('exclusions', 1)} AS exclusion_1,
+       {_sql_int_slot('exclusions', 2)} AS exclusion_2,
+       {_sql_int_slot('extras', 1)} AS extras_1,
+       {_sql_int_slot('extras', 2)} AS extras_2
+FROM customer_orders_raw"""
+
+SPLIT_MODIFIER_LISTS_SQL = """
+SELECT *, split_part(exclusions, ', ', 1) AS exclusion_1, split_part(exclusions, ', ', 2) AS exclusion_2,
+       split_part(extras, ', ', 1) AS extras_1, split_part(extras, ', ', 2) AS extras_2
+FROM customer_orders_raw"""
+
+PARSE_DISTANCE_KM_SQL = f"SELECT order_id, {SQL_DISTANCE_KM} AS distance_km FROM runner_orders_raw"
+PARSE_DURATION_MIN_SQL = f"SELECT order_id, {SQL_DURATION_MIN} AS duration_min FROM runner_orders_raw"
+NORMALIZE_CANCELLATION_SQL = f"SELECT order_id, {SQL_CANCELLATION} AS cancellation FROM runner_orders_raw"
+PARSE_PICKUP_TIME_SQL = f"SELECT order_id, {SQL_PICKUP_TIME} AS pickup_time_fixed FROM runner_orders_raw"
+
+CLEAN_RUNNER_ORDERS_SQL = f"""
+SELECT order_id, runner_id, {SQL_CANCELLATION} AS cancellation, {SQL_DISTANCE_KM} AS distance_km,
+       {SQL_DURATION_MIN} AS duration_min, {SQL_PICKUP_TIME} AS pickup_time_fixed
+FROM (SELECT DISTINCT * FROM runner_orders_raw)
+WHERE order_id IN (SELECT order_id FROM (SELECT DISTINCT * FROM runner_orders_raw)
+                   GROUP BY order_id HAVING count(*) = 1)"""
+
+# Common table expressions for queries over clean pizza rows (co), clean
+# courier rows (ro) and delivered pizza rows (dco).
+PIZZA_CTES_SQL = f"""
+co AS ({CLEAN_CUSTOMER_ORDERS_SQL}),
+ro AS ({CLEAN_RUNNER_ORDERS_SQL}),
+dco AS (SELECT * FROM co WHERE NOT EXISTS (
+          SELECT 1 FROM ro WHERE ro.order_id = co.order_id AND ro.cancellation IS NOT NULL))"""

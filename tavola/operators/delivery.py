@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions import measures as M
-from tavola.operators.cleaning import cancelled_order_ids
+from tavola.operators.cleaning import PIZZA_CTES_SQL, cancelled_order_ids
 
 # First day of week 1 for runner_signups_by_anchor_week.
 SIGNUP_ANCHOR = dt.date(2021, 1, 1)
@@ -166,3 +166,106 @@ def runner_success_rate(ro: DataFrame) -> DataFrame:
 def runner_success_rate_with_zero(ro: DataFrame) -> DataFrame:
     return _success_counts(ro).select("runner_id", "delivered", "total_orders",
                                       _percent("delivered", "total_orders").alias("delivery_perc"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+def sql_wait(pickup: str, order_time: str) -> str:
+    """Signed minutes field of pickup minus order time."""
+    return f"(CAST(trunc((epoch({pickup}) - epoch({order_time})) / 60) AS BIGINT) % 60)"
+
+
+def sql_mean_half_up(total: str, count: str) -> str:
+    """Exact mean of integers rounded half away from zero to 2 decimals."""
+    return (f"(CASE WHEN {count} > 0 THEN sign({total}) * ((abs({total}) * 200 + {count}) // (2 * {count}))"
+            f" / 100.0::DOUBLE END)")
+
+
+def sql_micro(x: str) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(24,6)) * 1000000) AS BIGINT)"
+
+
+def sql_speed_cents(per_hour: bool = False) -> str:
+    d, t = sql_micro("distance_km"), sql_micro("duration_min")
+    num, den = (f"{d} * 60", t) if per_hour else (f"{d} * 1000", f"{t} * 60")
+    return f"(CASE WHEN {t} > 0 THEN ({num} * 200 + {den}) // (2 * {den}) END)"
+
+
+RUNNER_SIGNUPS_BY_WEEK_SQL = """
+SELECT 'Week-' || coalesce(CAST(week(registration_date) AS VARCHAR), '') AS week_label, count(*)::BIGINT AS signups
+FROM runners GROUP BY 1"""
+
+RUNNER_SIGNUPS_BY_ANCHOR_WEEK_SQL = """
+SELECT (floor(datediff('day', DATE '2021-01-01', registration_date) / 7) + 1)::BIGINT AS week_number,
+       count(*)::BIGINT AS signups
+FROM runners WHERE registration_date IS NOT NULL GROUP BY 1"""
+
+RUNNER_AVG_ARRIVAL_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+w AS (SELECT ro.runner_id, {sql_wait('ro.pickup_time_fixed', 'co.order_time')} AS wait
+      FROM co LEFT JOIN ro USING (order_id) WHERE ro.cancellation IS NULL)
+SELECT runner_id, {sql_mean_half_up('sum(wait)', 'count(wait)')} AS avg_arrival_time FROM w GROUP BY runner_id"""
+
+RUNNER_AVG_ARRIVAL_ELAPSED_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+f AS (SELECT order_id, min(order_time) AS ot FROM customer_orders_raw GROUP BY 1),
+e AS (SELECT ro.runner_id, floor((epoch(ro.pickup_time_fixed) - epoch(f.ot)) / 60)::BIGINT AS el
+      FROM f JOIN ro USING (order_id)
+      WHERE ro.cancellation IS NULL AND ro.pickup_time_fixed IS NOT NULL AND ro.runner_id IS NOT NULL)
+SELECT runner_id, {sql_mean_half_up('sum(el)', 'count(*)')} AS avg_elapsed_min, count(*)::BIGINT AS n_orders
+FROM e GROUP BY runner_id"""
+
+_PREP_POINTS_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+g AS (SELECT order_id, order_time, count(*) AS order_count FROM customer_orders_raw GROUP BY 1, 2),
+x AS (SELECT g.order_count, {sql_wait('ro.pickup_time_fixed', 'g.order_time')} AS wait
+      FROM g JOIN ro USING (order_id) WHERE ro.cancellation IS NULL)"""
+
+PREP_TIME_BY_ORDER_SIZE_SQL = f"""{_PREP_POINTS_SQL}
+SELECT order_count::BIGINT AS order_count, {sql_mean_half_up('sum(wait)', 'count(wait)')} AS avg_prep_time
+FROM x GROUP BY order_count"""
+
+PREP_TIME_VS_ORDER_SIZE_FIT_SQL = f"""{_PREP_POINTS_SQL}
+SELECT count(*)::BIGINT AS n_points,
+       CASE WHEN var_pop(order_count) > 0 THEN regr_slope(wait, order_count) END AS slope,
+       CASE WHEN var_pop(order_count) > 0 THEN regr_intercept(wait, order_count) END AS intercept,
+       CASE WHEN var_pop(order_count) > 0 AND var_pop(wait) > 0 THEN regr_r2(wait, order_count) END AS r_squared
+FROM x WHERE wait IS NOT NULL"""
+
+CUSTOMER_AVG_DISTANCE_BODY_SQL = f"""
+SELECT p.customer_id,
+       CASE WHEN count(ro.distance_km) > 0 THEN sum({sql_micro('ro.distance_km')})::DOUBLE
+            / (count(ro.distance_km)::DOUBLE * 1000000.0::DOUBLE) END AS avg_distance_km
+FROM (SELECT DISTINCT order_id, customer_id FROM co) p LEFT JOIN ro USING (order_id)
+WHERE ro.cancellation IS NULL GROUP BY p.customer_id"""
+
+CUSTOMER_AVG_DISTANCE_SQL = f"WITH {PIZZA_CTES_SQL} {CUSTOMER_AVG_DISTANCE_BODY_SQL}"
+
+DELIVERY_TIME_SPREAD_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+t AS (SELECT {sql_wait('ro.pickup_time_fixed', 'p.order_time')} + ro.duration_min AS t
+      FROM (SELECT DISTINCT order_id, order_time FROM co) p JOIN ro USING (order_id) WHERE ro.cancellation IS NULL)
+SELECT (max(t) - min(t))::DOUBLE AS diff FROM t"""
+
+RUNNER_SPEED_BODY_SQL = f"""
+SELECT runner_id, {sql_mean_half_up('sum(cents)', 'count(cents)')} AS avg_speed
+FROM (SELECT runner_id, {sql_speed_cents()} AS cents FROM ro WHERE cancellation IS NULL) GROUP BY runner_id"""
+
+RUNNER_AVG_SPEED_SQL = f"WITH {PIZZA_CTES_SQL} {RUNNER_SPEED_BODY_SQL}"
+
+DELIVERY_SPEEDS_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT order_id, runner_id, distance_km, duration_min, {sql_speed_cents()} / 100.0::DOUBLE AS speed_mps
+FROM ro WHERE cancellation IS NULL"""
+
+_SUCCESS_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+s AS (SELECT runner_id, count(*) FILTER (WHERE cancellation IS NULL)::BIGINT AS delivered,
+             count(*)::BIGINT AS total_orders FROM ro GROUP BY runner_id)"""
+
+RUNNER_SUCCESS_RATE_SQL = f"""{_SUCCESS_SQL}
+SELECT runner_id, delivered::DOUBLE / total_orders::DOUBLE * 100.0::DOUBLE AS delivery_perc FROM s WHERE delivered > 0"""
+
+RUNNER_SUCCESS_RATE_WITH_ZERO_SQL = f"""{_SUCCESS_SQL}
+SELECT runner_id, delivered, total_orders, delivered::DOUBLE / total_orders::DOUBLE * 100.0::DOUBLE AS delivery_perc
+FROM s"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions import parsing as P
-from tavola.operators.cleaning import EXCLUSION_SLOTS, EXTRAS_SLOTS, SLOT_COLUMNS, delivered
+from tavola.operators.cleaning import EXCLUSION_SLOTS, EXTRAS_SLOTS, PIZZA_CTES_SQL, SLOT_COLUMNS, delivered
 
 COMBO_KEYS = ("pizza_id",) + SLOT_COLUMNS
 
@@ -180,3 +180,111 @@ def ingredient_usage(co: DataFrame, ro: DataFrame, recipes: DataFrame, toppings:
     totals = quantities.groupBy("topping_id").agg(F.sum(F.col("n") * F.col("k")).alias("quantity"))
     return (totals.join(toppings, "topping_id", "inner").where(F.col("quantity") > 0)
             .select("topping_id", "topping_name", "quantity"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+_RECIPE_IDS_SQL = """
+SELECT pizza_id, UNNEST(list_distinct(list_transform(string_split(toppings, ', '), lambda x: TRY_CAST(x AS BIGINT))))
+       AS topping_id
+FROM pizza_recipes"""
+
+_SQL_DISPLAY_NAME = "CASE WHEN pizza_name = 'Meatlovers' THEN 'Meat Lovers' ELSE pizza_name END"
+
+STANDARD_INGREDIENTS_SQL = f"""
+SELECT t.topping_id, t.topping_name, n.pizza_name AS pizza_type
+FROM ({_RECIPE_IDS_SQL}) r JOIN pizza_names n USING (pizza_id) JOIN pizza_toppings t USING (topping_id)"""
+
+
+def _top_slot_sql(first: str, second: str) -> str:
+    return f"""
+WITH {PIZZA_CTES_SQL},
+s AS (SELECT 1 AS slot, {first} AS id FROM co UNION ALL SELECT 2, {second} FROM co),
+top AS (SELECT slot, id, count(*) AS freq FROM s WHERE id IS NOT NULL GROUP BY 1, 2 ORDER BY freq DESC, id LIMIT 1)
+SELECT t.topping_name FROM top JOIN pizza_toppings t ON t.topping_id = top.id"""
+
+
+MOST_COMMON_EXTRA_SQL = _top_slot_sql("extras_1", "extras_2")
+MOST_COMMON_EXCLUSION_SQL = _top_slot_sql("exclusion_1", "exclusion_2")
+
+MODIFIER_TOPPING_COUNTS_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+s AS (SELECT 'x' AS k, exclusion_1 AS id FROM co UNION ALL SELECT 'x', exclusion_2 FROM co
+      UNION ALL SELECT 'e', extras_1 FROM co UNION ALL SELECT 'e', extras_2 FROM co)
+SELECT s.id::BIGINT AS topping_id, t.topping_name, count(*) FILTER (WHERE k = 'x')::BIGINT AS n_exclusions,
+       count(*) FILTER (WHERE k = 'e')::BIGINT AS n_extras
+FROM s LEFT JOIN pizza_toppings t ON t.topping_id = s.id WHERE s.id IS NOT NULL GROUP BY 1, 2"""
+
+_LABEL_NAMES_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+l AS (SELECT co.order_id, co.pizza_id, n.pizza_name, t1.topping_name AS e1, t2.topping_name AS e2,
+             t3.topping_name AS x1, t4.topping_name AS x2
+      FROM co LEFT JOIN pizza_names n USING (pizza_id)
+      LEFT JOIN pizza_toppings t1 ON t1.topping_id = co.exclusion_1
+      LEFT JOIN pizza_toppings t2 ON t2.topping_id = co.exclusion_2
+      LEFT JOIN pizza_toppings t3 ON t3.topping_id = co.extras_1
+      LEFT JOIN pizza_toppings t4 ON t4.topping_id = co.extras_2)"""
+
+ORDER_ITEM_LABELS_SQL = f"""{_LABEL_NAMES_SQL}
+SELECT order_id, pizza_id, CASE
+  WHEN e1 IS NOT NULL AND e2 IS NOT NULL AND x1 IS NOT NULL AND x2 IS NOT NULL
+    THEN coalesce(pizza_name, '') || ' - Exclude ' || e1 || ', ' || e2 || ' - Extra ' || x1 || ', ' || x2
+  WHEN e1 IS NULL AND e2 IS NULL AND x1 IS NULL AND x2 IS NULL THEN pizza_name
+  WHEN e1 IS NOT NULL AND e2 IS NULL AND x1 IS NOT NULL AND x2 IS NOT NULL
+    THEN coalesce(pizza_name, '') || ' - Exclude ' || e1 || ' - Extra ' || x1 || ', ' || x2
+  WHEN e1 IS NULL AND e2 IS NULL AND x1 IS NOT NULL AND x2 IS NULL THEN coalesce(pizza_name, '') || ' - Extra ' || x1
+  WHEN e1 IS NOT NULL AND e2 IS NULL AND x1 IS NULL AND x2 IS NULL THEN coalesce(pizza_name, '') || ' - Exclude ' || e1
+  END AS summary
+FROM l"""
+
+ORDER_ITEM_LABELS_ALL_SHAPES_SQL = f"""{_LABEL_NAMES_SQL}
+SELECT order_id, pizza_id, CASE WHEN pizza_name IS NOT NULL THEN {_SQL_DISPLAY_NAME}
+  || CASE WHEN e1 IS NOT NULL OR e2 IS NOT NULL THEN ' - Exclude ' || concat_ws(', ', e1, e2) ELSE '' END
+  || CASE WHEN x1 IS NOT NULL OR x2 IS NOT NULL THEN ' - Extra ' || concat_ws(', ', x1, x2) ELSE '' END
+  END AS summary
+FROM l"""
+
+RECIPE_INGREDIENT_LISTS_SQL = f"""
+WITH r AS (SELECT pizza_id, pizza_name, UNNEST(string_split(toppings, ', ')) AS piece,
+                  generate_subscripts(string_split(toppings, ', '), 1) AS pos
+           FROM pizza_recipes JOIN pizza_names USING (pizza_id)),
+nm AS (SELECT r.*, coalesce(t.topping_name, '') AS name
+       FROM r LEFT JOIN pizza_toppings t ON t.topping_id = TRY_CAST(r.piece AS BIGINT))
+SELECT pizza_id, {_SQL_DISPLAY_NAME} || ': ' || CASE WHEN pizza_id = 1
+         THEN '2x' || string_agg(name, ', ' ORDER BY pos) FILTER (WHERE pos <= 8)
+         ELSE string_agg(CASE WHEN pos = 5 THEN '2x' || name ELSE name END, ', ' ORDER BY pos) FILTER (WHERE pos <= 6)
+       END AS ing_summary
+FROM nm GROUP BY pizza_id, pizza_name"""
+
+ORDERED_PIZZA_INGREDIENT_LISTS_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+c AS (SELECT DISTINCT pizza_id, exclusion_1, exclusion_2, extras_1, extras_2 FROM co),
+contrib AS (
+  SELECT c.*, r.topping_id FROM c JOIN ({_RECIPE_IDS_SQL}) r USING (pizza_id)
+   WHERE r.topping_id IS DISTINCT FROM c.exclusion_1 AND r.topping_id IS DISTINCT FROM c.exclusion_2
+  UNION ALL SELECT c.*, extras_1 FROM c WHERE extras_1 IS NOT NULL
+  UNION ALL SELECT c.*, extras_2 FROM c WHERE extras_2 IS NOT NULL),
+k AS (SELECT pizza_id, exclusion_1, exclusion_2, extras_1, extras_2, topping_id, count(*) AS k
+      FROM contrib GROUP BY ALL),
+named AS (SELECT pizza_id, exclusion_1, exclusion_2, extras_1, extras_2,
+                 string_agg(CASE WHEN k >= 2 THEN CAST(k AS VARCHAR) || 'x' || topping_name ELSE topping_name END,
+                            ', ' ORDER BY topping_name) AS items
+          FROM k JOIN pizza_toppings USING (topping_id) GROUP BY ALL)
+SELECT co.order_id, co.pizza_id,
+       CASE WHEN n.pizza_name IS NOT NULL
+            THEN CASE WHEN n.pizza_name = 'Meatlovers' THEN 'Meat Lovers' ELSE n.pizza_name END
+                 || ': ' || coalesce(named.items, '') END AS ing_list
+FROM co LEFT JOIN pizza_names n USING (pizza_id)
+LEFT JOIN named ON named.pizza_id IS NOT DISTINCT FROM co.pizza_id
+ AND named.exclusion_1 IS NOT DISTINCT FROM co.exclusion_1 AND named.exclusion_2 IS NOT DISTINCT FROM co.exclusion_2
+ AND named.extras_1 IS NOT DISTINCT FROM co.extras_1 AND named.extras_2 IS NOT DISTINCT FROM co.extras_2"""
+
+INGREDIENT_USAGE_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+c AS (
+  SELECT r.topping_id FROM dco JOIN ({_RECIPE_IDS_SQL}) r USING (pizza_id)
+   WHERE r.topping_id IS DISTINCT FROM dco.exclusion_1 AND r.topping_id IS DISTINCT FROM dco.exclusion_2
+  UNION ALL SELECT extras_1 FROM dco WHERE extras_1 IS NOT NULL
+  UNION ALL SELECT extras_2 FROM dco WHERE extras_2 IS NOT NULL)
+SELECT t.topping_id, t.topping_name, count(*)::BIGINT AS quantity
+FROM c JOIN pizza_toppings t USING (topping_id) GROUP BY 1, 2"""

@@ -209,3 +209,90 @@ def customer_loyalty_statement(purchases: DataFrame, members: DataFrame, menu: D
             .select("customer_id", "total_amount", "visit_days", "points",
                     F.when(F.col("join_date").isNotNull(), F.lit("Y")).otherwise(F.lit("N")).alias("member"),
                     "join_date"))
+
+
+# Reference SQL (DuckDB dialect) over purchases, menu and members.
+
+_FIRST_JOIN_SQL = "SELECT customer_id, min(join_date) AS join_date FROM members GROUP BY customer_id"
+_MEMBER_ITEMS_SQL = f"""
+SELECT p.customer_id, p.order_date, p.product_id, m.product_name, m.price, j.join_date
+FROM purchases p JOIN ({_FIRST_JOIN_SQL}) j USING (customer_id) JOIN menu m USING (product_id)"""
+
+CUSTOMER_TOTAL_SPEND_SQL = """
+SELECT p.customer_id, sum(m.price)::BIGINT AS total_amount
+FROM purchases p LEFT JOIN menu m USING (product_id) GROUP BY p.customer_id"""
+
+CUSTOMER_VISIT_DAYS_SQL = """
+SELECT customer_id, count(DISTINCT order_date)::BIGINT AS visit_days FROM purchases GROUP BY customer_id"""
+
+FIRST_PURCHASE_SQL = """
+SELECT f.customer_id, m.product_name
+FROM (SELECT customer_id, product_id, row_number() OVER (
+        PARTITION BY customer_id ORDER BY order_date, product_id NULLS LAST) AS rn FROM purchases) f
+LEFT JOIN menu m USING (product_id) WHERE f.rn = 1"""
+
+MOST_PURCHASED_ITEM_SQL = """
+SELECT m.product_name, count(*)::BIGINT AS freq
+FROM purchases p LEFT JOIN menu m USING (product_id)
+GROUP BY m.product_name ORDER BY freq DESC, m.product_name ASC NULLS LAST LIMIT 1"""
+
+CUSTOMER_FAVORITE_ITEMS_SQL = """
+WITH c AS (SELECT p.customer_id, m.product_name, count(*)::BIGINT AS freq
+           FROM purchases p LEFT JOIN menu m USING (product_id) GROUP BY ALL)
+SELECT customer_id, product_name, freq FROM c
+WHERE freq = (SELECT max(freq) FROM c c2 WHERE c2.customer_id = c.customer_id)"""
+
+FIRST_PURCHASE_AFTER_JOINING_SQL = f"""
+SELECT customer_id AS cust_id, order_date, join_date, product_name
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, product_id) AS rn
+      FROM ({_MEMBER_ITEMS_SQL}) WHERE order_date > join_date)
+WHERE rn = 1"""
+
+LAST_PURCHASE_BEFORE_JOINING_SQL = f"""
+SELECT customer_id AS cust_id, order_date, join_date, product_name
+FROM (SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY order_date DESC) AS rk
+      FROM ({_MEMBER_ITEMS_SQL}) WHERE order_date < join_date)
+WHERE rk = 1"""
+
+PRE_MEMBERSHIP_SPEND_SQL = f"""
+SELECT customer_id, count(*)::BIGINT AS total_items, sum(price)::BIGINT AS total_amount
+FROM ({_MEMBER_ITEMS_SQL}) WHERE order_date < join_date GROUP BY customer_id"""
+
+LOYALTY_POINTS_SQL = """
+SELECT p.customer_id,
+       sum(CASE WHEN m.product_name = 'sushi' THEN m.price * 20 ELSE m.price * 10 END)::BIGINT AS points
+FROM purchases p LEFT JOIN menu m USING (product_id) GROUP BY p.customer_id"""
+
+FIRST_WEEK_PROMO_POINTS_SQL = f"""
+SELECT customer_id,
+       sum(CASE WHEN order_date BETWEEN join_date AND join_date + 7 THEN price * 20 ELSE price * 10 END)::BIGINT
+         AS points
+FROM ({_MEMBER_ITEMS_SQL}) WHERE order_date >= join_date AND month(order_date) = 1 GROUP BY customer_id"""
+
+FIRST_WEEK_PROMO_POINTS_AS_ASKED_SQL = f"""
+SELECT customer_id,
+       sum(CASE WHEN order_date BETWEEN join_date AND join_date + 6 OR product_name = 'sushi'
+                THEN price * 20 ELSE price * 10 END)::BIGINT AS points
+FROM ({_MEMBER_ITEMS_SQL}) WHERE order_date <= DATE '2021-01-31' GROUP BY customer_id"""
+
+UNKNOWN_PRODUCT_SALES_SQL = """
+SELECT product_id, count(*)::BIGINT AS n_rows, count(DISTINCT customer_id)::BIGINT AS n_customers
+FROM purchases
+WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM menu)
+GROUP BY product_id"""
+
+SALES_WITH_MEMBERSHIP_SQL = f"""
+SELECT p.customer_id, p.order_date, m.product_name, m.price,
+       CASE WHEN p.order_date >= j.join_date THEN 'Y' ELSE 'N' END AS member
+FROM purchases p JOIN menu m USING (product_id) LEFT JOIN ({_FIRST_JOIN_SQL}) j USING (customer_id)"""
+
+MEMBER_PURCHASE_RANKING_SQL = f"""
+SELECT *, CASE WHEN member = 'Y' THEN rank() OVER (PARTITION BY customer_id, member ORDER BY order_date)
+          END::INTEGER AS ranking
+FROM ({SALES_WITH_MEMBERSHIP_SQL})"""
+
+CUSTOMER_LOYALTY_STATEMENT_SQL = f"""
+SELECT s.customer_id, s.total_amount, v.visit_days, l.points,
+       CASE WHEN j.join_date IS NULL THEN 'N' ELSE 'Y' END AS member, j.join_date
+FROM ({CUSTOMER_TOTAL_SPEND_SQL}) s JOIN ({CUSTOMER_VISIT_DAYS_SQL}) v USING (customer_id)
+JOIN ({LOYALTY_POINTS_SQL}) l USING (customer_id) LEFT JOIN ({_FIRST_JOIN_SQL}) j USING (customer_id)"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tavola.operators.cleaning import EXCLUSION_SLOTS, EXTRAS_SLOTS, SLOT_COLUMNS, delivered
+from tavola.operators.cleaning import EXCLUSION_SLOTS, EXTRAS_SLOTS, PIZZA_CTES_SQL, SLOT_COLUMNS, delivered
 
 # Labels of customer_change_counts and exclusion_and_extra_counts, spelled as reported.
 CHANGED_LABEL = "Had atleast 1 change"
@@ -91,3 +91,55 @@ def volume_by_hour(co: DataFrame) -> DataFrame:
 def volume_by_weekday(co: DataFrame) -> DataFrame:
     day = F.rpad(F.date_format("order_time", "EEEE"), WEEKDAY_WIDTH, " ")
     return _count(co.withColumn("order_day", day), "order_day")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+DISTINCT_ORDER_COUNT_SQL = "SELECT count(DISTINCT order_id)::BIGINT AS n_orders FROM customer_orders_raw"
+DISTINCT_CUSTOMER_COUNT_SQL = "SELECT count(DISTINCT customer_id)::BIGINT AS n_customers FROM customer_orders_raw"
+
+RUNNER_SUCCESSFUL_ORDERS_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT runner_id, count(*)::BIGINT AS successful_orders FROM ro WHERE cancellation IS NULL GROUP BY runner_id"""
+
+DELIVERED_BY_PIZZA_TYPE_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT n.pizza_name, count(*)::BIGINT AS freq FROM dco LEFT JOIN pizza_names n USING (pizza_id)
+GROUP BY n.pizza_name"""
+
+CUSTOMER_PIZZA_MIX_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT dco.customer_id, n.pizza_name, count(*)::BIGINT AS freq FROM dco LEFT JOIN pizza_names n USING (pizza_id)
+GROUP BY ALL"""
+
+CUSTOMER_PIZZA_MIX_ORDERED_SQL = """
+SELECT c.customer_id, n.pizza_name, count(*)::BIGINT AS freq
+FROM customer_orders_raw c LEFT JOIN pizza_names n USING (pizza_id) GROUP BY ALL"""
+
+MAX_PIZZAS_PER_ORDER_SQL = """
+SELECT max(n)::BIGINT AS max_orders FROM (SELECT order_id, count(*) AS n FROM customer_orders_raw GROUP BY 1)"""
+
+MAX_DELIVERED_PIZZAS_PER_ORDER_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT max(n)::BIGINT AS max_pizzas FROM (SELECT order_id, count(*) AS n FROM dco GROUP BY 1)"""
+
+CUSTOMER_CHANGE_COUNTS_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT customer_id,
+       CASE WHEN coalesce(exclusion_1, exclusion_2, extras_1, extras_2) IS NOT NULL
+            THEN 'Had atleast 1 change' ELSE 'No Change' END AS pizza_changes,
+       count(*)::BIGINT AS freq
+FROM dco GROUP BY ALL"""
+
+EXCLUSION_AND_EXTRA_COUNTS_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT CASE WHEN coalesce(exclusion_1, exclusion_2) IS NOT NULL AND coalesce(extras_1, extras_2) IS NOT NULL
+            THEN 'Had both' ELSE 'Does not have both' END AS pizza_changes,
+       count(*)::BIGINT AS freq
+FROM dco GROUP BY ALL"""
+
+VOLUME_BY_HOUR_SQL = """
+SELECT hour(order_time)::INTEGER AS order_hour, count(*)::BIGINT AS freq FROM customer_orders_raw GROUP BY 1"""
+
+VOLUME_BY_WEEKDAY_SQL = """
+SELECT rpad(dayname(order_time), 9, ' ') AS order_day, count(*)::BIGINT AS freq FROM customer_orders_raw GROUP BY 1"""

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions import measures as M
-from tavola.operators.cleaning import EXTRAS_SLOTS, delivered
-from tavola.operators.delivery import order_groups, runner_mean_speed
+from tavola.operators.cleaning import EXTRAS_SLOTS, PIZZA_CTES_SQL, delivered
+from tavola.operators.delivery import (order_groups, runner_mean_speed, sql_mean_half_up, sql_micro, sql_speed_cents,
+                                      sql_wait)
+from tavola.operators.ratings import LOAD_CUSTOMER_RATINGS_SQL
 
 # Fixed pizza prices: Meatlovers costs 12, any other pizza (unknown ones too) 10.
 PIZZA_PRICES = {"Meatlovers": 12}
@@ -86,3 +88,42 @@ def delivery_report(co: DataFrame, ro: DataFrame, stored_ratings: DataFrame) ->
         "customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
         M.minute_field_wait(F.col("pickup_time"), F.col("order_time")).alias("time_diff"),
         "duration_min", "avg_speed", "n_pizza")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+_SQL_PRICE = "CASE WHEN n.pizza_name = 'Meatlovers' THEN 12 ELSE 10 END"
+
+GROSS_REVENUE_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT sum({_SQL_PRICE})::BIGINT AS total_amount FROM dco LEFT JOIN pizza_names n USING (pizza_id)"""
+
+REVENUE_WITH_EXTRAS_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT sum({_SQL_PRICE} + (extras_1 IS NOT NULL)::INT + (extras_2 IS NOT NULL)::INT)::BIGINT AS total_amount
+FROM dco LEFT JOIN pizza_names n USING (pizza_id)"""
+
+NET_REVENUE_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+g AS (SELECT sum({_SQL_PRICE}) AS revenue FROM dco LEFT JOIN pizza_names n USING (pizza_id)),
+d AS (SELECT sum({sql_micro('distance_km')}) AS dm FROM ro WHERE cancellation IS NULL)
+SELECT ((SELECT revenue FROM g) * 100000000 - (SELECT dm FROM d) * 30)::DOUBLE / 100000000.0::DOUBLE
+       AS remaining_cash"""
+
+RATINGS_WITH_DELIVERIES_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT v.order_id, v.rating, ro.runner_id, ro.cancellation, ro.distance_km, ro.duration_min, ro.pickup_time_fixed
+FROM ({LOAD_CUSTOMER_RATINGS_SQL}) v JOIN ro USING (order_id)"""
+
+DELIVERY_REPORT_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+g AS (SELECT order_id, customer_id, order_time, count(*)::BIGINT AS n_pizza FROM co GROUP BY ALL),
+sp AS (SELECT runner_id, {sql_mean_half_up('sum(cents)', 'count(cents)')} AS avg_speed
+       FROM (SELECT runner_id, {sql_speed_cents(per_hour=True)} AS cents FROM ro WHERE cancellation IS NULL)
+       GROUP BY runner_id)
+SELECT g.customer_id, g.order_id, ro.runner_id, v.rating, g.order_time, ro.pickup_time_fixed AS pickup_time,
+       {sql_wait('ro.pickup_time_fixed', 'g.order_time')}::INTEGER AS time_diff, ro.duration_min, sp.avg_speed,
+       g.n_pizza
+FROM g LEFT JOIN ro USING (order_id) LEFT JOIN ({LOAD_CUSTOMER_RATINGS_SQL}) v ON v.order_id = g.order_id
+LEFT JOIN sp ON sp.runner_id = ro.runner_id
+WHERE ro.cancellation IS NULL"""

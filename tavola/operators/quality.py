@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions import parsing as P
-from tavola.operators.cleaning import RUNNER_RAW_COLUMNS
+from tavola.operators.cleaning import (RUNNER_RAW_COLUMNS, SQL_DISTANCE_KM, SQL_DURATION_MIN,
+                                       SQL_PICKUP_TIME)
 
 # A clean modifier list: one or two base-10 ids without sign or leading zeros joined by ', '.
 CLEAN_MODIFIER_LIST = r"^(0|[1-9][0-9]*)(, (0|[1-9][0-9]*))?$"
@@ -92,3 +93,52 @@ def order_reconciliation(orders_raw: DataFrame, runner_raw: DataFrame) -> DataFr
     return (seen.where(F.col("o") != F.col("r"))
             .select("order_id", F.when(F.col("o"), F.lit("no_runner_row"))
                     .otherwise(F.lit("no_customer_order")).alias("issue")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+RUNNER_ORDER_KEY_VIOLATIONS_SQL = """
+SELECT order_id, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct
+FROM (SELECT order_id, runner_id, pickup_time, distance, duration, cancellation, count(*) AS n
+      FROM runner_orders_raw GROUP BY ALL)
+GROUP BY order_id HAVING sum(n) >= 2 OR order_id IS NULL"""
+
+RATING_KEY_VIOLATIONS_SQL = """
+SELECT order_id, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_ratings
+FROM (SELECT order_id, rating, count(*) AS n FROM customer_rating GROUP BY ALL)
+GROUP BY order_id HAVING sum(n) >= 2 OR order_id IS NULL"""
+
+MEMBER_KEY_VIOLATIONS_SQL = """
+SELECT customer_id, count(*)::BIGINT AS n_rows, count(DISTINCT join_date)::BIGINT AS n_join_dates,
+       min(join_date) AS first_join_date
+FROM members GROUP BY customer_id HAVING count(*) >= 2"""
+
+RUNNER_ORDER_BAD_VALUES_SQL = f"""
+WITH r AS (SELECT *, {SQL_DISTANCE_KM} AS d, {SQL_DURATION_MIN} AS t, {SQL_PICKUP_TIME} AS p FROM runner_orders_raw)
+SELECT order_id, 'distance' AS field, distance AS raw_value FROM r
+ WHERE distance IS NOT NULL AND distance NOT IN ('', 'null') AND d IS NULL
+UNION ALL
+SELECT order_id, 'duration', duration FROM r
+ WHERE duration IS NOT NULL AND duration NOT IN ('', 'null') AND t IS NULL
+UNION ALL
+SELECT order_id, 'pickup_time', pickup_time FROM r
+ WHERE pickup_time IS NOT NULL AND pickup_time NOT IN ('', 'null') AND p IS NULL"""
+
+CUSTOMER_ORDER_BAD_MODIFIERS_SQL = """
+WITH t AS (
+  SELECT order_id, 'exclusions' AS field, exclusions AS raw_value FROM customer_orders_raw
+  UNION ALL SELECT order_id, 'extras', extras FROM customer_orders_raw),
+p AS (SELECT * FROM t WHERE raw_value IS NOT NULL AND raw_value NOT IN ('', 'null'))
+SELECT order_id, field, raw_value FROM p
+WHERE NOT (
+  regexp_matches(raw_value, '^(0|[1-9][0-9]*)(, (0|[1-9][0-9]*))?$')
+  AND TRY_CAST(split_part(raw_value, ', ', 1) AS BIGINT) IN (SELECT topping_id FROM pizza_toppings)
+  AND (split_part(raw_value, ', ', 2) = ''
+       OR TRY_CAST(split_part(raw_value, ', ', 2) AS BIGINT) IN (SELECT topping_id FROM pizza_toppings)))"""
+
+ORDER_RECONCILIATION_SQL = """
+SELECT order_id, 'no_runner_row' AS issue FROM (SELECT DISTINCT order_id FROM customer_orders_raw)
+ WHERE order_id NOT IN (SELECT order_id FROM runner_orders_raw WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT order_id, 'no_customer_order' FROM (SELECT DISTINCT order_id FROM runner_orders_raw)
+ WHERE order_id NOT IN (SELECT order_id FROM customer_orders_raw WHERE order_id IS NOT NULL)"""

@@ -34,3 +34,10 @@ def validated_ratings(ratings_raw: DataFrame) -> DataFrame:
     """One row per order with a single valid rating (NULL allowed); the stored table's rows."""
     return (_valid_by_order(ratings_raw).where(F.col("lo").eqNullSafe(F.col("hi")))
             .select("order_id", F.col("lo.rating").alias("rating")))
+
+
+# Reference SQL (DuckDB dialect): the stored ratings table after validation.
+LOAD_CUSTOMER_RATINGS_SQL = """
+WITH v AS (SELECT DISTINCT order_id, rating FROM customer_rating WHERE rating IS NULL OR rating BETWEEN 1 AND 5)
+SELECT order_id, rating FROM v
+WHERE order_id IN (SELECT order_id FROM v GROUP BY order_id HAVING count(*) = 1)"""

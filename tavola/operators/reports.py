@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions import measures as M
-from tavola.operators.cleaning import SLOT_COLUMNS, with_delivery_status
-from tavola.operators.delivery import runner_mean_speed
+from tavola.operators.cleaning import PIZZA_CTES_SQL, SLOT_COLUMNS, with_delivery_status
+from tavola.operators.delivery import (CUSTOMER_AVG_DISTANCE_BODY_SQL, RUNNER_SPEED_BODY_SQL, runner_mean_speed,
+                                      sql_micro)
 from tavola.operators.pricing import EXTRA_FEE, extras_count, pizza_price
 
 # Relative standard deviation of the distinct-count sketches (2% bound = 4 deviations).
@@ -109,3 +110,60 @@ def approx_distinct_counts(orders_raw: DataFrame, purchases: DataFrame, rsd: flo
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_diners"))
     return delivery.unionByName(diners).agg(*[F.max(c).alias(c) for c in
                                              ("approx_orders", "approx_customers", "approx_diners")])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+
+_SQL_PRICE = "CASE WHEN n.pizza_name = 'Meatlovers' THEN 12 ELSE 10 END"
+_SQL_CANCELLED = "EXISTS (SELECT 1 FROM ro WHERE ro.order_id = co.order_id AND ro.cancellation IS NOT NULL)"
+
+DAILY_DELIVERY_KPIS_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+c AS (SELECT co.*, CAST(co.order_time AS DATE) AS order_date, {_SQL_PRICE} AS price, {_SQL_CANCELLED} AS cancelled
+      FROM co LEFT JOIN pizza_names n USING (pizza_id))
+SELECT order_date, count(DISTINCT order_id)::BIGINT AS n_orders, count(*)::BIGINT AS n_pizzas,
+       count(*) FILTER (WHERE NOT cancelled)::BIGINT AS n_delivered_pizzas,
+       count(DISTINCT order_id) FILTER (WHERE cancelled)::BIGINT AS n_cancelled_orders,
+       coalesce(sum(price) FILTER (WHERE NOT cancelled), 0)::BIGINT AS revenue
+FROM c GROUP BY order_date"""
+
+RUNNER_SCORECARD_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+pz AS (SELECT order_id, count(*) AS n FROM customer_orders_raw GROUP BY 1),
+sp AS ({RUNNER_SPEED_BODY_SQL}),
+x AS (SELECT ro.*, pz.n, ro.cancellation IS NULL AS ok FROM ro LEFT JOIN pz USING (order_id)
+      WHERE ro.runner_id IS NOT NULL)
+SELECT x.runner_id, r.registration_date, count(*)::BIGINT AS total_orders,
+       count(*) FILTER (WHERE ok)::BIGINT AS successful_orders,
+       (count(*) FILTER (WHERE ok))::DOUBLE / count(*)::DOUBLE * 100.0::DOUBLE AS delivery_perc,
+       sp.avg_speed AS avg_speed_mps,
+       CASE WHEN count(distance_km) FILTER (WHERE ok) > 0
+            THEN (sum({sql_micro('distance_km')}) FILTER (WHERE ok))::DOUBLE
+                 / ((count(distance_km) FILTER (WHERE ok))::DOUBLE * 1000000.0::DOUBLE) END AS avg_distance_km,
+       coalesce(sum(n) FILTER (WHERE ok), 0)::BIGINT AS pizzas_delivered
+FROM x LEFT JOIN runners r USING (runner_id) LEFT JOIN sp USING (runner_id)
+GROUP BY x.runner_id, r.registration_date, sp.avg_speed"""
+
+CUSTOMER_DELIVERY_SUMMARY_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+c AS (SELECT co.*, {_SQL_PRICE} + (extras_1 IS NOT NULL)::INT + (extras_2 IS NOT NULL)::INT AS amount,
+             coalesce(exclusion_1, exclusion_2, extras_1, extras_2) IS NOT NULL AS changed,
+             NOT {_SQL_CANCELLED} AS dlv
+      FROM co LEFT JOIN pizza_names n USING (pizza_id)),
+a AS (SELECT customer_id, count(DISTINCT order_id)::BIGINT AS n_orders, count(*)::BIGINT AS n_pizzas,
+             count(*) FILTER (WHERE dlv)::BIGINT AS n_delivered_pizzas,
+             count(*) FILTER (WHERE dlv AND changed)::BIGINT AS n_changed_pizzas,
+             coalesce(sum(amount) FILTER (WHERE dlv), 0)::BIGINT AS revenue
+      FROM c GROUP BY customer_id)
+SELECT a.*, d.avg_distance_km FROM a LEFT JOIN ({CUSTOMER_AVG_DISTANCE_BODY_SQL}) d USING (customer_id)"""
+
+ORDER_TOTALS_SQL = f"""
+WITH {PIZZA_CTES_SQL}
+SELECT count(*)::BIGINT AS n_pizzas, count(DISTINCT order_id)::BIGINT AS n_orders,
+       count(DISTINCT customer_id)::BIGINT AS n_customers, (SELECT count(*) FROM dco)::BIGINT AS n_delivered_pizzas
+FROM co"""
+
+APPROX_DISTINCT_COUNTS_EXACT_SQL = """
+SELECT (SELECT count(DISTINCT order_id) FROM customer_orders_raw)::DOUBLE AS approx_orders,
+       (SELECT count(DISTINCT customer_id) FROM customer_orders_raw)::DOUBLE AS approx_customers,
+       (SELECT count(DISTINCT customer_id) FROM purchases)::DOUBLE AS approx_diners"""
