@@ -33,3 +33,10 @@ def hourly_counts(spark: SparkSession, log: str) -> DataFrame:
     pairs = latest_per_key(spark, log, ["window_start", "order_id"])
     return pairs.groupBy("window_start").agg(F.sum("n_pizzas").alias("n_pizzas"),
                                              F.count(F.lit(1)).alias("n_orders"))
+
+
+# Reference SQL (DuckDB dialect): the hourly table over the whole raw table.
+HOURLY_ORDERS_SQL = """
+SELECT date_trunc('hour', order_time) AS window_start, count(*)::BIGINT AS n_pizzas,
+       count(DISTINCT order_id)::BIGINT AS n_orders
+FROM customer_orders_raw GROUP BY 1"""

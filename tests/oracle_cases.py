@@ -5,6 +5,7 @@ from tavola.plans import cleaning as clean_jobs
 from tavola.plans import delivery as delivery_jobs
 from tavola.plans import restaurant as restaurant_jobs
 from tavola.plans import streams as stream_jobs
+from tavola.streaming import hourly
 
 CASES = {
     "clean_customer_orders": (clean_jobs.clean_customer_orders, cleaning.CLEAN_CUSTOMER_ORDERS_SQL),
@@ -87,6 +88,7 @@ CASES = {
     "order_totals": (delivery_jobs.order_totals, reports.ORDER_TOTALS_SQL),
     "customer_orders_stream_ingest": (stream_jobs.customer_orders_stream_ingest, cleaning.CLEAN_CUSTOMER_ORDERS_SQL),
     "runner_orders_stream_ingest": (stream_jobs.runner_orders_stream_ingest, cleaning.CLEAN_RUNNER_ORDERS_SQL),
+    "hourly_orders_stream": (stream_jobs.hourly_orders_stream, hourly.HOURLY_ORDERS_SQL),
 }
 
 # Floating results compared with a tolerance instead of exactly.
