@@ -8,7 +8,7 @@ conflict that is held back in a quarantine instead of guessed at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import parsing as P
@@ -73,32 +73,35 @@ def typed_runner_columns(prefix: str = "") -> list:
     ]
 
 
-def runner_orders_by_key(runner_raw: DataFrame) -> DataFrame:
-    """One row per order_id with its lowest and highest raw row and the row count.
+def distinct_runner_rows(runner_raw: DataFrame) -> DataFrame:
+    """Distinct raw courier rows with their copy count ``n`` and ``n_variants``, the
+    number of different raw rows of the same order_id.
 
-    The two raw rows are equal exactly when every raw row of the order is the
-    same, so one hash aggregation (partially combined before the shuffle)
-    decides between a clean order and a key conflict.
+    The raw rows are shuffled once, by order_id. Grouping by all six columns
+    and the per-order window are both satisfied by that partitioning, so they
+    run in the same stage as hash aggregation plus one sort, with no second
+    shuffle; later joins on order_id reuse the partitioning too.
     """
-    raw_row = F.struct(*RUNNER_RAW_COLUMNS)
-    return runner_raw.groupBy("order_id").agg(
-        F.min(raw_row).alias("lo"), F.max(raw_row).alias("hi"), F.count(F.lit(1)).alias("n_rows"))
+    copies = (runner_raw.repartition("order_id").groupBy(*RUNNER_RAW_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("n")))
+    return copies.withColumn("n_variants", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
 
 
 def clean_runner_rows(runner_raw: DataFrame) -> DataFrame:
     """The clean courier table: one typed row per order without conflicting raw rows."""
-    keyed = runner_orders_by_key(runner_raw)
-    return keyed.where(F.col("lo").eqNullSafe(F.col("hi"))).select(*typed_runner_columns("lo."))
+    rows = distinct_runner_rows(runner_raw)
+    return rows.where(F.col("n_variants") == 1).select(*typed_runner_columns())
 
 
 def conflicting_order_ids(runner_raw: DataFrame) -> DataFrame:
-    keyed = runner_orders_by_key(runner_raw)
-    return keyed.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("order_id")
+    return distinct_runner_rows(runner_raw).where(F.col("n_variants") > 1).select("order_id").distinct()
 
 
 def runner_order_quarantine(runner_raw: DataFrame) -> DataFrame:
-    """Raw rows of every order_id whose raw rows disagree."""
-    return runner_raw.join(conflicting_order_ids(runner_raw), "order_id", "left_semi")
+    """Raw rows of every order_id whose raw rows disagree, each copy kept."""
+    conflicts = distinct_runner_rows(runner_raw).where(F.col("n_variants") > 1)
+    return (conflicts.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+            .select(*RUNNER_RAW_COLUMNS))
 
 
 def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -120,11 +123,12 @@ def delivered(rows: DataFrame, runner_clean: DataFrame) -> DataFrame:
     return rows.join(cancelled_order_ids(runner_clean), "order_id", "left_anti")
 
 
-def with_delivery_status(rows: DataFrame, runner_clean: DataFrame) -> DataFrame:
-    """Rows with a boolean ``is_delivered`` column, by the same rule as :func:`delivered`."""
-    flags = cancelled_order_ids(runner_clean).withColumn("is_cancelled", F.lit(True))
-    return (rows.join(flags, "order_id", "left")
-            .withColumn("is_delivered", F.col("is_cancelled").isNull()).drop("is_cancelled"))
+def with_delivery_status(rows: DataFrame, runner_clean: DataFrame, *courier_columns: str) -> DataFrame:
+    """Rows with a boolean ``is_delivered`` (same rule as :func:`delivered`) and any
+    requested courier columns, from one left join on order_id."""
+    courier = runner_clean.select("order_id", F.col("cancellation").alias("_cancellation"), *courier_columns)
+    return (rows.join(courier, "order_id", "left")
+            .withColumn("is_delivered", F.col("_cancellation").isNull()).drop("_cancellation"))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under

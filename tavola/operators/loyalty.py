@@ -172,19 +172,16 @@ def sales_with_membership(purchases: DataFrame, members: DataFrame, menu: DataFr
 def member_purchase_ranking(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """sales_with_membership plus a rank by date among each customer's member rows.
 
-    The rank is 1 plus the number of the customer's member rows on earlier
-    dates. It is computed over per-day item counts (a running sum over at most
-    one row per customer and day), then joined back by (customer, day).
+    The rank is 1 plus the number of the customer's member items on earlier
+    dates: a running sum with a range frame over the day number, evaluated on
+    the combined (customer, day, product) rows, so a customer's window holds at
+    most days x products rows however many items they bought.
     """
     flagged = _flag_members(purchases, members, menu)
-    per_day = (flagged.where(F.col("member") == "Y").groupBy("customer_id", "order_date")
-               .agg(F.sum("n").alias("day_items")))
-    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = per_day.select("customer_id", "order_date",
-                           (F.coalesce(F.sum("day_items").over(earlier), F.lit(0)) + 1)
-                           .cast("int").alias("ranking")).withColumn("member", F.lit("Y"))
-    ranked = flagged.join(ranks, ["customer_id", "order_date", "member"], "left")
+    earlier_days = (Window.partitionBy("customer_id", "member").orderBy(F.unix_date("order_date"))
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    rank = F.coalesce(F.sum("n").over(earlier_days), F.lit(0)) + 1
+    ranked = flagged.withColumn("ranking", F.when(F.col("member") == "Y", rank.cast("int")))
     return _expand(ranked).select("customer_id", "order_date", "product_name", "price", "member", "ranking")
 
 

@@ -19,21 +19,27 @@ def out_of_range_ratings(ratings_raw: DataFrame) -> DataFrame:
 
 
 def _valid_by_order(ratings_raw: DataFrame) -> DataFrame:
-    value = F.struct("rating")
-    return (ratings_raw.where(_in_range()).groupBy("order_id")
-            .agg(F.min(value).alias("lo"), F.max(value).alias("hi")))
+    """Per order over its valid rows: whether they hold one distinct value (NULL counts as one).
+
+    One hash aggregation with fixed-width buffers, combined before the shuffle.
+    """
+    stats = ratings_raw.where(_in_range()).groupBy("order_id").agg(
+        F.min("rating").alias("lo"), F.max("rating").alias("hi"),
+        F.count_if(F.col("rating").isNull()).alias("n_null"), F.count("rating").alias("n_value"))
+    single = F.when(F.col("n_value") == 0, F.lit(True)).otherwise(
+        (F.col("n_null") == 0) & (F.col("lo") == F.col("hi")))
+    return stats.select("order_id", single.alias("single"), F.col("hi").alias("rating"))
 
 
 def conflicting_ratings(ratings_raw: DataFrame) -> DataFrame:
     """Valid rows of orders that carry two or more different valid ratings."""
-    conflicts = _valid_by_order(ratings_raw).where(~F.col("lo").eqNullSafe(F.col("hi"))).select("order_id")
+    conflicts = _valid_by_order(ratings_raw).where(~F.col("single")).select("order_id")
     return ratings_raw.where(_in_range()).join(conflicts, "order_id", "left_semi")
 
 
 def validated_ratings(ratings_raw: DataFrame) -> DataFrame:
     """One row per order with a single valid rating (NULL allowed); the stored table's rows."""
-    return (_valid_by_order(ratings_raw).where(F.col("lo").eqNullSafe(F.col("hi")))
-            .select("order_id", F.col("lo.rating").alias("rating")))
+    return _valid_by_order(ratings_raw).where(F.col("single")).select("order_id", "rating")
 
 
 # Reference SQL (DuckDB dialect): the stored ratings table after validation.

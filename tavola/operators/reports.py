@@ -15,8 +15,9 @@ from tavola.operators.delivery import (CUSTOMER_AVG_DISTANCE_BODY_SQL, RUNNER_SP
                                       sql_micro)
 from tavola.operators.pricing import EXTRA_FEE, extras_count, pizza_price
 
-# Relative standard deviation of the distinct-count sketches (2% bound = 4 deviations).
-APPROX_RSD = 0.005
+# log2 of the number of buckets of the HyperLogLog sketches: 2**16 buckets give a
+# relative standard error of about 0.4%, so a 2% error is about five deviations.
+HLL_LG_CONFIG_K = 16
 
 
 def _priced_pizzas(co: DataFrame, names: DataFrame) -> DataFrame:
@@ -64,8 +65,7 @@ def customer_delivery_summary(co: DataFrame, ro: DataFrame, names: DataFrame) ->
     per_order = (_priced_pizzas(co, names).groupBy("customer_id", "order_id")
                  .agg(F.count(F.lit(1)).alias("n_pizzas"), F.count_if(changed).alias("n_changed"),
                       F.sum(amount).alias("amount")))
-    flagged = (with_delivery_status(per_order, ro)
-               .join(ro.select("order_id", "distance_km"), "order_id", "left"))
+    flagged = with_delivery_status(per_order, ro, "distance_km")
     d = F.col("is_delivered")
     micro = F.when(d, M.to_micro_units(F.col("distance_km")))
     per_customer = flagged.groupBy("customer_id").agg(
@@ -99,15 +99,25 @@ def order_totals(co: DataFrame, ro: DataFrame) -> DataFrame:
                       for c in ("n_pizzas", "n_orders", "n_customers", "n_delivered_pizzas")])
 
 
-def approx_distinct_counts(orders_raw: DataFrame, purchases: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimates of distinct orders, delivery customers and restaurant customers."""
+def _hll_estimate(column: str, lg_config_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("double")
+
+
+def approx_distinct_counts(orders_raw: DataFrame, purchases: DataFrame,
+                           lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """HyperLogLog estimates of distinct orders, delivery customers and restaurant customers.
+
+    Each task builds a fixed-size sketch of its rows and only the sketches
+    are merged, so memory and shuffle stay constant however large the input;
+    duplicates and row order do not change a sketch.
+    """
     delivery = orders_raw.agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        _hll_estimate("order_id", lg_config_k).alias("approx_orders"),
+        _hll_estimate("customer_id", lg_config_k).alias("approx_customers"),
         F.lit(None).cast("double").alias("approx_diners"))
     diners = purchases.agg(
         F.lit(None).cast("double").alias("approx_orders"), F.lit(None).cast("double").alias("approx_customers"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_diners"))
+        _hll_estimate("customer_id", lg_config_k).alias("approx_diners"))
     return delivery.unionByName(diners).agg(*[F.max(c).alias(c) for c in
                                              ("approx_orders", "approx_customers", "approx_diners")])
 

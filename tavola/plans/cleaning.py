@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tavola.operators import cleaning as C
 from tavola.operators import quality as Q
@@ -36,17 +37,20 @@ def clean_customer_orders(spark: SparkSession, data_dir: str, out: str | None =
 def clean_runner_orders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the clean courier table (one row per order) and quarantine conflicting orders.
 
-    The per-order aggregate is checkpointed once to the shared folder, so the
-    key check, the quarantine and the write reuse it instead of recomputing
-    the shuffle, and a lost executor does not send the job back to the scan.
+    The distinct raw rows are checkpointed once to the shared folder, so the
+    key check, the quarantine and the write reuse them instead of re-reading
+    and re-shuffling the raw feed, and a lost executor does not send the job
+    back to the scan.
     """
     raw = Tables(spark, data_dir).runner_orders_raw
     path = out or fresh_path(spark, "runner_orders")
-    keyed = C.runner_orders_by_key(raw).checkpoint(eager=True)
-    clean = keyed.where(keyed.lo.eqNullSafe(keyed.hi)).select(*C.typed_runner_columns("lo."))
+    rows = C.distinct_runner_rows(raw).checkpoint(eager=True)
+    clean = rows.where(F.col("n_variants") == 1).select(*C.typed_runner_columns())
     _assert_key(clean, ["order_id"], "clean courier table")
-    conflicts = keyed.where(~keyed.lo.eqNullSafe(keyed.hi)).select("order_id")
-    write_new(raw.join(conflicts, "order_id", "left_semi"), f"{path}/quarantine")
+    conflicts = rows.where(F.col("n_variants") > 1)
+    quarantine = (conflicts.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+                  .select(*C.RUNNER_RAW_COLUMNS))
+    write_new(quarantine, f"{path}/quarantine")
     return write_new(clean, f"{path}/table")
 
 
