@@ -293,3 +293,18 @@ SELECT s.customer_id, s.total_amount, v.visit_days, l.points,
        CASE WHEN j.join_date IS NULL THEN 'N' ELSE 'Y' END AS member, j.join_date
 FROM ({CUSTOMER_TOTAL_SPEND_SQL}) s JOIN ({CUSTOMER_VISIT_DAYS_SQL}) v USING (customer_id)
 JOIN ({LOYALTY_POINTS_SQL}) l USING (customer_id) LEFT JOIN ({_FIRST_JOIN_SQL}) j USING (customer_id)"""
+
+
+def member_monthly_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per member and calendar month, menu items bought on or after the first join date and their
+    spend (NULL when no item has a price)."""
+    items = _member_items(purchases, members, menu).where(F.col("order_date") >= F.col("join_date"))
+    month = F.trunc("order_date", "month").alias("month")
+    return items.groupBy("customer_id", month).agg(F.sum("n").alias("items"),
+                                                   F.sum(_amount(F.col("price"))).alias("amount"))
+
+
+MEMBER_MONTHLY_SPEND_SQL = f"""
+SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*)::BIGINT AS items,
+       sum(price)::BIGINT AS amount
+FROM ({_MEMBER_ITEMS_SQL}) WHERE order_date >= join_date GROUP BY 1, 2"""

@@ -127,3 +127,30 @@ SELECT g.customer_id, g.order_id, ro.runner_id, v.rating, g.order_time, ro.picku
 FROM g LEFT JOIN ro USING (order_id) LEFT JOIN ({LOAD_CUSTOMER_RATINGS_SQL}) v ON v.order_id = g.order_id
 LEFT JOIN sp ON sp.runner_id = ro.runner_id
 WHERE ro.cancellation IS NULL"""
+
+
+def runner_rating_summary(stored_ratings: DataFrame, ro: DataFrame) -> DataFrame:
+    """Per runner, ratings of its delivered (uncancelled) orders.
+
+    n_rated_orders counts orders with a non-NULL stored rating; avg_rating is
+    their mean rounded half up to 2 decimals; low_rating_share is the share
+    rated 1 or 2. Runners without rated deliveries are absent.
+    """
+    rated = (stored_ratings.where(F.col("rating").isNotNull())
+             .join(ro.where(F.col("cancellation").isNull() & F.col("runner_id").isNotNull())
+                   .select("order_id", "runner_id"), "order_id", "inner"))
+    per_runner = rated.groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("n_rated_orders"), F.sum("rating").alias("s"),
+        F.count_if(F.col("rating") <= 2).alias("n_low"))
+    return per_runner.select(
+        "runner_id", "n_rated_orders", M.mean_half_up(F.col("s"), F.col("n_rated_orders")).alias("avg_rating"),
+        (F.col("n_low").cast("double") / F.col("n_rated_orders").cast("double")).alias("low_rating_share"))
+
+
+RUNNER_RATING_SUMMARY_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+r AS (SELECT ro.runner_id, v.rating FROM ({LOAD_CUSTOMER_RATINGS_SQL}) v JOIN ro USING (order_id)
+      WHERE v.rating IS NOT NULL AND ro.cancellation IS NULL AND ro.runner_id IS NOT NULL)
+SELECT runner_id, count(*)::BIGINT AS n_rated_orders, {sql_mean_half_up('sum(rating)', 'count(*)')} AS avg_rating,
+       (count(*) FILTER (WHERE rating <= 2))::DOUBLE / count(*)::DOUBLE AS low_rating_share
+FROM r GROUP BY runner_id"""

@@ -247,3 +247,9 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _Inputs(spark, data_dir)
     return RP.approx_distinct_counts(i.raw, i.purchases)
+
+
+def runner_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ratings (validate and replace the stored table), then summarise them per runner."""
+    stored = load_customer_ratings(spark, data_dir)
+    return P.runner_rating_summary(stored, _Inputs(spark, data_dir).ro)

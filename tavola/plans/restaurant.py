@@ -90,3 +90,8 @@ def member_purchase_ranking(spark: SparkSession, data_dir: str, out: str | None
 def customer_loyalty_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return L.customer_loyalty_statement(t.purchases, t.members, t.menu)
+
+
+def member_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return L.member_monthly_spend(t.purchases, t.members, t.menu)

@@ -89,6 +89,8 @@ CASES = {
     "customer_orders_stream_ingest": (stream_jobs.customer_orders_stream_ingest, cleaning.CLEAN_CUSTOMER_ORDERS_SQL),
     "runner_orders_stream_ingest": (stream_jobs.runner_orders_stream_ingest, cleaning.CLEAN_RUNNER_ORDERS_SQL),
     "hourly_orders_stream": (stream_jobs.hourly_orders_stream, hourly.HOURLY_ORDERS_SQL),
+    "runner_rating_summary": (delivery_jobs.runner_rating_summary, pricing.RUNNER_RATING_SUMMARY_SQL),
+    "member_monthly_spend": (restaurant_jobs.member_monthly_spend, loyalty.MEMBER_MONTHLY_SPEND_SQL),
 }
 
 # Floating results compared with a tolerance instead of exactly.
