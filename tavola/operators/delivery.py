@@ -140,8 +140,9 @@ def runner_mean_speed(ro: DataFrame, per_hour: bool = False, name: str = "avg_sp
     """Per runner, the rounded mean of rounded per-delivery speeds over uncancelled rows."""
     cents = speed_units(F.col("distance_km"), F.col("duration_min"), per_hour)
     per_runner = _ok(ro).groupBy("runner_id").agg(F.sum(cents).alias("s"), F.count(cents).alias("k"))
-    return per_runner.select("runner_id", M.units_to_double(M.ratio_half_up_units(F.col("s"), F.col("k")))
-                             .alias(name))
+    # The speeds are whole hundredths already; their mean is rounded to a whole hundredth.
+    mean_cents = M.ratio_half_up_units(F.col("s"), F.col("k"), scale=0)
+    return per_runner.select("runner_id", M.units_to_double(mean_cents).alias(name))
 
 
 def runner_avg_speed(ro: DataFrame) -> DataFrame:
@@ -175,10 +176,14 @@ def sql_wait(pickup: str, order_time: str) -> str:
     return f"(CAST(trunc((epoch({pickup}) - epoch({order_time})) / 60) AS BIGINT) % 60)"
 
 
-def sql_mean_half_up(total: str, count: str) -> str:
-    """Exact mean of integers rounded half away from zero to 2 decimals."""
-    return (f"(CASE WHEN {count} > 0 THEN sign({total}) * ((abs({total}) * 200 + {count}) // (2 * {count}))"
-            f" / 100.0::DOUBLE END)")
+def sql_mean_half_up(total: str, count: str, scale: int = 2) -> str:
+    """Exact mean of integers rounded half away from zero to ``scale`` decimals, as hundredths / 100.
+
+    ``scale=2`` rounds a mean of plain integers to 2 decimals; ``scale=0`` rounds a
+    mean of whole hundredths to a whole hundredth.
+    """
+    return (f"(CASE WHEN {count} > 0 THEN sign({total}) * ((abs({total}) * {2 * 10 ** scale} + {count})"
+            f" // (2 * {count})) / 100.0::DOUBLE END)")
 
 
 def sql_micro(x: str) -> str:
@@ -248,7 +253,7 @@ t AS (SELECT {sql_wait('ro.pickup_time_fixed', 'p.order_time')} + ro.duration_mi
 SELECT (max(t) - min(t))::DOUBLE AS diff FROM t"""
 
 RUNNER_SPEED_BODY_SQL = f"""
-SELECT runner_id, {sql_mean_half_up('sum(cents)', 'count(cents)')} AS avg_speed
+SELECT runner_id, {sql_mean_half_up('sum(cents)', 'count(cents)', scale=0)} AS avg_speed
 FROM (SELECT runner_id, {sql_speed_cents()} AS cents FROM ro WHERE cancellation IS NULL) GROUP BY runner_id"""
 
 RUNNER_AVG_SPEED_SQL = f"WITH {PIZZA_CTES_SQL} {RUNNER_SPEED_BODY_SQL}"

@@ -118,7 +118,7 @@ FROM ({LOAD_CUSTOMER_RATINGS_SQL}) v JOIN ro USING (order_id)"""
 DELIVERY_REPORT_SQL = f"""
 WITH {PIZZA_CTES_SQL},
 g AS (SELECT order_id, customer_id, order_time, count(*)::BIGINT AS n_pizza FROM co GROUP BY ALL),
-sp AS (SELECT runner_id, {sql_mean_half_up('sum(cents)', 'count(cents)')} AS avg_speed
+sp AS (SELECT runner_id, {sql_mean_half_up('sum(cents)', 'count(cents)', scale=0)} AS avg_speed
        FROM (SELECT runner_id, {sql_speed_cents(per_hour=True)} AS cents FROM ro WHERE cancellation IS NULL)
        GROUP BY runner_id)
 SELECT g.customer_id, g.order_id, ro.runner_id, v.rating, g.order_time, ro.pickup_time_fixed AS pickup_time,

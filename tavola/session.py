@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tavola",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
     Adaptive execution is on so that join strategies, shuffle partition
@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "tavola",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, str(value))
     return builder.getOrCreate()
 
 
