@@ -9,12 +9,14 @@ from tavola.sources.tables import RAW_SCHEMAS
 
 
 def _orders(spark, texts):
+    # Made-up pizza rows for the test; the texts are deliberately dirty.
     t = dt.datetime(2021, 1, 1, 18, 0, 0)
     rows = [(i, 100, 1, exc, ext, t) for i, (exc, ext) in enumerate(texts)]
     return spark.createDataFrame(rows, RAW_SCHEMAS["customer_orders_raw"])
 
 
 def _runners(spark, rows):
+    # Made-up courier rows for the test, with deliberately corrupted values.
     return spark.createDataFrame(rows, RAW_SCHEMAS["runner_orders_raw"])
 
 

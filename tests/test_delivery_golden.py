@@ -19,6 +19,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def fx(spark):
+    # Made-up orders, courier rows and ratings for the test, with deliberately dirty texts.
     orders_raw = spark.createDataFrame([
         (1, 101, 1, "", "", T(2021, 1, 1, 18, 0)),
         (2, 101, 1, "4", "1, 5", T(2021, 1, 2, 23, 50)),

@@ -13,6 +13,7 @@ D = dt.date
 
 @pytest.fixture()
 def tables(spark):
+    # Made-up sales, menu and members for the test, including a lower-case duplicate id.
     menu = spark.createDataFrame([(1, "sushi", 8), (2, "udon", 11), (3, "tempura", 14), (4, "Sushi", None)],
                                  RAW_SCHEMAS["menu"])
     members = spark.createDataFrame([("A", D(2021, 1, 10)), ("B", D(2021, 1, 28)), ("B", D(2021, 3, 1)),

@@ -49,6 +49,7 @@ def test_runner_orders_ingest_merges_and_quarantines(spark, scratch):
 def test_hourly_counts_include_very_late_rows(spark, scratch):
     schema = RAW_SCHEMAS["customer_orders_raw"]
     t = dt.datetime
+    # Made-up order rows for the test: one arrives months late, one re-sent late.
     on_time = [(1, 10, 1, None, None, t(2021, 3, 1, 10, 5)), (1, 10, 1, None, None, t(2021, 3, 1, 10, 5)),
                (2, 11, 1, None, None, t(2021, 3, 1, 10, 59, 59)), (3, 12, 2, None, None, t(2021, 3, 1, 11, 0))]
     late = [(4, 13, 1, None, None, t(2021, 1, 1, 0, 30)), (2, 11, 1, None, None, t(2021, 3, 1, 10, 30))]
