@@ -34,9 +34,23 @@ def integer_piece(piece: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
+# Slot n of a ', '-separated list as a whole integer: skip n - 1 pieces (each the
+# longest run without ', ', then the separator), then digits, optional trailing
+# white space, and the end of the piece (the next ', ' or the end of the text).
+_SLOT_PATTERNS = {
+    1: r"(?s)^([0-9]+)\s*+(?:, |$)",
+    2: r"(?s)^(?:(?!, ).)*+, ([0-9]+)\s*+(?:, |$)",
+}
+
+
 def modifier_slot(text: Column, n: int) -> Column:
-    """Topping id in slot n of an exclusions or extras text, as an int or NULL."""
-    return integer_piece(list_piece(text, n))
+    """Topping id in slot n (1 or 2) of an exclusions or extras text, as an int or NULL.
+
+    Same result as :func:`integer_piece` of :func:`list_piece`, in one regular
+    expression over the raw text instead of a split and a second match.
+    """
+    digits = F.regexp_extract(text, _SLOT_PATTERNS[n], 1)
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def _plain_decimal(text: Column) -> Column:
