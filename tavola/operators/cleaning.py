@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions import parsing as P
+from tavola.operators.copies import expand_copies
 
 SLOT_COLUMNS = ("exclusion_1", "exclusion_2", "extras_1", "extras_2")
 EXCLUSION_SLOTS = ("exclusion_1", "exclusion_2")
@@ -100,8 +101,7 @@ def conflicting_order_ids(runner_raw: DataFrame) -> DataFrame:
 def runner_order_quarantine(runner_raw: DataFrame) -> DataFrame:
     """Raw rows of every order_id whose raw rows disagree, each copy kept."""
     conflicts = distinct_runner_rows(runner_raw).where(F.col("n_variants") > 1)
-    return (conflicts.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
-            .select(*RUNNER_RAW_COLUMNS))
+    return expand_copies(conflicts.select(*RUNNER_RAW_COLUMNS, "n"), "n")
 
 
 def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:

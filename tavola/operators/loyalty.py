@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.operators.copies import expand_copies
+
 # Product that earns double loyalty points (exact, case-sensitive name).
 BONUS_PRODUCT = "sushi"
 POINTS_PER_PRICE_UNIT = 10
@@ -37,7 +39,7 @@ def _priced(counts: DataFrame, menu: DataFrame, how: str) -> DataFrame:
 
 def _expand(df: DataFrame) -> DataFrame:
     """One row per item again: repeat each combined row n times."""
-    return df.withColumn("_item", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int")))).drop("_item")
+    return expand_copies(df, "n")
 
 
 def _amount(price: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.operators import cleaning as C
+from tavola.operators.copies import expand_copies
 from tavola.operators import quality as Q
 from tavola.operators import ratings as R
 from tavola.session import fresh_path, work_dir
@@ -48,8 +49,7 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, out: str | None = No
     clean = rows.where(F.col("n_variants") == 1).select(*C.typed_runner_columns())
     _assert_key(clean, ["order_id"], "clean courier table")
     conflicts = rows.where(F.col("n_variants") > 1)
-    quarantine = (conflicts.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
-                  .select(*C.RUNNER_RAW_COLUMNS))
+    quarantine = expand_copies(conflicts.select(*C.RUNNER_RAW_COLUMNS, "n"), "n")
     write_new(quarantine, f"{path}/quarantine")
     return write_new(clean, f"{path}/table")
 
