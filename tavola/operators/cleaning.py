@@ -78,13 +78,12 @@ def distinct_runner_rows(runner_raw: DataFrame) -> DataFrame:
     """Distinct raw courier rows with their copy count ``n`` and ``n_variants``, the
     number of different raw rows of the same order_id.
 
-    The raw rows are shuffled once, by order_id. Grouping by all six columns
-    and the per-order window are both satisfied by that partitioning, so they
-    run in the same stage as hash aggregation plus one sort, with no second
-    shuffle; later joins on order_id reuse the partitioning too.
+    Identical raw rows are combined by a hash aggregation that runs partially
+    before its shuffle, so re-sent copies collapse where they are read, however
+    many there are. Only the distinct rows are then shuffled by order_id for the
+    per-order count; later joins on order_id reuse that partitioning.
     """
-    copies = (runner_raw.repartition("order_id").groupBy(*RUNNER_RAW_COLUMNS)
-              .agg(F.count(F.lit(1)).alias("n")))
+    copies = runner_raw.groupBy(*RUNNER_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return copies.withColumn("n_variants", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
 
 
