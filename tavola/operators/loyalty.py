@@ -121,16 +121,17 @@ def pre_membership_spend(purchases: DataFrame, members: DataFrame, menu: DataFra
                                              F.sum(_amount(F.col("price"))).alias("total_amount"))
 
 
-def _item_points(bonus: Column) -> Column:
-    rate = F.when(bonus, POINTS_PER_PRICE_UNIT * BONUS_MULTIPLIER).otherwise(POINTS_PER_PRICE_UNIT)
-    return F.col("price").cast("bigint") * rate * F.col("n")
+def _item_points(bonus: Column, rate: int = POINTS_PER_PRICE_UNIT, multiplier: int = BONUS_MULTIPLIER) -> Column:
+    per_unit = F.when(bonus, rate * multiplier).otherwise(rate)
+    return F.col("price").cast("bigint") * per_unit * F.col("n")
 
 
-def loyalty_points(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """10 points per price unit, doubled for the bonus product, for every customer."""
+def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER_PRICE_UNIT,
+                   bonus_product: str = BONUS_PRODUCT, multiplier: int = BONUS_MULTIPLIER) -> DataFrame:
+    """``rate`` points per price unit, times ``multiplier`` for ``bonus_product``, for every customer."""
     priced = _priced(purchase_counts(purchases), menu, "left")
-    bonus = F.coalesce(F.col("product_name") == BONUS_PRODUCT, F.lit(False))
-    return priced.groupBy("customer_id").agg(F.sum(_item_points(bonus)).alias("points"))
+    bonus = F.coalesce(F.col("product_name") == bonus_product, F.lit(False))
+    return priced.groupBy("customer_id").agg(F.sum(_item_points(bonus, rate, multiplier)).alias("points"))
 
 
 def first_week_promo_points(purchases: DataFrame, members: DataFrame, menu: DataFrame,

@@ -20,9 +20,9 @@ EXTRA_FEE = 1
 COST_PER_KM_CENTS = 30
 
 
-def pizza_price(name: Column) -> Column:
-    price = F.lit(DEFAULT_PIZZA_PRICE)
-    for pizza, amount in PIZZA_PRICES.items():
+def pizza_price(name: Column, prices: dict | None = None, default_price: int = DEFAULT_PIZZA_PRICE) -> Column:
+    price = F.lit(default_price)
+    for pizza, amount in (PIZZA_PRICES if prices is None else prices).items():
         price = F.when(name == pizza, F.lit(amount)).otherwise(price)
     return price.cast("bigint")
 
@@ -34,29 +34,33 @@ def extras_count(*slots: str) -> Column:
     return total
 
 
-def gross_revenue(co: DataFrame, ro: DataFrame, names: DataFrame) -> DataFrame:
+def gross_revenue(co: DataFrame, ro: DataFrame, names: DataFrame, prices: dict | None = None,
+                  default_price: int = DEFAULT_PIZZA_PRICE) -> DataFrame:
     """Fixed-price revenue of delivered pizzas; NULL when nothing was delivered."""
     counts = delivered(co, ro).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("n"))
     priced = counts.join(names, "pizza_id", "left")
-    return priced.agg(F.sum(pizza_price(F.col("pizza_name")) * F.col("n")).alias("total_amount"))
+    price = pizza_price(F.col("pizza_name"), prices, default_price)
+    return priced.agg(F.sum(price * F.col("n")).alias("total_amount"))
 
 
-def revenue_with_extras(co: DataFrame, ro: DataFrame, names: DataFrame) -> DataFrame:
+def revenue_with_extras(co: DataFrame, ro: DataFrame, names: DataFrame, extra_fee: int = EXTRA_FEE,
+                        prices: dict | None = None, default_price: int = DEFAULT_PIZZA_PRICE) -> DataFrame:
     """Fixed-price revenue plus the fee for every filled extras slot."""
     counts = (delivered(co, ro).groupBy("pizza_id", extras_count().alias("n_extras"))
               .agg(F.count(F.lit(1)).alias("n")))
     priced = counts.join(names, "pizza_id", "left")
-    amount = (pizza_price(F.col("pizza_name")) + F.col("n_extras") * EXTRA_FEE) * F.col("n")
+    amount = (pizza_price(F.col("pizza_name"), prices, default_price) + F.col("n_extras") * extra_fee) * F.col("n")
     return priced.agg(F.sum(amount).alias("total_amount"))
 
 
-def net_revenue(co: DataFrame, ro: DataFrame, names: DataFrame) -> DataFrame:
+def net_revenue(co: DataFrame, ro: DataFrame, names: DataFrame, cost_per_km_cents: int = COST_PER_KM_CENTS,
+                prices: dict | None = None, default_price: int = DEFAULT_PIZZA_PRICE) -> DataFrame:
     """Gross revenue minus courier pay per km of uncancelled deliveries (each order once).
 
     The two one-row totals are stacked and summed instead of cross-joined;
     distances are summed as exact millionths.
     """
-    revenue = gross_revenue(co, ro, names).select(
+    revenue = gross_revenue(co, ro, names, prices, default_price).select(
         F.col("total_amount").alias("revenue"), F.lit(None).cast("bigint").alias("distance_micro"))
     distance = (ro.where(F.col("cancellation").isNull())
                 .agg(F.sum(M.to_micro_units(F.col("distance_km"))).alias("distance_micro"))
@@ -64,7 +68,7 @@ def net_revenue(co: DataFrame, ro: DataFrame, names: DataFrame) -> DataFrame:
     both = revenue.unionByName(distance).agg(F.sum("revenue").alias("revenue"),
                                             F.sum("distance_micro").alias("distance_micro"))
     # Both terms in exact units of 1e-8: revenue x 1e8 and millionths of a km x cents per km.
-    units = F.col("revenue") * (100 * M.MICRO) - F.col("distance_micro") * COST_PER_KM_CENTS
+    units = F.col("revenue") * (100 * M.MICRO) - F.col("distance_micro") * cost_per_km_cents
     return both.select((units.cast("double") / float(100 * M.MICRO)).alias("remaining_cash"))
 
 

@@ -112,3 +112,10 @@ def test_ingredients(fx):
     assert lists == ["Meat Lovers: 2xT01, T02, T03, 2xT05, T06, T08, T10", "Vegetarian: T04, T06, T07, T09, T11, T12"]
     all_shapes = {r.summary for r in I.order_item_labels_all_shapes(co, names, toppings).collect()}
     assert "Meat Lovers - Exclude T02, T06" in all_shapes and "Meat Lovers - Extra T03, T05" in all_shapes
+
+
+def test_prices_and_fees_are_parameters(fx):
+    co, ro, names = fx["co"], fx["ro"], fx["names"]
+    assert P.gross_revenue(co, ro, names, prices={"Vegetarian": 9}, default_price=11).first()[0] == 4 * 11 + 2 * 9
+    assert P.revenue_with_extras(co, ro, names, extra_fee=2).first()[0] == 68 + 3 * 2
+    assert P.net_revenue(co, ro, names, cost_per_km_cents=0).first()[0] == 68.0

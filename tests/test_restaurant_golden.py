@@ -92,3 +92,10 @@ def test_unknown_products_and_statement(tables):
     stmt = {r.customer_id: r for r in L.customer_loyalty_statement(p, m, menu).collect()}
     assert (stmt["B"].member, stmt["B"].join_date) == ("Y", D(2021, 1, 28))
     assert (stmt["c"].member, stmt["c"].total_amount, stmt["c"].points) == ("N", None, None)
+
+
+def test_points_parameters(tables):
+    p, m, menu = tables
+    points = dict(_rows(L.loyalty_points(p, menu, rate=1, bonus_product="udon", multiplier=3)))
+    # A: udon 11 x 3 three times, sushi 8 twice, tempura 14.
+    assert points["A"] == 3 * 33 + 16 + 14
