@@ -19,8 +19,6 @@ EXCLUSION_SLOTS = ("exclusion_1", "exclusion_2")
 EXTRAS_SLOTS = ("extras_1", "extras_2")
 
 RUNNER_RAW_COLUMNS = ("order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation")
-CLEAN_RUNNER_COLUMNS = ("order_id", "runner_id", "cancellation", "distance_km", "duration_min",
-                        "pickup_time_fixed")
 
 
 def split_modifier_lists(orders_raw: DataFrame) -> DataFrame:

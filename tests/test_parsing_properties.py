@@ -40,8 +40,11 @@ def number_rule(text, unit_pattern):
 @given(st.lists(TEXTS, min_size=1, max_size=40))
 def test_slots_match_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select(P.modifier_slot(F.col("t"), 1), P.modifier_slot(F.col("t"), 2)).collect()
-    assert [tuple(r) for r in got] == [(slot_rule(t, 1), slot_rule(t, 2)) for t in texts]
+    got = df.select(P.modifier_slot(F.col("t"), 1), P.modifier_slot(F.col("t"), 2),
+                    P.integer_piece(P.list_piece(F.col("t"), 1)), P.integer_piece(P.list_piece(F.col("t"), 2))).collect()
+    want = [(slot_rule(t, 1), slot_rule(t, 2)) for t in texts]
+    assert [tuple(r)[:2] for r in got] == want
+    assert [tuple(r)[2:] for r in got] == want
 
 
 @settings(max_examples=25, deadline=None)
