@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +56,23 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, out: str | None = No
     return write_new(clean, f"{path}/table")
 
 
-def ratings_table_root(spark: SparkSession) -> str:
-    """Where the stored ratings table keeps its versions."""
-    return f"{work_dir(spark)}/tables/customer_rating"
+def ratings_table_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the stored ratings table of one source folder keeps its versions."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/tables/customer_rating-{source}"
 
 
 def load_customer_ratings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Validate submitted ratings, quarantine bad ones and replace the stored ratings table."""
+    """Validate submitted ratings, quarantine bad ones and replace the stored ratings table.
+
+    The quarantine is one table with a ``reason``: 'out_of_range' for ratings
+    outside 1-5, 'conflict' for every valid row of an order rated differently.
+    """
     raw = Tables(spark, data_dir).customer_rating
-    quarantine = fresh_path(spark, "customer_rating_quarantine")
-    write_new(R.out_of_range_ratings(raw), f"{quarantine}/out_of_range")
-    write_new(R.conflicting_ratings(raw), f"{quarantine}/conflicts")
-    table_root = root or ratings_table_root(spark)
+    quarantine = (R.out_of_range_ratings(raw).withColumn("reason", F.lit("out_of_range"))
+                  .unionByName(R.conflicting_ratings(raw).withColumn("reason", F.lit("conflict"))))
+    write_new(quarantine, fresh_path(spark, "customer_rating_quarantine"))
+    table_root = root or ratings_table_root(spark, data_dir)
     replace_table(R.validated_ratings(raw), table_root)
     stored = read_current(spark, table_root, schema=raw.schema)
     _assert_key(stored, ["order_id"], "stored ratings")
