@@ -56,7 +56,7 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, out: str | None = No
     return write_new(clean, f"{path}/table")
 
 
-def ratings_table_root(spark: SparkSession, data_dir: str) -> str:
+def _ratings_table_root(spark: SparkSession, data_dir: str) -> str:
     """Where the stored ratings table of one source folder keeps its versions."""
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/tables/customer_rating-{source}"
@@ -72,7 +72,7 @@ def load_customer_ratings(spark: SparkSession, data_dir: str, root: str | None =
     quarantine = (R.out_of_range_ratings(raw).withColumn("reason", F.lit("out_of_range"))
                   .unionByName(R.conflicting_ratings(raw).withColumn("reason", F.lit("conflict"))))
     write_new(quarantine, fresh_path(spark, "customer_rating_quarantine"))
-    table_root = root or ratings_table_root(spark, data_dir)
+    table_root = root or _ratings_table_root(spark, data_dir)
     replace_table(R.validated_ratings(raw), table_root)
     stored = read_current(spark, table_root, schema=raw.schema)
     _assert_key(stored, ["order_id"], "stored ratings")
