@@ -177,3 +177,32 @@ APPROX_DISTINCT_COUNTS_EXACT_SQL = """
 SELECT (SELECT count(DISTINCT order_id) FROM customer_orders_raw)::DOUBLE AS approx_orders,
        (SELECT count(DISTINCT customer_id) FROM customer_orders_raw)::DOUBLE AS approx_customers,
        (SELECT count(DISTINCT customer_id) FROM purchases)::DOUBLE AS approx_diners"""
+
+
+def daily_runner_load(co: DataFrame, ro: DataFrame) -> DataFrame:
+    """Per runner and calendar day of order time: uncancelled orders, pizzas carried and
+    total known distance (exact sum; NULL when no distance is known).
+
+    Each order counts on the day of its earliest order time; courier rows of
+    orders unknown to the order table are left out.
+    """
+    per_order = co.groupBy("order_id").agg(F.min("order_time").alias("order_time"),
+                                           F.count(F.lit(1)).alias("n_pizzas"))
+    ok = (ro.where(F.col("cancellation").isNull() & F.col("runner_id").isNotNull())
+          .select("order_id", "runner_id", "distance_km"))
+    joined = per_order.join(ok, "order_id", "inner")
+    micro = M.to_micro_units(F.col("distance_km"))
+    per_day = joined.groupBy("runner_id", F.to_date("order_time").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("n_pizzas").alias("n_pizzas"), F.sum(micro).alias("s"))
+    return per_day.select("runner_id", "order_date", "n_orders", "n_pizzas",
+                          (F.col("s").cast("double") / float(M.MICRO)).alias("total_distance_km"))
+
+
+DAILY_RUNNER_LOAD_SQL = f"""
+WITH {PIZZA_CTES_SQL},
+o AS (SELECT order_id, min(order_time) AS order_time, count(*) AS n_pizzas FROM customer_orders_raw GROUP BY 1),
+j AS (SELECT ro.runner_id, CAST(o.order_time AS DATE) AS order_date, o.n_pizzas, ro.distance_km
+      FROM o JOIN ro USING (order_id) WHERE ro.cancellation IS NULL AND ro.runner_id IS NOT NULL)
+SELECT runner_id, order_date, count(*)::BIGINT AS n_orders, sum(n_pizzas)::BIGINT AS n_pizzas,
+       sum({sql_micro('distance_km')})::DOUBLE / 1000000.0::DOUBLE AS total_distance_km
+FROM j GROUP BY 1, 2"""

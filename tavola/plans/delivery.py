@@ -253,3 +253,8 @@ def runner_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ratings (validate and replace the stored table), then summarise them per runner."""
     stored = load_customer_ratings(spark, data_dir)
     return P.runner_rating_summary(stored, _Inputs(spark, data_dir).ro)
+
+
+def daily_runner_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _Inputs(spark, data_dir)
+    return RP.daily_runner_load(i.raw, i.ro)

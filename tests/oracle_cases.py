@@ -91,6 +91,7 @@ CASES = {
     "hourly_orders_stream": (stream_jobs.hourly_orders_stream, hourly.HOURLY_ORDERS_SQL),
     "runner_rating_summary": (delivery_jobs.runner_rating_summary, pricing.RUNNER_RATING_SUMMARY_SQL),
     "member_monthly_spend": (restaurant_jobs.member_monthly_spend, loyalty.MEMBER_MONTHLY_SPEND_SQL),
+    "daily_runner_load": (delivery_jobs.daily_runner_load, reports.DAILY_RUNNER_LOAD_SQL),
 }
 
 # Floating results compared with a tolerance instead of exactly.

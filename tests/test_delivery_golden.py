@@ -119,3 +119,11 @@ def test_prices_and_fees_are_parameters(fx):
     assert P.gross_revenue(co, ro, names, prices={"Vegetarian": 9}, default_price=11).first()[0] == 4 * 11 + 2 * 9
     assert P.revenue_with_extras(co, ro, names, extra_fee=2).first()[0] == 68 + 3 * 2
     assert P.net_revenue(co, ro, names, cost_per_km_cents=0).first()[0] == 68.0
+
+
+def test_daily_runner_load(fx):
+    from tavola.operators import reports as RP
+    rows = {(r.runner_id, r.order_date): (r.n_orders, r.n_pizzas, r.total_distance_km)
+            for r in RP.daily_runner_load(fx["raw"], fx["ro"]).collect()}
+    assert rows == {(1, dt.date(2021, 1, 1)): (1, 1, 12.0), (1, dt.date(2021, 1, 2)): (1, 2, 13.5),
+                    (2, dt.date(2021, 1, 4)): (1, 2, 9.0)}
