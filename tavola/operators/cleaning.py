@@ -85,20 +85,31 @@ def distinct_runner_rows(runner_raw: DataFrame) -> DataFrame:
     return copies.withColumn("n_variants", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
 
 
+def is_clean_order() -> F.Column:
+    """Distinct raw rows that form the clean table: the only variant of a non-NULL order_id.
+
+    Rows without an order_id cannot be keyed; they are quarantined with the
+    conflicts. Stating the non-NULL key here also lets every job that joins
+    the clean table on order_id share one plan of it.
+    """
+    return (F.col("n_variants") == 1) & F.col("order_id").isNotNull()
+
+
 def clean_runner_rows(runner_raw: DataFrame) -> DataFrame:
     """The clean courier table: one typed row per order without conflicting raw rows."""
     rows = distinct_runner_rows(runner_raw)
-    return rows.where(F.col("n_variants") == 1).select(*typed_runner_columns())
+    return rows.where(is_clean_order()).select(*typed_runner_columns())
 
 
 def conflicting_order_ids(runner_raw: DataFrame) -> DataFrame:
-    return distinct_runner_rows(runner_raw).where(F.col("n_variants") > 1).select("order_id").distinct()
+    rows = distinct_runner_rows(runner_raw)
+    return rows.where(~is_clean_order() & F.col("order_id").isNotNull()).select("order_id").distinct()
 
 
 def runner_order_quarantine(runner_raw: DataFrame) -> DataFrame:
-    """Raw rows of every order_id whose raw rows disagree, each copy kept."""
-    conflicts = distinct_runner_rows(runner_raw).where(F.col("n_variants") > 1)
-    return expand_copies(conflicts.select(*RUNNER_RAW_COLUMNS, "n"), "n")
+    """Raw rows of every order_id whose raw rows disagree, and rows without an order_id, each copy kept."""
+    held = distinct_runner_rows(runner_raw).where(~is_clean_order())
+    return expand_copies(held.select(*RUNNER_RAW_COLUMNS, "n"), "n")
 
 
 def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Recipes, modifiers, per-pizza labels and ingredient use.
 
-A pizza's label and ingredient list depend only on its pizza_id and four
-modifier slots. Those combinations are few, so the text is built once per
-combination (a small aggregate) and joined back to the pizza rows with a
-null-safe key, instead of exploding every pizza row.
+Labels need only name lookups, which are broadcast joins on each pizza row.
+Ingredient lists and ingredient use need each recipe exploded and counted;
+they depend only on a pizza's pizza_id and four modifier slots, so that work
+is done once per distinct combination (a small aggregate) and, for the
+per-pizza lists, joined back to the pizza rows on a null-safe key.
 """
 
 from __future__ import annotations
@@ -111,9 +112,10 @@ def _item_label(shape_all: bool) -> Column:
 
 
 def _labels(co: DataFrame, names: DataFrame, toppings: DataFrame, shape_all: bool) -> DataFrame:
-    per_combo = _slot_names(combos(co).join(names, "pizza_id", "left"), toppings)
-    per_combo = per_combo.select(*COMBO_KEYS, _item_label(shape_all).alias("summary"))
-    return _join_back(co, per_combo, "summary")
+    # Names and toppings are small fixed dimensions: these lookups are broadcast
+    # joins on each pizza row, one pass with no shuffle.
+    named = _slot_names(co.join(names, "pizza_id", "left"), toppings)
+    return named.select("order_id", "pizza_id", _item_label(shape_all).alias("summary"))
 
 
 def order_item_labels(co: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:

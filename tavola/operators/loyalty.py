@@ -108,8 +108,9 @@ def first_purchase_after_joining(purchases: DataFrame, members: DataFrame, menu:
 def last_purchase_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """All items of each member's last visit strictly before joining, one row per item."""
     before = _member_items(purchases, members, menu).where(F.col("order_date") < F.col("join_date"))
-    last_day = before.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
-    on_last_day = before.join(last_day, ["customer_id", "order_date"], "left_semi")
+    # The window runs over combined (customer, day, product) rows: at most days x products per member.
+    last_day = F.max("order_date").over(Window.partitionBy("customer_id"))
+    on_last_day = before.withColumn("_last", last_day).where(F.col("order_date") == F.col("_last")).drop("_last")
     return _expand(on_last_day).select(F.col("customer_id").alias("cust_id"), "order_date", "join_date",
                                        "product_name")
 

@@ -81,18 +81,20 @@ def customer_delivery_summary(co: DataFrame, ro: DataFrame, names: DataFrame) ->
 def order_totals(co: DataFrame, ro: DataFrame) -> DataFrame:
     """Pizzas, distinct orders, distinct customers and delivered pizzas, in one row.
 
-    Orders and customers are counted by two separate aggregations whose one-row
-    results are stacked and summed, instead of a multi-distinct aggregate.
+    One aggregate of (order, customer) pairs is read and shuffled once and
+    feeds both sides: per order (orders, delivered pizzas) and per customer
+    (customers, pizzas). The one-row results are stacked and summed instead of
+    using a multi-distinct aggregate.
     """
-    per_order = co.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    flagged = with_delivery_status(per_order, ro)
-    order_side = flagged.agg(
-        F.sum("n").alias("n_pizzas"), F.count(F.lit(1)).alias("n_orders"),
+    pairs = co.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    per_order = with_delivery_status(pairs.groupBy("order_id").agg(F.sum("n").alias("n")), ro)
+    order_side = per_order.agg(
+        F.lit(None).cast("bigint").alias("n_pizzas"), F.count(F.lit(1)).alias("n_orders"),
         F.lit(None).cast("bigint").alias("n_customers"),
         F.coalesce(F.sum(F.when(F.col("is_delivered"), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("n_delivered_pizzas"))
-    customer_side = co.select("customer_id").distinct().agg(
-        F.lit(None).cast("bigint").alias("n_pizzas"), F.lit(None).cast("bigint").alias("n_orders"),
+    customer_side = pairs.groupBy("customer_id").agg(F.sum("n").alias("n")).agg(
+        F.sum("n").alias("n_pizzas"), F.lit(None).cast("bigint").alias("n_orders"),
         F.count(F.lit(1)).alias("n_customers"), F.lit(None).cast("bigint").alias("n_delivered_pizzas"))
     both = order_side.unionByName(customer_side)
     return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)

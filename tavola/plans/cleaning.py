@@ -48,9 +48,9 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, out: str | None = No
     raw = Tables(spark, data_dir).runner_orders_raw
     path = out or fresh_path(spark, "runner_orders")
     rows = C.distinct_runner_rows(raw).checkpoint(eager=True)
-    clean = rows.where(F.col("n_variants") == 1).select(*C.typed_runner_columns())
+    clean = rows.where(C.is_clean_order()).select(*C.typed_runner_columns())
     _assert_key(clean, ["order_id"], "clean courier table")
-    conflicts = rows.where(F.col("n_variants") > 1)
+    conflicts = rows.where(~C.is_clean_order())
     quarantine = expand_copies(conflicts.select(*C.RUNNER_RAW_COLUMNS, "n"), "n")
     write_new(quarantine, f"{path}/quarantine")
     return write_new(clean, f"{path}/table")

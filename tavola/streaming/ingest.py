@@ -65,10 +65,10 @@ def ingest_runner_orders(spark: SparkSession, source: str, log: str, checkpoint:
 def current_runner_orders(spark: SparkSession, log: str) -> DataFrame:
     """The clean courier table as of the last committed micro-batch."""
     state = latest_per_key(spark, log, ["order_id"])
-    return state.where(~F.col("conflict")).select("order_id", "clean.*")
+    return state.where(~F.col("conflict") & F.col("order_id").isNotNull()).select("order_id", "clean.*")
 
 
 def runner_orders_quarantine(spark: SparkSession, log: str) -> DataFrame:
     """Distinct raw rows of every order currently in conflict."""
     state = latest_per_key(spark, log, ["order_id"])
-    return state.where(F.col("conflict")).select(F.inline("raw_rows"))
+    return state.where(F.col("conflict") | F.col("order_id").isNull()).select(F.inline("raw_rows"))
