@@ -26,8 +26,17 @@ def elapsed_minutes_floor(start: Column, end: Column) -> Column:
 
 
 def to_micro_units(value: Column) -> Column:
-    """A parsed decimal quantity (double) as an exact count of millionths."""
-    return F.round(value.cast("decimal(24,6)") * MICRO, 0).cast("long")
+    """A parsed decimal quantity (double) as an exact count of millionths.
+
+    Values too large for a count of millionths in a long (above about 9.2e12)
+    give NULL instead of failing the job.
+    """
+    return F.round(value.try_cast("decimal(38,6)") * MICRO, 0).try_cast("long")
+
+
+def exact_sum(units: Column) -> Column:
+    """Sum of integer units as decimal(38,0), so very large totals cannot overflow."""
+    return F.sum(units.cast("decimal(38,0)"))
 
 
 def int_div_floor(num: Column, den: Column) -> Column:

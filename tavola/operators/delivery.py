@@ -105,7 +105,7 @@ def customer_avg_distance(co: DataFrame, ro: DataFrame) -> DataFrame:
     kept = (pairs.join(cancelled_order_ids(ro), "order_id", "left_anti")
             .join(ro.select("order_id", "distance_km"), "order_id", "left"))
     micro = M.to_micro_units(F.col("distance_km"))
-    per_customer = kept.groupBy("customer_id").agg(F.sum(micro).alias("s"), F.count(micro).alias("k"))
+    per_customer = kept.groupBy("customer_id").agg(M.exact_sum(micro).alias("s"), F.count(micro).alias("k"))
     return per_customer.select("customer_id", M.exact_mean(F.col("s"), F.col("k")).alias("avg_distance_km"))
 
 
@@ -123,8 +123,8 @@ def speed_units(distance_km: Column, duration_min: Column, per_hour: bool = Fals
     Metres per second by default, kilometres per hour with ``per_hour``.
     NULL when either input is NULL or the duration is 0.
     """
-    d = M.to_micro_units(distance_km)
-    t = M.to_micro_units(duration_min)
+    d = M.to_micro_units(distance_km).cast("decimal(38,0)")
+    t = M.to_micro_units(duration_min).cast("decimal(38,0)")
     num = d * (60 if per_hour else 1000)
     den = t * (1 if per_hour else 60)
     return F.when(t > 0, M.ratio_half_up_units(num, den))
@@ -139,7 +139,7 @@ def delivery_speeds(ro: DataFrame) -> DataFrame:
 def runner_mean_speed(ro: DataFrame, per_hour: bool = False, name: str = "avg_speed") -> DataFrame:
     """Per runner, the rounded mean of rounded per-delivery speeds over uncancelled rows."""
     cents = speed_units(F.col("distance_km"), F.col("duration_min"), per_hour)
-    per_runner = _ok(ro).groupBy("runner_id").agg(F.sum(cents).alias("s"), F.count(cents).alias("k"))
+    per_runner = _ok(ro).groupBy("runner_id").agg(M.exact_sum(cents).alias("s"), F.count(cents).alias("k"))
     # The speeds are whole hundredths already; their mean is rounded to a whole hundredth.
     mean_cents = M.ratio_half_up_units(F.col("s"), F.col("k"), scale=0)
     return per_runner.select("runner_id", M.units_to_double(mean_cents).alias(name))

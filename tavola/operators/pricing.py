@@ -61,14 +61,15 @@ def net_revenue(co: DataFrame, ro: DataFrame, names: DataFrame, cost_per_km_cent
     distances are summed as exact millionths.
     """
     revenue = gross_revenue(co, ro, names, prices, default_price).select(
-        F.col("total_amount").alias("revenue"), F.lit(None).cast("bigint").alias("distance_micro"))
+        F.col("total_amount").alias("revenue"), F.lit(None).cast("decimal(38,0)").alias("distance_micro"))
     distance = (ro.where(F.col("cancellation").isNull())
-                .agg(F.sum(M.to_micro_units(F.col("distance_km"))).alias("distance_micro"))
+                .agg(M.exact_sum(M.to_micro_units(F.col("distance_km"))).alias("distance_micro"))
                 .select(F.lit(None).cast("bigint").alias("revenue"), "distance_micro"))
     both = revenue.unionByName(distance).agg(F.sum("revenue").alias("revenue"),
                                             F.sum("distance_micro").alias("distance_micro"))
     # Both terms in exact units of 1e-8: revenue x 1e8 and millionths of a km x cents per km.
-    units = F.col("revenue") * (100 * M.MICRO) - F.col("distance_micro") * cost_per_km_cents
+    units = (F.col("revenue").cast("decimal(38,0)") * (100 * M.MICRO)
+             - F.col("distance_micro").cast("decimal(38,0)") * cost_per_km_cents)
     return both.select((units.cast("double") / float(100 * M.MICRO)).alias("remaining_cash"))
 
 

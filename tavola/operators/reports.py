@@ -48,7 +48,7 @@ def runner_scorecard(ro: DataFrame, runners: DataFrame, co: DataFrame) -> DataFr
     micro = F.when(ok, M.to_micro_units(F.col("distance_km")))
     counts = (known.join(pizzas, "order_id", "left").groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.count_if(ok).alias("successful_orders"),
-        F.sum(micro).alias("s"), F.count(micro).alias("k"),
+        M.exact_sum(micro).alias("s"), F.count(micro).alias("k"),
         F.coalesce(F.sum(F.when(ok, F.col("n_pizzas"))), F.lit(0)).cast("bigint").alias("pizzas_delivered")))
     speeds = runner_mean_speed(known, name="avg_speed_mps")
     return (counts.join(speeds, "runner_id", "left").join(runners, "runner_id", "left").select(
@@ -73,7 +73,7 @@ def customer_delivery_summary(co: DataFrame, ro: DataFrame, names: DataFrame) ->
         F.coalesce(F.sum(F.when(d, F.col("n_pizzas"))), F.lit(0)).cast("bigint").alias("n_delivered_pizzas"),
         F.coalesce(F.sum(F.when(d, F.col("n_changed"))), F.lit(0)).cast("bigint").alias("n_changed_pizzas"),
         F.coalesce(F.sum(F.when(d, F.col("amount"))), F.lit(0)).cast("bigint").alias("revenue"),
-        F.sum(micro).alias("s"), F.count(micro).alias("k"))
+        M.exact_sum(micro).alias("s"), F.count(micro).alias("k"))
     return per_customer.select("customer_id", "n_orders", "n_pizzas", "n_delivered_pizzas", "n_changed_pizzas",
                                "revenue", M.exact_mean(F.col("s"), F.col("k")).alias("avg_distance_km"))
 
@@ -195,7 +195,7 @@ def daily_runner_load(co: DataFrame, ro: DataFrame) -> DataFrame:
     joined = per_order.join(ok, "order_id", "inner")
     micro = M.to_micro_units(F.col("distance_km"))
     per_day = joined.groupBy("runner_id", F.to_date("order_time").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("n_pizzas").alias("n_pizzas"), F.sum(micro).alias("s"))
+        F.count(F.lit(1)).alias("n_orders"), F.sum("n_pizzas").alias("n_pizzas"), M.exact_sum(micro).alias("s"))
     return per_day.select("runner_id", "order_date", "n_orders", "n_pizzas",
                           (F.col("s").cast("double") / float(M.MICRO)).alias("total_distance_km"))
 

@@ -96,3 +96,13 @@ def test_ratings_validation(spark):
     assert got == sorted([(1, 5), (2, None), (3, 4)], key=str)
     assert sorted(r.rating for r in R.out_of_range_ratings(raw).collect()) == [0, 6]
     assert sorted(r.order_id for r in R.conflicting_ratings(raw).collect()) == [4, 4, 5, 5]
+
+
+def test_absurd_distances_do_not_fail_jobs(spark):
+    from tavola.operators import delivery as D
+    # Made-up courier rows for the test: one distance far beyond any real trip.
+    raw = _runners(spark, [(1, 1, "2021-01-01 18:10:30", "99999999999999999999km", "30", None),
+                           (2, 1, "2021-01-01 19:10:30", "6km", "30", None)])
+    ro = C.clean_runner_rows(raw)
+    assert sorted(r.distance_km for r in ro.collect()) == [6.0, 1e20]
+    assert {r.runner_id: r.avg_speed for r in D.runner_avg_speed(ro).collect()} == {1: 3.33}
