@@ -84,3 +84,30 @@ def test_scans_read_only_needed_columns(spark, odd):
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in _plan(J.volume_by_hour(spark, odd))
     assert "ReadSchema: struct<customer_id:bigint>" in _plan(J.distinct_customer_count(spark, odd))
     assert "ReadSchema: struct<registration_date:date>" in _plan(J.runner_signups_by_week(spark, odd))
+
+
+def _scans_per_table(df):
+    import collections
+    import re
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    return collections.Counter(re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[[^\]]*/([a-z_]+)\.parquet", final))
+
+
+@pytest.mark.parametrize("job", [J.runner_scorecard, J.customer_delivery_summary, J.order_totals, J.net_revenue,
+                                 J.order_item_labels, J.daily_delivery_kpis, J.runner_avg_arrival,
+                                 RJ.last_purchase_before_joining, RJ.customer_loyalty_statement])
+def test_each_input_is_read_once(spark, odd, job):
+    counts = _scans_per_table(job(spark, odd))
+    assert counts and max(counts.values()) == 1, counts
+
+
+def test_delivery_report_reads_each_input_once(spark, odd):
+    from tavola.operators import cleaning as C
+    from tavola.operators import pricing as P
+    from tavola.operators import ratings as R
+    t = Tables(spark, odd)
+    report = P.delivery_report(C.clean_customer_orders(t.customer_orders_raw), C.clean_runner_rows(t.runner_orders_raw),
+                               R.validated_ratings(t.customer_rating))
+    counts = _scans_per_table(report)
+    assert counts == {"customer_orders_raw": 1, "runner_orders_raw": 1, "customer_rating": 1}, counts
