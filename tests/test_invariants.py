@@ -34,10 +34,17 @@ def test_delivered_totals_agree(spark, odd):
 
 
 def test_extras_revenue_difference(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tavola.operators import cleaning as C
+    t = Tables(spark, odd)
+    dco = C.delivered(C.clean_customer_orders(t.customer_orders_raw), C.clean_runner_rows(t.runner_orders_raw))
+    filled = dco.select((F.col("extras_1").isNotNull().cast("int") + F.col("extras_2").isNotNull().cast("int"))
+                        .alias("k")).agg(F.sum("k")).first()[0]
     extras = _one(J.revenue_with_extras(spark, odd)) - _one(J.gross_revenue(spark, odd))
+    assert extras == filled > 0
     summary = J.customer_delivery_summary(spark, odd)
     assert sum(r.revenue for r in summary.collect()) == _one(J.revenue_with_extras(spark, odd))
-    assert extras >= 0
 
 
 def test_results_do_not_depend_on_partitioning(spark, odd):
