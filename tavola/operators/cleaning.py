@@ -126,8 +126,15 @@ def cancelled_order_ids(runner_clean: DataFrame) -> DataFrame:
     return runner_clean.where(F.col("cancellation").isNotNull()).select("order_id")
 
 
-def delivered(rows: DataFrame, runner_clean: DataFrame) -> DataFrame:
-    """Rows whose order is not cancelled; an order without a clean courier row counts as delivered."""
+def delivered(rows: DataFrame, runner_clean: DataFrame, require_courier_row: bool = False) -> DataFrame:
+    """Rows whose order is not cancelled; an order without a clean courier row counts as delivered.
+
+    With ``require_courier_row`` an order counts only when it has a clean courier
+    row without a cancellation (orders missing from the courier feed are left out).
+    """
+    if require_courier_row:
+        ok = runner_clean.where(F.col("cancellation").isNull()).select("order_id")
+        return rows.join(ok, "order_id", "left_semi")
     return rows.join(cancelled_order_ids(runner_clean), "order_id", "left_anti")
 
 

@@ -127,3 +127,10 @@ def test_daily_runner_load(fx):
             for r in RP.daily_runner_load(fx["raw"], fx["ro"]).collect()}
     assert rows == {(1, dt.date(2021, 1, 1)): (1, 1, 12.0), (1, dt.date(2021, 1, 2)): (1, 2, 13.5),
                     (2, dt.date(2021, 1, 4)): (1, 2, 9.0)}
+
+
+def test_delivered_with_and_without_a_courier_row(fx):
+    co, ro = fx["co"], fx["ro"]
+    assert C.delivered(co, ro).count() == 6
+    # Order 5 has no courier row: delivered by default, not when a courier row is required.
+    assert C.delivered(co, ro, require_courier_row=True).count() == 5
