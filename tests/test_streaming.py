@@ -74,3 +74,17 @@ def test_hourly_counts_with_a_watermark_drop_rows_behind_it(spark, scratch):
     hourly.count_orders_by_hour(spark, f"{src}/*/*", log, ckpt, watermark="1 hour")
     got = {tuple(r) for r in hourly.hourly_counts(spark, log).collect()}
     assert got == {(t(2021, 3, 1, 10), 2, 2)}
+
+
+def test_rows_without_order_id_are_held_back_in_batch_and_stream(spark, scratch):
+    schema = RAW_SCHEMAS["runner_orders_raw"]
+    # Made-up courier rows for the test: one has no order_id.
+    rows = [(1, 1, "2021-01-01 18:10:30", "5km", "20", None), (None, 2, "2021-01-01 19:00:00", "3km", "10", None)]
+    raw = spark.createDataFrame(rows, schema)
+    assert [r.order_id for r in C.clean_runner_rows(raw).collect()] == [1]
+    assert [r.runner_id for r in C.runner_order_quarantine(raw).collect()] == [2]
+    src, log, ckpt = f"{scratch}/src", f"{scratch}/log", f"{scratch}/ckpt"
+    raw.coalesce(1).write.parquet(f"{src}/a")
+    ingest.ingest_runner_orders(spark, f"{src}/*/*", log, ckpt)
+    assert [r.order_id for r in ingest.current_runner_orders(spark, log).collect()] == [1]
+    assert [r.runner_id for r in ingest.runner_orders_quarantine(spark, log).collect()] == [2]
