@@ -127,9 +127,9 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, columns: list[str
 
 
 def without_hits(text: Column, starts: Column, ends: Column) -> Column:
-    """The text without its hit stretches; a space takes the place of each."""
+    """The text without its hit stretches. What parts them from other words stays."""
     def piece(i: Column) -> Column:
         start = F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1))
         return F.substring(text, start + 1, F.coalesce(F.get(starts, i), F.length(text)) - start)
     return F.when(F.size(starts) == 0, text).otherwise(
-        F.trim(F.array_join(F.transform(F.sequence(F.lit(0), F.size(starts)), piece), " ")))
+        F.trim(F.array_join(F.transform(F.sequence(F.lit(0), F.size(starts)), piece), "")))

@@ -98,16 +98,21 @@ MEASUREMENTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
                 "n_capitals", "n_exclamations"]
 
 
+def judge(docs: DataFrame) -> DataFrame:
+    """Add the measurements and ``failures``, the bits of all failed rules."""
+    failures = F.lit(0).cast("long")
+    for name, failed in RULES.items():
+        failures = failures.bitwiseOR(F.when(F.expr(failed), F.lit(bits([name])).cast("long")).otherwise(F.lit(0).cast("long")))
+    return measure(docs).withColumn("failures", failures)
+
+
 def ledger(docs: DataFrame) -> DataFrame:
-    """Return doc_id, the measurements and ``failures``, the bits of all failed rules.
+    """Return doc_id, the measurements and ``failures`` for every document.
 
     ``docs`` needs doc_id and text; other columns are ignored. Every row gives one row, also
     where doc_id is null or repeated. A text that is null or has no words fails too_few_words.
     """
-    failures = F.lit(0).cast("long")
-    for name, failed in RULES.items():
-        failures = failures.bitwiseOR(F.when(F.expr(failed), F.lit(bits([name])).cast("long")).otherwise(F.lit(0).cast("long")))
-    return measure(docs.select("doc_id", "text")).select("doc_id", *MEASUREMENTS, failures.alias("failures"))
+    return judge(docs.select("doc_id", "text")).select("doc_id", *MEASUREMENTS, "failures")
 
 
 def passes(policy: str) -> Column:
