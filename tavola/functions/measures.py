@@ -1,7 +1,7 @@
 """Time differences and exact decimal rounding.
 
-Averages that are reported rounded are computed from exact integer sums, so
-a result never depends on how rows were partitioned or summed, and rounding
+Averages that are reported rounded are computed from sums of whole numbers, so
+a result doesn't depend on how rows were partitioned or summed, and rounding
 is half away from zero on the exact value (no double rounding).
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed-point unit used to carry parsed distances and durations exactly.
 MICRO = 1_000_000
 
 
@@ -25,18 +24,51 @@ def elapsed_minutes_floor(start: Column, end: Column) -> Column:
     return int_div_floor(micros, F.lit(60 * MICRO))
 
 
-def to_micro_units(value: Column) -> Column:
-    """A parsed decimal quantity (double) as an exact count of millionths.
+def _is_plain(value: Column) -> Column:
+    """Whether a quantity has at most six decimals and is below a million million."""
+    return (value < 1e12) & (value.cast("decimal(38,6)").cast("double") == value)
 
-    Values too large for a count of millionths in a long (above about 9.2e12)
-    give NULL instead of failing the job.
+
+def hundredths(distance: Column, duration: Column, factor: int, divisor: int) -> Column:
+    """distance * factor / (duration * divisor) in whole hundredths, rounded half up, as a double.
+
+    Ordinary quantities are computed from their exact decimal values. Others, such as a mistyped
+    distance with twenty digits, still give a result, as exact as a double can be. NULL when
+    either is NULL or the duration is 0.
     """
-    return F.round(value.try_cast("decimal(38,6)") * MICRO, 0).try_cast("long")
+    plain = _is_plain(distance) & _is_plain(duration) & (duration >= 0.001)
+    units = lambda value: (value.cast("decimal(38,6)") * MICRO).cast("decimal(38,0)")
+    exact = ratio_half_up_units(units(distance) * factor, units(duration) * divisor).cast("double")
+    return F.when(duration > 0, F.when(plain, exact).otherwise(
+        F.rint(distance / duration * (100.0 * factor / divisor))))
+
+
+def mean_of_hundredths(total: Column, count: Column) -> Column:
+    """Mean of whole hundredths, rounded half up to a whole one and given in units."""
+    rounded = F.when(total < 1e15, F.floor((total * 2 + count) / (count * 2)).cast("double")).otherwise(total / count)
+    return F.when(count > 0, rounded / 100.0)
+
+
+def exact_sums(value: Column) -> tuple[Column, Column]:
+    """Aggregates of a quantity: the sum of its ordinary values in exact millionths, and the sum of the others."""
+    plain = _is_plain(value)
+    return (F.sum(F.when(plain, (value.cast("decimal(38,6)") * MICRO).cast("decimal(38,0)"))),
+            F.sum(F.when(~plain, value)))
 
 
-def exact_sum(units: Column) -> Column:
-    """Sum of integer units as decimal(38,0), so very large totals cannot overflow."""
-    return F.sum(units.cast("decimal(38,0)"))
+def _millionths(value: Column) -> Column:
+    exact, rest = exact_sums(value)
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest * MICRO, F.lit(0.0))
+
+
+def total(value: Column) -> Column:
+    """Aggregate: the sum of a quantity as the nearest double; NULL without any value."""
+    return F.when(F.count(value) > 0, _millionths(value) / float(MICRO))
+
+
+def mean(value: Column) -> Column:
+    """Aggregate: the unrounded mean of a quantity as the nearest double; NULL without any value."""
+    return F.when(F.count(value) > 0, _millionths(value) / (F.count(value).cast("double") * MICRO))
 
 
 def int_div_floor(num: Column, den: Column) -> Column:
@@ -65,8 +97,3 @@ def units_to_double(units: Column, scale: int = 2) -> Column:
 def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
     """Mean of integers from their exact sum and count, rounded half up, as a double."""
     return units_to_double(ratio_half_up_units(total, count, scale), scale)
-
-
-def exact_mean(micro_total: Column, count: Column) -> Column:
-    """Unrounded mean of micro-unit quantities as the nearest double to the exact value."""
-    return F.when(count > 0, micro_total.cast("double") / (count.cast("double") * MICRO))

@@ -20,7 +20,7 @@ _INTEGER_PIECE = r"^([0-9]+)\s*$"
 # A plain decimal number: starts with a digit, at most one '.', trailing white space allowed.
 _DECIMAL_NUMBER = r"^([0-9]+(\.[0-9]*)?)\s*$"
 # The only accepted pickup time layout.
-_PICKUP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_PICKUP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def list_piece(text: Column, n: int) -> Column:

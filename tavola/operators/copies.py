@@ -1,11 +1,9 @@
 """Expanding combined rows back into their identical copies.
 
 Jobs combine identical rows into one row with a count ``n`` before they
-shuffle. Where the output must list every copy, rows are expanded again.
-A single group of copies may be a large share of all rows, so the expansion
-never builds more than ``CHUNK`` copies at once. The rare groups above one
-chunk are cut into chunks that are spread over tasks before they are
-expanded; all other rows expand where they are, without a shuffle.
+shuffle. Where the output must list every copy, rows are expanded again,
+in steps of ``CHUNK`` copies, so that no group of copies, however large,
+is ever held in memory as a whole.
 """
 
 from __future__ import annotations
@@ -17,18 +15,9 @@ from pyspark.sql import functions as F
 CHUNK = 4096
 
 
-def _repeat(df: DataFrame, size: str) -> DataFrame:
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(size).cast("int")))).drop("_copy")
-
-
 def expand_copies(df: DataFrame, n: str = "n", chunk: int = CHUNK) -> DataFrame:
     """Each row of ``df`` repeated ``n`` times (the ``n`` column is dropped)."""
-    count = F.col(n)
-    small = _repeat(df.where(count <= chunk), n).drop(n)
-    big = df.where(count > chunk)
-    starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(chunk).cast("long"))
-    chunks = (big.withColumn("_start", F.explode(starts))
-              .withColumn("_size", F.least(F.lit(chunk).cast("long"), count - F.col("_start"))))
-    spread = chunks.repartition(F.col("_start"), *[F.col(c) for c in df.columns if c != n])
-    large = _repeat(spread, "_size").drop("_start", "_size", n)
-    return small.unionByName(large)
+    starts = F.sequence(F.lit(0).cast("long"), F.col(n) - 1, F.lit(chunk).cast("long"))
+    size = F.least(F.lit(chunk).cast("long"), F.col(n) - F.col("_start")).cast("int")
+    return (df.withColumn("_start", F.explode(starts))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size))).drop("_start", "_copy", n))

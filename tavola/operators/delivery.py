@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions import measures as M
-from tavola.operators.cleaning import PIZZA_CTES_SQL, cancelled_order_ids
+from tavola.operators.cleaning import PIZZA_CTES_SQL, with_delivery_status
 
 # First day of week 1 for runner_signups_by_anchor_week.
 SIGNUP_ANCHOR = dt.date(2021, 1, 1)
@@ -81,6 +81,25 @@ def prep_time_by_order_size(co: DataFrame, ro: DataFrame) -> DataFrame:
     return per_size.select("order_count", M.mean_half_up(F.col("s"), F.col("k")).alias("avg_prep_time"))
 
 
+def prep_time_by_order_size_elapsed(co: DataFrame, ro: DataFrame) -> DataFrame:
+    """Mean true elapsed minutes (floored) from order to pickup by pizzas per order."""
+    picked = _ok(ro).where(F.col("pickup_time_fixed").isNotNull()).select("order_id", "pickup_time_fixed")
+    elapsed = M.elapsed_minutes_floor(F.col("order_time"), F.col("pickup_time_fixed"))
+    per_size = (order_groups(co).join(picked, "order_id").groupBy(F.col("n").alias("order_count"))
+                .agg(F.sum(elapsed).alias("s"), F.count(F.lit(1)).alias("k")))
+    return per_size.select("order_count", M.mean_half_up(F.col("s"), F.col("k")).alias("avg_elapsed_min"),
+                           F.col("k").alias("n_orders"))
+
+
+def delivery_time_spread_elapsed(co: DataFrame, ro: DataFrame) -> DataFrame:
+    """Longest and shortest true time from order to arrival over uncancelled orders, and their difference."""
+    pairs = co.select("order_id", "order_time").distinct()
+    joined = pairs.join(_ok(ro).select("order_id", "pickup_time_fixed", "duration_min"), "order_id")
+    time = M.elapsed_minutes_floor(F.col("order_time"), F.col("pickup_time_fixed")) + F.col("duration_min")
+    return (joined.agg(F.max(time).alias("longest_min"), F.min(time).alias("shortest_min"))
+            .withColumn("diff", F.col("longest_min") - F.col("shortest_min")))
+
+
 def prep_time_vs_order_size_fit(co: DataFrame, ro: DataFrame) -> DataFrame:
     """Least-squares line of wait against pizzas per order, from exact integer moments."""
     pts = prep_points(co, ro).where(F.col("wait").isNotNull())
@@ -101,12 +120,10 @@ def prep_time_vs_order_size_fit(co: DataFrame, ro: DataFrame) -> DataFrame:
 
 def customer_avg_distance(co: DataFrame, ro: DataFrame) -> DataFrame:
     """Mean distance of each customer's delivered orders, each order once, unrounded."""
-    pairs = co.select("order_id", "customer_id").distinct()
-    kept = (pairs.join(cancelled_order_ids(ro), "order_id", "left_anti")
-            .join(ro.select("order_id", "distance_km"), "order_id", "left"))
-    micro = M.to_micro_units(F.col("distance_km"))
-    per_customer = kept.groupBy("customer_id").agg(M.exact_sum(micro).alias("s"), F.count(micro).alias("k"))
-    return per_customer.select("customer_id", M.exact_mean(F.col("s"), F.col("k")).alias("avg_distance_km"))
+    pairs = with_delivery_status(co.select("order_id", "customer_id").distinct(), ro, "distance_km")
+    distance = F.when(F.col("is_delivered"), F.col("distance_km"))
+    return (pairs.groupBy("customer_id").agg(F.count_if("is_delivered").alias("n"), M.mean(distance).alias("avg_distance_km"))
+            .where("n > 0").drop("n"))
 
 
 def delivery_time_spread(co: DataFrame, ro: DataFrame) -> DataFrame:
@@ -117,32 +134,24 @@ def delivery_time_spread(co: DataFrame, ro: DataFrame) -> DataFrame:
     return joined.agg((F.max(t) - F.min(t)).cast("double").alias("diff"))
 
 
-def speed_units(distance_km: Column, duration_min: Column, per_hour: bool = False) -> Column:
-    """Speed rounded half up to 0.01 from the exact decimal value, as whole hundredths.
+def speed_hundredths(distance_km: Column, duration_min: Column, per_hour: bool = False) -> Column:
+    """Speed in whole hundredths of a metre per second or, with ``per_hour``, of a kilometre per hour.
 
-    Metres per second by default, kilometres per hour with ``per_hour``.
     NULL when either input is NULL or the duration is 0.
     """
-    d = M.to_micro_units(distance_km).cast("decimal(38,0)")
-    t = M.to_micro_units(duration_min).cast("decimal(38,0)")
-    num = d * (60 if per_hour else 1000)
-    den = t * (1 if per_hour else 60)
-    return F.when(t > 0, M.ratio_half_up_units(num, den))
+    return M.hundredths(distance_km, duration_min, 60 if per_hour else 1000, 1 if per_hour else 60)
 
 
 def delivery_speeds(ro: DataFrame) -> DataFrame:
     return _ok(ro).select("order_id", "runner_id", "distance_km", "duration_min",
-                          M.units_to_double(speed_units(F.col("distance_km"), F.col("duration_min")))
-                          .alias("speed_mps"))
+                          (speed_hundredths(F.col("distance_km"), F.col("duration_min")) / 100.0).alias("speed_mps"))
 
 
 def runner_mean_speed(ro: DataFrame, per_hour: bool = False, name: str = "avg_speed") -> DataFrame:
     """Per runner, the rounded mean of rounded per-delivery speeds over uncancelled rows."""
-    cents = speed_units(F.col("distance_km"), F.col("duration_min"), per_hour)
-    per_runner = _ok(ro).groupBy("runner_id").agg(M.exact_sum(cents).alias("s"), F.count(cents).alias("k"))
-    # The speeds are whole hundredths already; their mean is rounded to a whole hundredth.
-    mean_cents = M.ratio_half_up_units(F.col("s"), F.col("k"), scale=0)
-    return per_runner.select("runner_id", M.units_to_double(mean_cents).alias(name))
+    speed = speed_hundredths(F.col("distance_km"), F.col("duration_min"), per_hour)
+    per_runner = _ok(ro).groupBy("runner_id").agg(F.sum(speed).alias("s"), F.count(speed).alias("k"))
+    return per_runner.select("runner_id", M.mean_of_hundredths(F.col("s"), F.col("k")).alias(name))
 
 
 def runner_avg_speed(ro: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Restaurant spend, favourites, membership and loyalty points.
 
-A purchases row is one item sold, and identical rows are separate items. All
-operators first combine purchases into (customer, day, product) counts. The
-combine runs map-side before the shuffle, and it bounds the rows of any one
-customer by days x products, so a customer holding a large share of all
-sales does not turn into one oversized task. Rows are expanded back to one
-per item only where the output is per item.
+A purchases row is one item sold, and identical rows are separate items.
+Totals per customer are combined map-side before their one shuffle. Operators
+with a window first combine purchases into (customer, day, product) counts,
+which bounds the rows of any one customer by days x products, so a customer
+holding a large share of all sales does not turn into one oversized task.
 """
 
 from __future__ import annotations
@@ -33,10 +32,6 @@ def first_join_dates(members: DataFrame) -> DataFrame:
     return members.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
 
 
-def _priced(counts: DataFrame, menu: DataFrame, how: str) -> DataFrame:
-    return counts.join(menu, "product_id", how)
-
-
 def _expand(df: DataFrame) -> DataFrame:
     """One row per item again: repeat each combined row n times."""
     return expand_copies(df, "n")
@@ -48,8 +43,8 @@ def _amount(price: Column) -> Column:
 
 def customer_total_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Sum of menu prices of each customer's items; NULL when none has a known price."""
-    priced = _priced(purchase_counts(purchases), menu, "left")
-    return priced.groupBy("customer_id").agg(F.sum(_amount(F.col("price"))).alias("total_amount"))
+    priced = purchases.join(menu, "product_id", "left")
+    return priced.groupBy("customer_id").agg(F.sum(F.col("price").cast("bigint")).alias("total_amount"))
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
@@ -60,10 +55,9 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's earliest item; ties go to the lowest product_id, NULL ids last."""
-    first = purchases.groupBy("customer_id").agg(F.min(F.struct(
-        "order_date", F.col("product_id").isNull().alias("no_product"), "product_id")).alias("f"))
-    return (first.select("customer_id", F.col("f.product_id").alias("product_id"))
-            .join(menu, "product_id", "left").select("customer_id", "product_name"))
+    per_day = purchases.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
+    first = per_day.groupBy("customer_id").agg(F.min_by("product_id", "order_date").alias("product_id"))
+    return (first.join(menu, "product_id", "left").select("customer_id", "product_name"))
 
 
 def _name_counts(purchases: DataFrame, menu: DataFrame, *keys: str) -> DataFrame:
@@ -99,10 +93,11 @@ def _member_items(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
 def first_purchase_after_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Each member's first item strictly after joining; ties go to the lowest product_id."""
     after = _member_items(purchases, members, menu).where(F.col("order_date") > F.col("join_date"))
-    first = after.groupBy("customer_id", "join_date").agg(
-        F.min(F.struct("order_date", "product_id", "product_name")).alias("f"))
-    return first.select(F.col("customer_id").alias("cust_id"), F.col("f.order_date").alias("order_date"),
-                        "join_date", F.col("f.product_name").alias("product_name"))
+    per_day = after.groupBy("customer_id", "join_date", "order_date").agg(F.min("product_id").alias("product_id"))
+    first = per_day.groupBy("customer_id", "join_date").agg(
+        F.min_by("product_id", "order_date").alias("product_id"), F.min("order_date").alias("order_date"))
+    return first.join(menu, "product_id").select(
+        F.col("customer_id").alias("cust_id"), "order_date", "join_date", "product_name")
 
 
 def last_purchase_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
@@ -130,7 +125,7 @@ def _item_points(bonus: Column, rate: int = POINTS_PER_PRICE_UNIT, multiplier: i
 def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER_PRICE_UNIT,
                    bonus_product: str = BONUS_PRODUCT, multiplier: int = BONUS_MULTIPLIER) -> DataFrame:
     """``rate`` points per price unit, times ``multiplier`` for ``bonus_product``, for every customer."""
-    priced = _priced(purchase_counts(purchases), menu, "left")
+    priced = purchases.join(menu, "product_id", "left").withColumn("n", F.lit(1))
     bonus = F.coalesce(F.col("product_name") == bonus_product, F.lit(False))
     return priced.groupBy("customer_id").agg(F.sum(_item_points(bonus, rate, multiplier)).alias("points"))
 
@@ -161,7 +156,7 @@ def first_week_promo_points_as_asked(purchases: DataFrame, members: DataFrame, m
 
 
 def _flag_members(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    joined = (purchase_counts(purchases).join(first_join_dates(members), "customer_id", "left")
+    joined = (purchases.join(first_join_dates(members), "customer_id", "left")
               .join(menu, "product_id", "inner"))
     is_member = F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False))
     return joined.withColumn("member", F.when(is_member, F.lit("Y")).otherwise(F.lit("N")))
@@ -169,8 +164,7 @@ def _flag_members(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
 
 def sales_with_membership(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Each menu sale with name, price and 'Y' when made on or after the customer's first join date."""
-    flagged = _flag_members(purchases, members, menu)
-    return _expand(flagged).select("customer_id", "order_date", "product_name", "price", "member")
+    return _flag_members(purchases, members, menu).select("customer_id", "order_date", "product_name", "price", "member")
 
 
 def member_purchase_ranking(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
@@ -181,7 +175,7 @@ def member_purchase_ranking(purchases: DataFrame, members: DataFrame, menu: Data
     the combined (customer, day, product) rows, so a customer's window holds at
     most days x products rows however many items they bought.
     """
-    flagged = _flag_members(purchases, members, menu)
+    flagged = _flag_members(purchase_counts(purchases), members, menu)
     earlier_days = (Window.partitionBy("customer_id", "member").orderBy(F.unix_date("order_date"))
                     .rangeBetween(Window.unboundedPreceding, -1))
     rank = F.coalesce(F.sum("n").over(earlier_days), F.lit(0)) + 1
@@ -199,7 +193,7 @@ def unknown_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def customer_loyalty_statement(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Per restaurant customer: spend, visit days, points, membership flag and first join date."""
-    priced = _priced(purchase_counts(purchases), menu, "left")
+    priced = purchases.join(menu, "product_id", "left").withColumn("n", F.lit(1))
     bonus = F.coalesce(F.col("product_name") == BONUS_PRODUCT, F.lit(False))
     per_day = priced.groupBy("customer_id", "order_date").agg(
         F.sum(_amount(F.col("price"))).alias("amount"), F.sum(_item_points(bonus)).alias("points"))

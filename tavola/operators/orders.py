@@ -8,7 +8,7 @@ pre-aggregated rows instead of every pizza.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.operators.cleaning import EXCLUSION_SLOTS, EXTRAS_SLOTS, PIZZA_CTES_SQL, SLOT_COLUMNS, delivered
@@ -88,9 +88,18 @@ def volume_by_hour(co: DataFrame) -> DataFrame:
     return _count(co.withColumn("order_hour", F.hour("order_time").cast("int")), "order_hour")
 
 
+def _weekday() -> Column:
+    return F.rpad(F.date_format("order_time", "EEEE"), WEEKDAY_WIDTH, " ")
+
+
 def volume_by_weekday(co: DataFrame) -> DataFrame:
-    day = F.rpad(F.date_format("order_time", "EEEE"), WEEKDAY_WIDTH, " ")
-    return _count(co.withColumn("order_day", day), "order_day")
+    return _count(co.withColumn("order_day", _weekday()), "order_day")
+
+
+def orders_by_weekday(co: DataFrame) -> DataFrame:
+    """Distinct orders per weekday; an order with rows on several weekdays counts once on each."""
+    return (co.select(_weekday().alias("order_day"), "order_id").distinct()
+            .groupBy("order_day").agg(F.count("order_id").alias("n_orders")))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables.

@@ -57,20 +57,21 @@ def net_revenue(co: DataFrame, ro: DataFrame, names: DataFrame, cost_per_km_cent
                 prices: dict | None = None, default_price: int = DEFAULT_PIZZA_PRICE) -> DataFrame:
     """Gross revenue minus courier pay per km of uncancelled deliveries (each order once).
 
-    The two one-row totals are stacked and summed instead of cross-joined;
-    distances are summed as exact millionths.
+    The two one-row totals are stacked and summed instead of cross-joined.
     """
     revenue = gross_revenue(co, ro, names, prices, default_price).select(
-        F.col("total_amount").alias("revenue"), F.lit(None).cast("decimal(38,0)").alias("distance_micro"))
-    distance = (ro.where(F.col("cancellation").isNull())
-                .agg(M.exact_sum(M.to_micro_units(F.col("distance_km"))).alias("distance_micro"))
-                .select(F.lit(None).cast("bigint").alias("revenue"), "distance_micro"))
-    both = revenue.unionByName(distance).agg(F.sum("revenue").alias("revenue"),
-                                            F.sum("distance_micro").alias("distance_micro"))
-    # Both terms in exact units of 1e-8: revenue x 1e8 and millionths of a km x cents per km.
+        F.col("total_amount").alias("revenue"), F.lit(None).cast("decimal(38,0)").alias("micro"),
+        F.lit(None).cast("double").alias("other"))
+    micro, other = M.exact_sums(F.col("distance_km"))
+    distance = (ro.where(F.col("cancellation").isNull()).agg(micro.cast("decimal(38,0)").alias("micro"), other.alias("other"))
+                .select(F.lit(None).cast("bigint").alias("revenue"), "micro", "other"))
+    both = revenue.unionByName(distance).agg(*[F.sum(c).alias(c) for c in ("revenue", "micro", "other")])
+    # In exact units of 1e-8: revenue x 1e8 and millionths of a km x cents per km.
     units = (F.col("revenue").cast("decimal(38,0)") * (100 * M.MICRO)
-             - F.col("distance_micro").cast("decimal(38,0)") * cost_per_km_cents)
-    return both.select((units.cast("double") / float(100 * M.MICRO)).alias("remaining_cash"))
+             - F.coalesce(F.col("micro"), F.lit(0)).cast("decimal(38,0)") * cost_per_km_cents)
+    pay_for_other = F.coalesce(F.col("other") * (cost_per_km_cents / 100), F.lit(0.0))
+    known = F.coalesce("micro", "other").isNotNull()
+    return both.select(F.when(known, units.cast("double") / float(100 * M.MICRO) - pay_for_other).alias("remaining_cash"))
 
 
 def ratings_with_deliveries(stored_ratings: DataFrame, ro: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tavola.operators.cleaning import (RUNNER_RAW_COLUMNS, SQL_DISTANCE_KM, SQL_
                                        SQL_PICKUP_TIME)
 
 # A clean modifier list: one or two base-10 ids without sign or leading zeros joined by ', '.
-CLEAN_MODIFIER_LIST = r"^(0|[1-9][0-9]*)(, (0|[1-9][0-9]*))?$"
+CLEAN_MODIFIER_LIST = r"^(0|[1-9][0-9]*)(, (0|[1-9][0-9]*))?\z"
 
 
 def runner_order_key_violations(runner_raw: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def customer_order_bad_modifiers(orders_raw: DataFrame, toppings: DataFrame) ->
     known_2 = toppings.select(F.col("topping_id").alias("id_2"), F.lit(True).alias("known_2"))
     checked = parsed.join(known_1, "id_1", "left").join(known_2, "id_2", "left")
     clean = (F.col("well_formed") & F.col("known_1").isNotNull()
-             & (F.col("id_2").isNull() | F.col("known_2").isNotNull()))
+             & (~F.col("raw_value").contains(",") | F.col("known_2").isNotNull()))
     return checked.where(~clean).select("order_id", "field", "raw_value")
 
 

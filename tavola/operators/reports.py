@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions import measures as M
 from tavola.operators.cleaning import PIZZA_CTES_SQL, SLOT_COLUMNS, with_delivery_status
-from tavola.operators.delivery import (CUSTOMER_AVG_DISTANCE_BODY_SQL, RUNNER_SPEED_BODY_SQL, runner_mean_speed,
+from tavola.operators.delivery import (CUSTOMER_AVG_DISTANCE_BODY_SQL, RUNNER_SPEED_BODY_SQL, speed_hundredths,
                                       sql_micro)
 from tavola.operators.pricing import EXTRA_FEE, extras_count, pizza_price
 
@@ -45,17 +45,16 @@ def runner_scorecard(ro: DataFrame, runners: DataFrame, co: DataFrame) -> DataFr
     pizzas = co.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_pizzas"))
     known = ro.where(F.col("runner_id").isNotNull())
     ok = F.col("cancellation").isNull()
-    micro = F.when(ok, M.to_micro_units(F.col("distance_km")))
+    speed = F.when(ok, speed_hundredths(F.col("distance_km"), F.col("duration_min")))
     counts = (known.join(pizzas, "order_id", "left").groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.count_if(ok).alias("successful_orders"),
-        M.exact_sum(micro).alias("s"), F.count(micro).alias("k"),
+        F.sum(speed).alias("s"), F.count(speed).alias("k"), M.mean(F.when(ok, F.col("distance_km"))).alias("avg_distance_km"),
         F.coalesce(F.sum(F.when(ok, F.col("n_pizzas"))), F.lit(0)).cast("bigint").alias("pizzas_delivered")))
-    speeds = runner_mean_speed(known, name="avg_speed_mps")
-    return (counts.join(speeds, "runner_id", "left").join(runners, "runner_id", "left").select(
+    return (counts.join(runners, "runner_id", "left").select(
         "runner_id", "registration_date", "total_orders", "successful_orders",
         (F.col("successful_orders").cast("double") / F.col("total_orders").cast("double") * 100.0)
         .alias("delivery_perc"),
-        "avg_speed_mps", M.exact_mean(F.col("s"), F.col("k")).alias("avg_distance_km"), "pizzas_delivered"))
+        M.mean_of_hundredths(F.col("s"), F.col("k")).alias("avg_speed_mps"), "avg_distance_km", "pizzas_delivered"))
 
 
 def customer_delivery_summary(co: DataFrame, ro: DataFrame, names: DataFrame) -> DataFrame:
@@ -67,15 +66,14 @@ def customer_delivery_summary(co: DataFrame, ro: DataFrame, names: DataFrame) ->
                       F.sum(amount).alias("amount")))
     flagged = with_delivery_status(per_order, ro, "distance_km")
     d = F.col("is_delivered")
-    micro = F.when(d, M.to_micro_units(F.col("distance_km")))
     per_customer = flagged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("n_pizzas").alias("n_pizzas"),
         F.coalesce(F.sum(F.when(d, F.col("n_pizzas"))), F.lit(0)).cast("bigint").alias("n_delivered_pizzas"),
         F.coalesce(F.sum(F.when(d, F.col("n_changed"))), F.lit(0)).cast("bigint").alias("n_changed_pizzas"),
         F.coalesce(F.sum(F.when(d, F.col("amount"))), F.lit(0)).cast("bigint").alias("revenue"),
-        M.exact_sum(micro).alias("s"), F.count(micro).alias("k"))
+        M.mean(F.when(d, F.col("distance_km"))).alias("avg_distance_km"))
     return per_customer.select("customer_id", "n_orders", "n_pizzas", "n_delivered_pizzas", "n_changed_pizzas",
-                               "revenue", M.exact_mean(F.col("s"), F.col("k")).alias("avg_distance_km"))
+                               "revenue", "avg_distance_km")
 
 
 def order_totals(co: DataFrame, ro: DataFrame) -> DataFrame:
@@ -183,7 +181,7 @@ SELECT (SELECT count(DISTINCT order_id) FROM customer_orders_raw)::DOUBLE AS app
 
 def daily_runner_load(co: DataFrame, ro: DataFrame) -> DataFrame:
     """Per runner and calendar day of order time: uncancelled orders, pizzas carried and
-    total known distance (exact sum; NULL when no distance is known).
+    total known distance ( NULL when no distance is known).
 
     Each order counts on the day of its earliest order time; courier rows of
     orders unknown to the order table are left out.
@@ -193,11 +191,10 @@ def daily_runner_load(co: DataFrame, ro: DataFrame) -> DataFrame:
     ok = (ro.where(F.col("cancellation").isNull() & F.col("runner_id").isNotNull())
           .select("order_id", "runner_id", "distance_km"))
     joined = per_order.join(ok, "order_id", "inner")
-    micro = M.to_micro_units(F.col("distance_km"))
     per_day = joined.groupBy("runner_id", F.to_date("order_time").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("n_orders"), F.sum("n_pizzas").alias("n_pizzas"), M.exact_sum(micro).alias("s"))
+        F.count(F.lit(1)).alias("n_orders"), F.sum("n_pizzas").alias("n_pizzas"), M.total(F.col("distance_km")).alias("total_distance_km"))
     return per_day.select("runner_id", "order_date", "n_orders", "n_pizzas",
-                          (F.col("s").cast("double") / float(M.MICRO)).alias("total_distance_km"))
+                          "total_distance_km")
 
 
 DAILY_RUNNER_LOAD_SQL = f"""

@@ -12,7 +12,7 @@ from tavola.operators.copies import expand_copies
 from tavola.operators import quality as Q
 from tavola.operators import ratings as R
 from tavola.session import fresh_path, work_dir
-from tavola.sources.sinks import read_current, replace_table, write_new
+from tavola.sources.sinks import replace_table, write_new
 from tavola.sources.tables import Tables
 
 
@@ -72,11 +72,10 @@ def load_customer_ratings(spark: SparkSession, data_dir: str, root: str | None =
     quarantine = (R.out_of_range_ratings(raw).withColumn("reason", F.lit("out_of_range"))
                   .unionByName(R.conflicting_ratings(raw).withColumn("reason", F.lit("conflict"))))
     write_new(quarantine, fresh_path(spark, "customer_rating_quarantine"))
-    table_root = root or _ratings_table_root(spark, data_dir)
-    replace_table(R.validated_ratings(raw), table_root)
-    stored = read_current(spark, table_root, schema=raw.schema)
-    _assert_key(stored, ["order_id"], "stored ratings")
-    return stored
+    valid = R.validated_ratings(raw).checkpoint()
+    _assert_key(valid, ["order_id"], "stored ratings")
+    path = replace_table(valid, root or _ratings_table_root(spark, data_dir))
+    return spark.read.schema(raw.schema).parquet(path)
 
 
 def split_modifier_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,3 +258,17 @@ def runner_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_runner_load(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _Inputs(spark, data_dir)
     return RP.daily_runner_load(i.raw, i.ro)
+
+
+def prep_time_by_order_size_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _Inputs(spark, data_dir)
+    return D.prep_time_by_order_size_elapsed(i.co, i.ro)
+
+
+def delivery_time_spread_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _Inputs(spark, data_dir)
+    return D.delivery_time_spread_elapsed(i.co, i.ro)
+
+
+def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.orders_by_weekday(_Inputs(spark, data_dir).raw)

@@ -8,7 +8,6 @@ complete one, so a failed load leaves the previous version in place.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 
@@ -23,20 +22,21 @@ def write_new(df: DataFrame, path: str) -> DataFrame:
 
 def replace_table(df: DataFrame, root: str) -> str:
     """Store ``df`` as the newest version of the table at ``root``; return its folder."""
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}"
+    stamp = f"{time.time_ns():020d}"
     path = f"{root.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-_VERSION = re.compile(r"/version=([^/]+)/")
-
-
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """Read the newest complete version written by :func:`replace_table`."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    files = spark.read.parquet(root).inputFiles()
-    versions = sorted({m.group(1) for f in files if (m := _VERSION.search(f))})
+    """Read the newest complete version written by :func:`replace_table`.
+
+    A version is complete once its writer has left a ``_SUCCESS`` file.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/version=*/_SUCCESS")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    versions = sorted(status.getPath().getParent().toString() for status in found or [])
     if not versions:
         raise FileNotFoundError(f"no stored version under {root}")
-    return reader.parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(versions[-1])

@@ -19,26 +19,14 @@ WINDOW = "1 hour"
 
 
 def count_orders_by_hour(spark: SparkSession, source: str, log: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                         watermark: str | None = None):
+                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Count pizzas and distinct orders per hour of order time, appending changed pairs to ``log``.
 
-    Without ``watermark`` (the default) every late row still counts and the
-    state keeps every (hour, order). With a watermark such as ``"2 days"`` Spark
-    drops the state of hours older than it and ignores rows that arrive later,
-    which bounds the state but no longer counts very late rows.
+    Every late row counts, however late, so the state keeps every (hour, order).
     """
     raw = raw_stream(spark, "customer_orders_raw", source, max_files_per_trigger)
-    if watermark:
-        # Watermarks need a TIMESTAMP column; under a UTC session the cast keeps the wall-clock value.
-        event = raw.withColumn("_event_time", F.col("order_time").cast("timestamp")).withWatermark(
-            "_event_time", watermark)
-        pairs = event.groupBy(F.window("_event_time", WINDOW).alias("_w"), "order_id").agg(
-            F.count(F.lit(1)).alias("n_pizzas")).select(
-            F.col("_w.start").cast("timestamp_ntz").alias("window_start"), "order_id", "n_pizzas")
-    else:
-        pairs = (raw.groupBy(F.window("order_time", WINDOW).start.alias("window_start"), "order_id")
-                 .agg(F.count(F.lit(1)).alias("n_pizzas")))
+    pairs = (raw.groupBy(F.window("order_time", WINDOW).start.alias("window_start"), "order_id")
+             .agg(F.count(F.lit(1)).alias("n_pizzas")))
     writer = (pairs.writeStream.outputMode("update").foreachBatch(batch_writer(log))
               .option("checkpointLocation", checkpoint))
     return run(writer, available_now)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from tavola.operators import cleaning as C
 from tavola.operators import quality as Q
 from tavola.operators import ratings as R
@@ -105,4 +107,39 @@ def test_absurd_distances_do_not_fail_jobs(spark):
                            (2, 1, "2021-01-01 19:10:30", "6km", "30", None)])
     ro = C.clean_runner_rows(raw)
     assert sorted(r.distance_km for r in ro.collect()) == [6.0, 1e20]
-    assert {r.runner_id: r.avg_speed for r in D.runner_avg_speed(ro).collect()} == {1: 3.33}
+    # The mean of 6 km and of the absurd distance, each in 30 minutes.
+    assert {r.runner_id: r.avg_speed for r in D.runner_avg_speed(ro).collect()} == {1: pytest.approx(1e23 / 1800 / 2)}
+
+
+def test_small_and_long_decimals_count_in_full(spark):
+    from tavola.operators import delivery as D
+    # Made-up courier rows for the test: many decimals, and a duration near zero.
+    ro = C.clean_runner_rows(_runners(spark, [(1, 1, "2021-01-01 18:10:30", "12.3456789km", "30", None),
+                                              (2, 2, "2021-01-01 19:10:30", "6km", "0.0000001", None),
+                                              (3, 3, "2021-01-01 19:10:30", "6km", "0", None)]))
+    orders = spark.createDataFrame([(1, 7), (2, 8)], "order_id long, customer_id long")
+    assert {r.customer_id: r.avg_distance_km for r in D.customer_avg_distance(orders, ro).collect()} == {7: 12.3456789, 8: 6.0}
+    assert {r.order_id: r.speed_mps for r in D.delivery_speeds(ro).collect()} == {1: 6.86, 2: pytest.approx(1e9), 3: None}
+
+
+def test_a_final_line_break_makes_a_text_bad(spark):
+    from tavola.operators import quality as Q
+    ro = C.clean_runner_rows(_runners(spark, [(1, 1, "2021-01-01 10:00:00\n", "6km", "30", None)]))
+    assert ro.first().pickup_time_fixed is None
+    texts = ["3", "3, 4", "3\n", "3, 4\n", "3, 99999999999999999999"]
+    orders = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "order_id long, exclusions string, extras string")
+    toppings = spark.createDataFrame([(3, "a"), (4, "b")], "topping_id long, topping_name string")
+    assert sorted(r.order_id for r in Q.customer_order_bad_modifiers(orders, toppings).collect()) == [2, 3, 4]
+
+
+def test_true_waits_and_orders_by_weekday(spark):
+    from tavola.operators import delivery as D
+    from tavola.operators import orders as O
+    ro = C.clean_runner_rows(_runners(spark, [(1, 1, "2021-01-01 19:15:30", "6km", "30", None),
+                                              (2, 1, "2021-01-02 17:55:30", "6km", "10", None),
+                                              (3, 1, "2021-01-02 19:00:00", "6km", "10", "Customer Cancellation")]))
+    rows = [(1, "2021-01-01 18:00:00"), (1, "2021-01-01 18:00:00"), (2, "2021-01-02 18:00:00"), (3, "2021-01-02 18:00:00")]
+    orders = spark.createDataFrame(rows, "order_id long, t string").selectExpr("order_id", "CAST(t AS TIMESTAMP_NTZ) AS order_time")
+    assert sorted(map(tuple, D.prep_time_by_order_size_elapsed(orders, ro).collect())) == [(1, -5.0, 1), (2, 75.0, 1)]
+    assert tuple(D.delivery_time_spread_elapsed(orders, ro).first()) == (105.0, 5.0, 100.0)
+    assert sorted(map(tuple, O.orders_by_weekday(orders).collect())) == [("Friday   ", 1), ("Saturday ", 2)]

@@ -44,3 +44,10 @@ def test_fresh_paths_are_new_and_under_the_work_folder(spark):
 def test_tables_are_read_with_declared_schemas(spark):
     for name, schema in RAW_SCHEMAS.items():
         assert read_table(spark, data_dir("odd"), name).schema == schema
+
+
+def test_a_half_written_version_is_not_read(spark, scratch):
+    root = f"{scratch}/table"
+    replace_table(spark.range(3), root)
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/version=9-broken")
+    assert read_current(spark, root).count() == 3

@@ -62,20 +62,6 @@ def test_hourly_counts_include_very_late_rows(spark, scratch):
     assert got == {(t(2021, 3, 1, 10), 4, 2), (t(2021, 3, 1, 11), 1, 1), (t(2021, 1, 1, 0), 1, 1)}
 
 
-def test_hourly_counts_with_a_watermark_drop_rows_behind_it(spark, scratch):
-    schema = RAW_SCHEMAS["customer_orders_raw"]
-    t = dt.datetime
-    # Made-up order rows for the test: the second file holds one row two months late.
-    src, log, ckpt = f"{scratch}/src", f"{scratch}/log", f"{scratch}/ckpt"
-    spark.createDataFrame([(1, 10, 1, None, None, t(2021, 3, 1, 10, 5))], schema).coalesce(1).write.parquet(f"{src}/a")
-    hourly.count_orders_by_hour(spark, f"{src}/*/*", log, ckpt, watermark="1 hour")
-    spark.createDataFrame([(2, 11, 1, None, None, t(2021, 1, 1, 0, 30)), (3, 12, 1, None, None, t(2021, 3, 1, 10, 40))],
-                          schema).coalesce(1).write.parquet(f"{src}/b")
-    hourly.count_orders_by_hour(spark, f"{src}/*/*", log, ckpt, watermark="1 hour")
-    got = {tuple(r) for r in hourly.hourly_counts(spark, log).collect()}
-    assert got == {(t(2021, 3, 1, 10), 2, 2)}
-
-
 def test_rows_without_order_id_are_held_back_in_batch_and_stream(spark, scratch):
     schema = RAW_SCHEMAS["runner_orders_raw"]
     # Made-up courier rows for the test: one has no order_id.
