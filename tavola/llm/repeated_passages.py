@@ -29,16 +29,23 @@ GROUP = 20
 # A passage of LEAST words holds this many groups, so at least one of them is chosen.
 STRETCH = LEAST - GROUP + 1
 REACH = LEAST - GROUP
+_BLOCK = 1 << 16
 
 
 def minimisers(groups: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
     """Places with the least hash of some ``stretch`` consecutive groups; the first of equal ones."""
     if not len(groups):
         return np.empty(0, np.int64)
-    stretch = min(stretch, len(groups))
-    windows = np.lib.stride_tricks.sliding_window_view(groups, stretch)
-    return np.unique(np.concatenate([windows[i:i + 4096].argmin(axis=1) + np.arange(i, min(i + 4096, len(windows)))
-                                     for i in range(0, len(windows), 4096)]))
+    stretch, places = min(stretch, len(groups)), []
+    for at in range(0, len(groups) - stretch + 1, _BLOCK - stretch + 1):
+        # A hash gives its lowest bits to its place, so the least value also tells where it is.
+        block = groups[at:at + _BLOCK]
+        least, width = block & ~np.uint64(_BLOCK - 1) | np.arange(len(block), dtype=np.uint64), 1
+        while width < stretch:
+            step = min(width, stretch - width)
+            least, width = np.minimum(least[:-step], least[step:]), width + step
+        places.append((least & np.uint64(_BLOCK - 1)).astype(np.int64) + at)
+    return np.unique(np.concatenate(places))
 
 
 def _groups(hashes: np.ndarray) -> np.ndarray:
@@ -48,25 +55,32 @@ def _groups(hashes: np.ndarray) -> np.ndarray:
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The places of all retained suffixes, with the hash of their first words."""
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            groups = _groups(word_hashes(text))
-            places = minimisers(groups)
-            yield pd.DataFrame({"doc_id": doc_id, "place": places, "start": groups[places].view(np.int64)})
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at:at + 500]
+            places, starts = [], []
+            for text in part["text"]:
+                groups = _groups(word_hashes(text))
+                places.append(minimisers(groups))
+                starts.append(groups[places[-1]].view(np.int64))
+            yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), list(map(len, places))),
+                                "place": np.concatenate(places), "start": np.concatenate(starts)})
 
 
 def _with_context(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Add the words after each suffix's first ones, and those before it, nearest first."""
     for batch in batches:
-        for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-            hashes = word_hashes(text)
-            # Big-endian bytes sort like the numbers. Zero stands for the text's ends.
-            words = np.zeros(len(hashes) + 2 * REACH, ">u4")
-            words[REACH:len(words) - REACH] = np.maximum(hashes >> np.uint64(32), 1)
-            places = np.sort(np.asarray(places, np.int64))
-            after = [words[p + GROUP + REACH:p + GROUP + 2 * REACH].tobytes() for p in places]
-            before = [words[p:p + REACH][::-1].tobytes() for p in places]
-            starts = window_hashes(hashes, GROUP)[places].view(np.int64)
-            yield pd.DataFrame({"doc_id": doc_id, "place": places, "start": starts, "after": after, "before": before})
+        for at in range(0, len(batch), 100):
+            found = []
+            for doc_id, text, places in zip(*(batch[c][at:at + 100] for c in ("doc_id", "text", "places"))):
+                hashes = word_hashes(text)
+                # Big-endian bytes sort like the numbers. Zero stands for the text's ends.
+                words = np.zeros(len(hashes) + 2 * REACH, ">u4")
+                words[REACH:len(words) - REACH] = np.maximum(hashes >> np.uint64(32), 1)
+                places = np.sort(np.asarray(places, np.int64))
+                starts = window_hashes(hashes, GROUP)[places].view(np.int64)
+                found += [(start, doc_id, p, words[p + GROUP + REACH:p + GROUP + 2 * REACH].tobytes(), words[p:p + REACH][::-1].tobytes())
+                          for start, p in zip(starts.tolist(), places.tolist())]
+            yield pd.DataFrame(found, columns=["start", "doc_id", "place", "after", "before"])
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,7 +160,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     places = single.mapInPandas(_suffixes, "doc_id long, place long, start long").checkpoint()
     repeated = places.groupBy("start").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("start")
-    wanted = places.join(repeated, "start").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    # Written out first, so that the join may split a passage that a large part of all rows holds.
+    wanted = places.join(repeated.checkpoint(), "start").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     suffixes = single.join(wanted, "doc_id").mapInPandas(_with_context, SUFFIX).checkpoint()
     found = (_shared_passages(suffixes, ["start", "after", "before", "doc_id", "place"])
              .union(_shared_passages(suffixes, ["start", "before", "after", "doc_id", "place"])).distinct()
