@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tavola.llm.pieces import PieceIds
 
-STEPS = 250_000
+STEPS = 500_000
 
 
 class Transducer:
@@ -136,7 +137,7 @@ class Transducer:
                 ids += step[1]
         # At the end only the guess that has just completed a token holds; it comes last.
         ids += self.states[state][-1][1]
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def decode(self, blocks: Iterable[bytes]) -> Iterator[str]:
         """Text of token ids, block by block; a character cut by a block's end comes with the next."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import regex
@@ -11,41 +12,46 @@ BLOCK = 1 << 16
 
 _SPLIT = regex.compile(PATTERN)
 _CUT = regex.compile(r"(?<=\S)\s")
+_SPACE = "".join(filter(regex.compile(r"\s").match, map(chr, range(0x3001))))
+# A word with the space before it, or other white space: one or more whole pieces, found faster.
+_WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 def blocks(text: str) -> Iterator[list[str]]:
-    """The pieces of a text in order, as lists for blocks of about ``BLOCK`` characters.
+    """The words of a text in order, as lists for blocks of about ``BLOCK`` characters.
 
     Blocks end before white space that follows a word, a place that no piece spans.
     """
     at = 0
     while len(text) - at > BLOCK and (cut := _CUT.search(text, at + BLOCK)):
-        yield _SPLIT.findall(text, at, cut.start())
+        yield _WORD.findall(text, at, cut.start())
         at = cut.start()
-    yield _SPLIT.findall(text, at)
+    yield _WORD.findall(text, at)
 
 
 class PieceIds(dict):
-    """Piece -> its token ids as little-endian unsigned 32-bit integers.
+    """Word or piece -> its token ids as little-endian unsigned 32-bit integers.
 
-    Ids of short pieces are remembered, up to ``limit`` of them.
+    Words are split into pieces and each piece is encoded. Ids of short words and pieces are
+    remembered, up to ``limit`` of them.
     """
 
-    limit = 300_000
+    limit = 600_000
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode_piece = encode
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode_piece(piece)
-        if len(piece) < 32:
+    def __missing__(self, word: str) -> bytes:
+        pieces = _SPLIT.findall(word)
+        ids = self.encode_piece(word) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
+        if len(word) < 32:
             if len(self) >= self.limit:
                 self.clear()
-            self[piece] = ids
+            self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> Iterator[bytes]:
         """Token ids of a text, block by block. Null counts as empty."""
-        for pieces in blocks(text or ""):
-            yield b"".join(map(self.__getitem__, pieces))
+        for words in blocks(text or ""):
+            yield b"".join(map(self.__getitem__, words))

@@ -9,6 +9,7 @@ can be read in parallel.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,9 +32,16 @@ OPTIONS = {
 
 @lru_cache(maxsize=1)
 def _encoder(held) -> PieceIds:
-    tokenizer = Tokenizer.from_str(held.value)
-    tokenizer.encode_special_tokens = True
-    return PieceIds(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
+    """The library's merges, applied to single pieces in the alphabet that stands for bytes."""
+    model = Tokenizer.from_str(held.value).model
+    shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    letters = {b: b for b in shown} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+
+    def encode(piece: str) -> bytes:
+        tokens = model.tokenize(piece.encode("utf-8", "replace").decode("latin-1").translate(letters))
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    return PieceIds(encode)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
