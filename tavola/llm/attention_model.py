@@ -46,32 +46,61 @@ def unpack(data: bytes) -> Weights:
     return weights
 
 
-_FUTURE = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
+# Logits are held within these bounds, so exponentials need no shift.
+_BOUND = np.float32(60)
+_PAST = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
+_SCALE = np.float32(1 / np.sqrt(WIDTH))
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of logits, in their place, and the sum of each row."""
+    np.clip(logits, -_BOUND, _BOUND, out=logits)
+    np.exp(logits, out=logits)
+    return logits, logits @ np.ones(logits.shape[-1], logits.dtype)
 
 
-def _attend(w: Weights, inputs: np.ndarray) -> tuple:
-    """Hidden states of windows of ids; each place sees itself and those before it."""
-    x = w["embed"][inputs] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    attention = _softmax(q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + _FUTURE)
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    weights, total = _exponentials(logits)
+    weights /= total[..., None]
+    return weights
+
+
+def _attend(w: Weights, inputs: np.ndarray, first: int = 0) -> tuple:
+    """Hidden states of windows of ids from place ``first`` on; each place sees itself and those before it."""
+    x = w["embed"][inputs]
+    x += w["place"]
+    own = x[:, first:]
+    q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
+    q *= _SCALE
+    attention = q @ k.transpose(0, 2, 1)
+    np.clip(attention, -_BOUND, _BOUND, out=attention)
+    np.exp(attention, out=attention)
+    attention *= _PAST[first:]
+    attention /= (attention @ np.ones(CONTEXT, attention.dtype))[..., None]
     context = attention @ v
-    return x, q, k, v, attention, context, np.maximum(x @ w["own"] + context @ w["seen"] + w["shift"], 0)
+    hidden = own @ w["own"]
+    hidden += context @ w["seen"]
+    hidden += w["shift"]
+    return x, q, k, v, attention, context, np.maximum(hidden, 0, out=hidden)
 
 
-def log_probability(w: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Natural log probability of each counted target, given the inputs up to its place."""
-    hidden, ids = _attend(w, inputs)[-1][counted], targets[counted]
+def log_probability(w: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, first: int = 0) -> np.ndarray:
+    """Natural log probability of each counted target, given the inputs up to its place.
+
+    ``targets`` and ``counted`` begin at place ``first`` of the inputs.
+    """
+    hidden, ids = _attend(w, inputs, first)[-1][counted], targets[counted]
     high, low, rows = ids // DIGIT, ids % DIGIT, np.arange(len(ids))
     total = np.zeros(len(ids), hidden.dtype)
-    for logits, digit in ((hidden @ w["first"] + w["first_bias"], high),
-                          ((hidden * w["gate"][high]) @ w["second"] + w["second_bias"][high], low)):
-        logits -= logits.max(axis=1, keepdims=True)
-        total += logits[rows, digit] - np.log(np.exp(logits).sum(axis=1))
+    logits = hidden @ w["first"]
+    logits += w["first_bias"]
+    for digit in (high, low):
+        if digit is low:
+            hidden *= w["gate"][high]
+            logits = hidden @ w["second"]
+            logits += w["second_bias"][high]
+        chosen = np.clip(logits[rows, digit], -_BOUND, _BOUND)
+        total += chosen - np.log(_exponentials(logits)[1])
     return total
 
 
@@ -99,13 +128,15 @@ def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
     dx, dcontext = back @ w["own"].T, back @ w["seen"].T
     dattention = dcontext @ v.transpose(0, 2, 1)
     dv = attention.transpose(0, 2, 1) @ dcontext
-    ds = attention * (dattention - (dattention * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-    for name, d in (("query", ds @ k), ("key", ds.transpose(0, 2, 1) @ q), ("value", dv)):
+    ds = attention * (dattention - (dattention * attention).sum(-1, keepdims=True))
+    for name, d in (("query", ds @ k * _SCALE), ("key", ds.transpose(0, 2, 1) @ q), ("value", dv)):
         g[name] = flat(x).T @ flat(d)
         dx = dx + d @ w[name].T
     g["place"] = dx.sum(0)
     g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], inputs.ravel(), flat(dx))
+    order = np.argsort(inputs, axis=None, kind="stable")
+    found, starts = np.unique(inputs.ravel()[order], return_index=True)
+    g["embed"][found] = np.add.reduceat(flat(dx)[order], starts)
     return {name: value / np.float32(n) for name, value in g.items()}
 
 
@@ -117,8 +148,8 @@ def train(w: Weights, lessons: Iterator[np.ndarray], rate: float) -> Weights:
         for name, g in gradients(w, lesson[:, :-1], lesson[:, 1:]).items():
             mean[name] += 0.1 * (g - mean[name])
             square[name] += 0.01 * (g * g - square[name])
-            scale = rate * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
-            w[name] -= (scale * mean[name] / (np.sqrt(square[name]) + 1e-6)).astype(np.float32)
+            scale = rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
+            w[name] -= scale * mean[name] / (np.sqrt(square[name]) + 1e-6)
     return w
 
 
@@ -128,20 +159,19 @@ def score(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
     Windows overlap: each moves on by STEP places and scores only the ids that no earlier one
     has, so all but a text's first ids have at least CONTEXT - STEP ids before them.
     """
-    starts, owners = [], []
-    offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
-    joined = np.concatenate([part for t in texts for part in ([END], t)] + [np.zeros(CONTEXT, np.int64)]).astype(np.int64)
-    for i, ids in enumerate(texts):
-        at = np.arange(0, max(1, len(ids) - (CONTEXT - STEP)), STEP)
-        starts.append(at)
-        owners.append(np.full(len(at), i))
-    starts, owners = np.concatenate(starts), np.concatenate(owners)
-    lengths, places = np.array([len(t) for t in texts]), np.arange(CONTEXT)
+    lengths = np.array([len(t) for t in texts])
+    offsets = np.concatenate([[0], np.cumsum(lengths + 1)])
+    joined = np.concatenate([part for t in texts for part in ([END], t)] + [np.zeros(CONTEXT + 1, np.int64)]).astype(np.int64)
+    later = -(-np.maximum(0, lengths - CONTEXT) // STEP)
+    owners = np.repeat(np.arange(len(texts)), later)
+    starts = (np.arange(len(owners)) - np.repeat(np.cumsum(later) - later, later) + 1) * STEP
     total = np.zeros(len(texts))
-    for b in range(0, len(starts), _BATCH):
-        start, owner = starts[b:b + _BATCH], owners[b:b + _BATCH]
-        at = (offsets[owner] + start)[:, None] + places
-        counted = (start[:, None] + places < lengths[owner][:, None]) & ((start[:, None] == 0) | (places >= CONTEXT - STEP))
-        found = log_probability(w, joined[at], joined[np.minimum(at + 1, len(joined) - 1)], counted)
-        total += np.bincount(np.repeat(owner, counted.sum(1)), found, len(texts))
+    for first, owners, starts in ((0, np.arange(len(texts)), np.zeros(len(texts), np.int64)), (CONTEXT - STEP, owners, starts)):
+        places = np.arange(first, CONTEXT)
+        for b in range(0, len(starts), _BATCH):
+            start, owner = starts[b:b + _BATCH], owners[b:b + _BATCH]
+            at = (offsets[owner] + start)[:, None]
+            counted = start[:, None] + places < lengths[owner][:, None]
+            found = log_probability(w, joined[at + np.arange(CONTEXT)], joined[at + places + 1], counted, first)
+            total += np.bincount(np.repeat(owner, counted.sum(1)), found, len(texts))
     return total / np.log(10)
