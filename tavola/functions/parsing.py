@@ -15,8 +15,6 @@ ABSENT_TEXTS = ("", "null")
 DISTANCE_UNIT_PATTERN = r"(?i)km"
 DURATION_UNIT_PATTERN = r"(?i)(minutes|minute|mins|min)"
 
-# A whole integer piece: first character a digit, trailing white space allowed.
-_INTEGER_PIECE = r"^([0-9]+)\s*$"
 # A plain decimal number: starts with a digit, at most one '.', trailing white space allowed.
 _DECIMAL_NUMBER = r"^([0-9]+(\.[0-9]*)?)\s*$"
 # The only accepted pickup time layout.
@@ -28,12 +26,6 @@ def list_piece(text: Column, n: int) -> Column:
     return F.split_part(text, F.lit(LIST_SEPARATOR), F.lit(n))
 
 
-def integer_piece(piece: Column) -> Column:
-    """An int when the piece starts with a digit and is a whole base-10 integer, else NULL."""
-    digits = F.regexp_extract(piece, _INTEGER_PIECE, 1)
-    return F.when(digits != "", digits.try_cast("int"))
-
-
 # Slot n of a ', '-separated list as a whole integer: skip n - 1 pieces (each the
 # longest run without ', ', then the separator), then digits, optional trailing
 # white space, and the end of the piece (the next ', ' or the end of the text).
@@ -44,11 +36,7 @@ _SLOT_PATTERNS = {
 
 
 def modifier_slot(text: Column, n: int) -> Column:
-    """Topping id in slot n (1 or 2) of an exclusions or extras text, as an int or NULL.
-
-    Same result as :func:`integer_piece` of :func:`list_piece`, in one regular
-    expression over the raw text instead of a split and a second match.
-    """
+    """Topping id in slot n (1 or 2) of an exclusions or extras text, as an int or NULL."""
     digits = F.regexp_extract(text, _SLOT_PATTERNS[n], 1)
     return F.when(digits != "", digits.try_cast("int"))
 

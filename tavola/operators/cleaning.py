@@ -101,15 +101,12 @@ def clean_runner_rows(runner_raw: DataFrame) -> DataFrame:
     return rows.where(is_clean_order()).select(*typed_runner_columns())
 
 
-def conflicting_order_ids(runner_raw: DataFrame) -> DataFrame:
-    rows = distinct_runner_rows(runner_raw)
-    return rows.where(~is_clean_order() & F.col("order_id").isNotNull()).select("order_id").distinct()
-
+def rejected_runner_rows(distinct_rows: DataFrame) -> DataFrame:
+    """Raw rows of every order_id whose raw rows disagree, and rows without an order_id, each copy kept.
 
-def runner_order_quarantine(runner_raw: DataFrame) -> DataFrame:
-    """Raw rows of every order_id whose raw rows disagree, and rows without an order_id, each copy kept."""
-    held = distinct_runner_rows(runner_raw).where(~is_clean_order())
-    return expand_copies(held.select(*RUNNER_RAW_COLUMNS, "n"), "n")
+    Takes the result of :func:`distinct_runner_rows`.
+    """
+    return expand_copies(distinct_rows.where(~is_clean_order()).select(*RUNNER_RAW_COLUMNS, "n"))
 
 
 def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,15 +123,8 @@ def cancelled_order_ids(runner_clean: DataFrame) -> DataFrame:
     return runner_clean.where(F.col("cancellation").isNotNull()).select("order_id")
 
 
-def delivered(rows: DataFrame, runner_clean: DataFrame, require_courier_row: bool = False) -> DataFrame:
-    """Rows whose order is not cancelled; an order without a clean courier row counts as delivered.
-
-    With ``require_courier_row`` an order counts only when it has a clean courier
-    row without a cancellation (orders missing from the courier feed are left out).
-    """
-    if require_courier_row:
-        ok = runner_clean.where(F.col("cancellation").isNull()).select("order_id")
-        return rows.join(ok, "order_id", "left_semi")
+def delivered(rows: DataFrame, runner_clean: DataFrame) -> DataFrame:
+    """Rows whose order is not cancelled; an order without a clean courier row counts as delivered."""
     return rows.join(cancelled_order_ids(runner_clean), "order_id", "left_anti")
 
 

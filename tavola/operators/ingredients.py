@@ -17,6 +17,9 @@ from tavola.operators.cleaning import EXCLUSION_SLOTS, EXTRAS_SLOTS, PIZZA_CTES_
 
 COMBO_KEYS = ("pizza_id",) + SLOT_COLUMNS
 
+# The combinations of known slots that get a label.
+LABEL_SHAPES = ("", "exclusion_1", "extras_1", "exclusion_1 extras_1 extras_2", " ".join(SLOT_COLUMNS))
+
 # Display name used in printed lists for the pizza stored as 'Meatlovers'.
 DISPLAY_NAMES = {"Meatlovers": "Meat Lovers"}
 # The fixed double-portion marks of the printed recipe lists: pizza 1 prints
@@ -93,39 +96,34 @@ def _slot_names(per_combo: DataFrame, toppings: DataFrame) -> DataFrame:
     return out
 
 
-def _item_label(shape_all: bool) -> Column:
-    e1, e2, x1, x2 = (F.col(f"{s}_name") for s in SLOT_COLUMNS)
-    k1, k2, k3, k4 = (c.isNotNull() for c in (e1, e2, x1, x2))
-    if shape_all:
-        name = display_name(F.col("pizza_name"))
-        excl = F.when(k1 | k2, F.concat(F.lit(" - Exclude "), F.concat_ws(", ", e1, e2))).otherwise(F.lit(""))
-        extra = F.when(k3 | k4, F.concat(F.lit(" - Extra "), F.concat_ws(", ", x1, x2))).otherwise(F.lit(""))
-        return F.when(F.col("pizza_name").isNotNull(), F.concat(name, excl, extra))
-    p = F.coalesce(F.col("pizza_name"), F.lit(""))
-    return (F.when(k1 & k2 & k3 & k4, F.concat(p, F.lit(" - Exclude "), e1, F.lit(", "), e2,
-                                              F.lit(" - Extra "), x1, F.lit(", "), x2))
-            .when(~k1 & ~k2 & ~k3 & ~k4, F.col("pizza_name"))
-            .when(k1 & ~k2 & k3 & k4, F.concat(p, F.lit(" - Exclude "), e1, F.lit(" - Extra "), x1,
-                                               F.lit(", "), x2))
-            .when(~k1 & ~k2 & k3 & ~k4, F.concat(p, F.lit(" - Extra "), x1))
-            .when(k1 & ~k2 & ~k3 & ~k4, F.concat(p, F.lit(" - Exclude "), e1)))
-
-
-def _labels(co: DataFrame, names: DataFrame, toppings: DataFrame, shape_all: bool) -> DataFrame:
+def _item_label(name: Column) -> Column:
+    """The name, then the known exclusions and the known extras; NULL without a name."""
+    parts = [name]
+    for title, slots in ((" - Exclude ", EXCLUSION_SLOTS), (" - Extra ", EXTRAS_SLOTS)):
+        listed = F.concat_ws(", ", *[f"{s}_name" for s in slots])
+        known = F.coalesce(*[F.col(f"{s}_name") for s in slots]).isNotNull()
+        parts.append(F.when(known, F.concat(F.lit(title), listed)).otherwise(F.lit("")))
+    return F.concat(*parts)
+
+
+def _named_orders(co: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     # Names and toppings are small fixed dimensions: these lookups are broadcast
     # joins on each pizza row, one pass with no shuffle.
-    named = _slot_names(co.join(names, "pizza_id", "left"), toppings)
-    return named.select("order_id", "pizza_id", _item_label(shape_all).alias("summary"))
+    return _slot_names(co.join(names, "pizza_id", "left"), toppings)
 
 
 def order_item_labels(co: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Label per ordered pizza in the five supported shapes; other shapes give NULL."""
-    return _labels(co, names, toppings, shape_all=False)
+    """Label per ordered pizza whose known slots are one of ``LABEL_SHAPES``; others give NULL."""
+    shape = F.concat_ws(" ", *[F.when(F.col(f"{s}_name").isNotNull(), F.lit(s)) for s in SLOT_COLUMNS])
+    name = F.when(shape == "", F.col("pizza_name")).otherwise(F.coalesce("pizza_name", F.lit("")))
+    return _named_orders(co, names, toppings).select(
+        "order_id", "pizza_id", F.when(shape.isin(*LABEL_SHAPES), _item_label(name)).alias("summary"))
 
 
 def order_item_labels_all_shapes(co: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Label per ordered pizza for every combination of known exclusions and extras."""
-    return _labels(co, names, toppings, shape_all=True)
+    return _named_orders(co, names, toppings).select(
+        "order_id", "pizza_id", _item_label(display_name(F.col("pizza_name"))).alias("summary"))
 
 
 def recipe_ingredient_lists(recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -227,23 +225,17 @@ l AS (SELECT co.order_id, co.pizza_id, n.pizza_name, t1.topping_name AS e1, t2.t
       LEFT JOIN pizza_toppings t3 ON t3.topping_id = co.extras_1
       LEFT JOIN pizza_toppings t4 ON t4.topping_id = co.extras_2)"""
 
+_SQL_LABEL_CHANGES = """CASE WHEN e1 IS NOT NULL OR e2 IS NOT NULL THEN ' - Exclude ' || concat_ws(', ', e1, e2) ELSE '' END
+  || CASE WHEN x1 IS NOT NULL OR x2 IS NOT NULL THEN ' - Extra ' || concat_ws(', ', x1, x2) ELSE '' END"""
+
 ORDER_ITEM_LABELS_SQL = f"""{_LABEL_NAMES_SQL}
-SELECT order_id, pizza_id, CASE
-  WHEN e1 IS NOT NULL AND e2 IS NOT NULL AND x1 IS NOT NULL AND x2 IS NOT NULL
-    THEN coalesce(pizza_name, '') || ' - Exclude ' || e1 || ', ' || e2 || ' - Extra ' || x1 || ', ' || x2
-  WHEN e1 IS NULL AND e2 IS NULL AND x1 IS NULL AND x2 IS NULL THEN pizza_name
-  WHEN e1 IS NOT NULL AND e2 IS NULL AND x1 IS NOT NULL AND x2 IS NOT NULL
-    THEN coalesce(pizza_name, '') || ' - Exclude ' || e1 || ' - Extra ' || x1 || ', ' || x2
-  WHEN e1 IS NULL AND e2 IS NULL AND x1 IS NOT NULL AND x2 IS NULL THEN coalesce(pizza_name, '') || ' - Extra ' || x1
-  WHEN e1 IS NOT NULL AND e2 IS NULL AND x1 IS NULL AND x2 IS NULL THEN coalesce(pizza_name, '') || ' - Exclude ' || e1
-  END AS summary
-FROM l"""
+SELECT order_id, pizza_id, CASE WHEN shape IN ('', 'e1', 'x1', 'e1 x1 x2', 'e1 e2 x1 x2')
+  THEN CASE WHEN shape = '' THEN pizza_name ELSE coalesce(pizza_name, '') END || {_SQL_LABEL_CHANGES} END AS summary
+FROM (SELECT *, concat_ws(' ', CASE WHEN e1 IS NOT NULL THEN 'e1' END, CASE WHEN e2 IS NOT NULL THEN 'e2' END,
+                          CASE WHEN x1 IS NOT NULL THEN 'x1' END, CASE WHEN x2 IS NOT NULL THEN 'x2' END) AS shape FROM l)"""
 
 ORDER_ITEM_LABELS_ALL_SHAPES_SQL = f"""{_LABEL_NAMES_SQL}
-SELECT order_id, pizza_id, CASE WHEN pizza_name IS NOT NULL THEN {_SQL_DISPLAY_NAME}
-  || CASE WHEN e1 IS NOT NULL OR e2 IS NOT NULL THEN ' - Exclude ' || concat_ws(', ', e1, e2) ELSE '' END
-  || CASE WHEN x1 IS NOT NULL OR x2 IS NOT NULL THEN ' - Extra ' || concat_ws(', ', x1, x2) ELSE '' END
-  END AS summary
+SELECT order_id, pizza_id, {_SQL_DISPLAY_NAME} || {_SQL_LABEL_CHANGES} AS summary
 FROM l"""
 
 RECIPE_INGREDIENT_LISTS_SQL = f"""

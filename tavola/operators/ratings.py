@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.operators.copies import expand_copies
+
 # Allowed rating range, both ends included; NULL (no rating given) is also valid.
 RATING_MIN = 1
 RATING_MAX = 5
@@ -14,32 +16,27 @@ def _in_range() -> F.Column:
     return F.col("rating").isNull() | F.col("rating").between(RATING_MIN, RATING_MAX)
 
 
-def out_of_range_ratings(ratings_raw: DataFrame) -> DataFrame:
-    return ratings_raw.where(~_in_range())
-
-
-def _valid_by_order(ratings_raw: DataFrame) -> DataFrame:
-    """Per order over its valid rows: whether they hold one distinct value (NULL counts as one).
+def classified_ratings(ratings_raw: DataFrame) -> DataFrame:
+    """Distinct raw rows with their copy count ``n`` and, in ``reason``, why they can't be stored.
 
-    One hash aggregation with fixed-width buffers, combined before the shuffle.
+    'no_order' without an order_id, 'out_of_range' outside the allowed range, 'conflict' for valid
+    rows of an order that has two or more different ones (NULL counts as one), NULL if stored.
+    Copies are combined before the shuffle, so the raw rows are read once and a hot order is small.
     """
-    stats = ratings_raw.where(_in_range()).groupBy("order_id").agg(
-        F.min("rating").alias("lo"), F.max("rating").alias("hi"),
-        F.count_if(F.col("rating").isNull()).alias("n_null"), F.count("rating").alias("n_value"))
-    single = F.when(F.col("n_value") == 0, F.lit(True)).otherwise(
-        (F.col("n_null") == 0) & (F.col("lo") == F.col("hi")))
-    return stats.select("order_id", single.alias("single"), F.col("hi").alias("rating"))
+    copies = ratings_raw.groupBy("order_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    n_valid = F.count_if(_in_range()).over(Window.partitionBy("order_id"))
+    return copies.withColumn("reason", F.when(F.col("order_id").isNull(), "no_order").when(~_in_range(), "out_of_range")
+                             .when(n_valid > 1, "conflict"))
 
 
-def conflicting_ratings(ratings_raw: DataFrame) -> DataFrame:
-    """Valid rows of orders that carry two or more different valid ratings."""
-    conflicts = _valid_by_order(ratings_raw).where(~F.col("single")).select("order_id")
-    return ratings_raw.where(_in_range()).join(conflicts, "order_id", "left_semi")
+def stored_ratings(classified: DataFrame) -> DataFrame:
+    """One row per order with a single valid rating (NULL allowed)."""
+    return classified.where(F.col("reason").isNull()).select("order_id", "rating")
 
 
-def validated_ratings(ratings_raw: DataFrame) -> DataFrame:
-    """One row per order with a single valid rating (NULL allowed); the stored table's rows."""
-    return _valid_by_order(ratings_raw).where(F.col("single")).select("order_id", "rating")
+def rejected_ratings(classified: DataFrame) -> DataFrame:
+    """Every raw row that is not stored, each copy kept, with its reason."""
+    return expand_copies(classified.where(F.col("reason").isNotNull()).select("order_id", "rating", "reason", "n"))
 
 
 # Reference SQL (DuckDB dialect): the stored ratings table after validation.

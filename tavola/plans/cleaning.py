@@ -5,10 +5,8 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tavola.operators import cleaning as C
-from tavola.operators.copies import expand_copies
 from tavola.operators import quality as Q
 from tavola.operators import ratings as R
 from tavola.session import fresh_path, work_dir
@@ -40,19 +38,16 @@ def clean_customer_orders(spark: SparkSession, data_dir: str, out: str | None =
 def clean_runner_orders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the clean courier table (one row per order) and quarantine conflicting orders.
 
-    The distinct raw rows are checkpointed once to the shared folder, so the
-    key check, the quarantine and the write reuse them instead of re-reading
-    and re-shuffling the raw feed, and a lost executor does not send the job
-    back to the scan.
+    The distinct raw rows are written once to the shared folder. The key check,
+    the quarantine and the clean table each read the columns they need from
+    there, and a lost executor does not send the job back to the raw feed.
     """
     raw = Tables(spark, data_dir).runner_orders_raw
     path = out or fresh_path(spark, "runner_orders")
-    rows = C.distinct_runner_rows(raw).checkpoint(eager=True)
+    rows = write_new(C.distinct_runner_rows(raw), fresh_path(spark, "runner_orders_rows"))
     clean = rows.where(C.is_clean_order()).select(*C.typed_runner_columns())
     _assert_key(clean, ["order_id"], "clean courier table")
-    conflicts = rows.where(~C.is_clean_order())
-    quarantine = expand_copies(conflicts.select(*C.RUNNER_RAW_COLUMNS, "n"), "n")
-    write_new(quarantine, f"{path}/quarantine")
+    write_new(C.rejected_runner_rows(rows), f"{path}/quarantine")
     return write_new(clean, f"{path}/table")
 
 
@@ -62,17 +57,17 @@ def _ratings_table_root(spark: SparkSession, data_dir: str) -> str:
     return f"{work_dir(spark)}/tables/customer_rating-{source}"
 
 
-def load_customer_ratings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def load_customer_ratings(spark: SparkSession, data_dir: str, root: str | None = None,
+                          quarantine: str | None = None) -> DataFrame:
     """Validate submitted ratings, quarantine bad ones and replace the stored ratings table.
 
-    The quarantine is one table with a ``reason``: 'out_of_range' for ratings
-    outside 1-5, 'conflict' for every valid row of an order rated differently.
+    The quarantine, a new folder, holds every raw row that is not stored and the ``reason``:
+    'out_of_range', 'conflict' for all valid rows of an order rated differently, or 'no_order'.
     """
     raw = Tables(spark, data_dir).customer_rating
-    quarantine = (R.out_of_range_ratings(raw).withColumn("reason", F.lit("out_of_range"))
-                  .unionByName(R.conflicting_ratings(raw).withColumn("reason", F.lit("conflict"))))
-    write_new(quarantine, fresh_path(spark, "customer_rating_quarantine"))
-    valid = R.validated_ratings(raw).checkpoint()
+    rows = write_new(R.classified_ratings(raw), fresh_path(spark, "customer_rating_rows"))
+    write_new(R.rejected_ratings(rows), quarantine or fresh_path(spark, "customer_rating_quarantine"))
+    valid = R.stored_ratings(rows)
     _assert_key(valid, ["order_id"], "stored ratings")
     path = replace_table(valid, root or _ratings_table_root(spark, data_dir))
     return spark.read.schema(raw.schema).parquet(path)

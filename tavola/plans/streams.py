@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tavola.operators.cleaning import clean_customer_orders
 from tavola.session import fresh_path
+from tavola.sources.sinks import write_new
 from tavola.sources.tables import RAW_SCHEMAS
 from tavola.streaming import hourly, ingest
 
@@ -26,8 +27,9 @@ def customer_orders_stream_ingest(spark: SparkSession, data_dir: str) -> DataFra
 
 def runner_orders_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "runner_orders_stream")
-    ingest.ingest_runner_orders(spark, _source(data_dir, "runner_orders_raw"), f"{out}/log",
-                                f"{out}/checkpoint")
+    source = _source(data_dir, "runner_orders_raw")
+    ingest.ingest_runner_orders(spark, source, f"{out}/log", f"{out}/checkpoint")
+    write_new(ingest.runner_orders_quarantine(spark, f"{out}/log", source), f"{out}/quarantine")
     return ingest.current_runner_orders(spark, f"{out}/log")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.streaming.ingest import raw_stream, run
+from tavola.streaming.ingest import keep_state_on_disk, raw_stream, run
 from tavola.streaming.updates import batch_writer, latest_per_key
 
 WINDOW = "1 hour"
@@ -24,6 +24,7 @@ def count_orders_by_hour(spark: SparkSession, source: str, log: str, checkpoint:
 
     Every late row counts, however late, so the state keeps every (hour, order).
     """
+    keep_state_on_disk(spark)
     raw = raw_stream(spark, "customer_orders_raw", source, max_files_per_trigger)
     pairs = (raw.groupBy(F.window("order_time", WINDOW).start.alias("window_start"), "order_id")
              .agg(F.count(F.lit(1)).alias("n_pizzas")))

@@ -18,6 +18,12 @@ def raw_stream(spark: SparkSession, name: str, source: str, max_files_per_trigge
     return reader.parquet(source)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let the session's new streams keep their state in RocksDB instead of on the executors' heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def run(writer, available_now: bool = True, processing_time: str = "1 minute"):
     """Start a stream; with ``available_now`` process what has arrived and wait for it."""
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
@@ -46,17 +52,16 @@ def ingest_runner_orders(spark: SparkSession, source: str, log: str, checkpoint:
     """Merge raw courier files from ``source`` into a per-order table kept as an update log.
 
     A streaming aggregation by order_id keeps the lowest and highest raw row
-    seen and the set of distinct raw rows. Each micro-batch writes the orders
-    that changed to ``log``: the clean row when all raw rows agree, otherwise a
-    conflict carrying its distinct raw rows for the quarantine.
+    seen; they differ if any two rows do. Each micro-batch writes the orders
+    that changed to ``log``, with the clean row and whether there is a conflict.
     """
+    keep_state_on_disk(spark)
     raw = raw_stream(spark, "runner_orders_raw", source, max_files_per_trigger)
     raw_row = F.struct(*C.RUNNER_RAW_COLUMNS)
-    keyed = raw.groupBy("order_id").agg(F.min(raw_row).alias("lo"), F.max(raw_row).alias("hi"),
-                                        F.collect_set(raw_row).alias("raw_rows"))
+    keyed = raw.groupBy("order_id").agg(F.min(raw_row).alias("lo"), F.max(raw_row).alias("hi"))
     clean_columns = C.typed_runner_columns("lo.")[1:]
     status = keyed.select("order_id", (~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflict"),
-                          F.struct(*clean_columns).alias("clean"), "raw_rows")
+                          F.struct(*clean_columns).alias("clean"))
     writer = (status.writeStream.outputMode("update").foreachBatch(batch_writer(log))
               .option("checkpointLocation", checkpoint))
     return run(writer, available_now)
@@ -68,7 +73,10 @@ def current_runner_orders(spark: SparkSession, log: str) -> DataFrame:
     return state.where(~F.col("conflict") & F.col("order_id").isNotNull()).select("order_id", "clean.*")
 
 
-def runner_orders_quarantine(spark: SparkSession, log: str) -> DataFrame:
-    """Distinct raw rows of every order currently in conflict."""
-    state = latest_per_key(spark, log, ["order_id"])
-    return state.where(F.col("conflict") | F.col("order_id").isNull()).select(F.inline("raw_rows"))
+def runner_orders_quarantine(spark: SparkSession, log: str, source: str) -> DataFrame:
+    """Every raw row, copies included, of orders in conflict as of the last committed micro-batch,
+    and every raw row without an order_id, from the files that have arrived under ``source``."""
+    conflicts = latest_per_key(spark, log, ["order_id"]).where("conflict").select("order_id", "conflict")
+    raw = spark.read.schema(RAW_SCHEMAS["runner_orders_raw"]).parquet(source)
+    return (raw.join(conflicts, "order_id", "left").where(F.col("conflict") | F.col("order_id").isNull())
+            .select(*C.RUNNER_RAW_COLUMNS))

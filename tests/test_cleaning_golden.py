@@ -7,6 +7,7 @@ import pytest
 from tavola.operators import cleaning as C
 from tavola.operators import quality as Q
 from tavola.operators import ratings as R
+from tavola.plans import cleaning as jobs
 from tavola.sources.tables import RAW_SCHEMAS
 
 
@@ -73,7 +74,7 @@ def test_conflicting_orders_are_quarantined(spark):
             (3, None, None, None, None, None)]
     raw = _runners(spark, rows)
     assert sorted(r.order_id for r in C.clean_runner_rows(raw).collect()) == [1, 3]
-    assert sorted(r.order_id for r in C.runner_order_quarantine(raw).collect()) == [2, 2]
+    assert sorted(r.order_id for r in C.rejected_runner_rows(C.distinct_runner_rows(raw)).collect()) == [2, 2]
     violations = {r.order_id: (r.n_rows, r.n_distinct) for r in Q.runner_order_key_violations(raw).collect()}
     assert violations == {1: (2, 1), 2: (2, 2), 3: (2, 1)}
 
@@ -93,11 +94,37 @@ def test_bad_values_and_modifiers(spark):
 
 def test_ratings_validation(spark):
     raw = spark.createDataFrame([(1, 5), (1, 5), (2, None), (3, 6), (3, 4), (4, 2), (4, 3), (5, None), (5, 1),
-                                 (6, 0)], RAW_SCHEMAS["customer_rating"])
-    got = sorted((tuple(r) for r in R.validated_ratings(raw).collect()), key=str)
-    assert got == sorted([(1, 5), (2, None), (3, 4)], key=str)
-    assert sorted(r.rating for r in R.out_of_range_ratings(raw).collect()) == [0, 6]
-    assert sorted(r.order_id for r in R.conflicting_ratings(raw).collect()) == [4, 4, 5, 5]
+                                 (6, 0), (None, 3)], RAW_SCHEMAS["customer_rating"])
+    rows = R.classified_ratings(raw)
+    assert {tuple(r) for r in R.stored_ratings(rows).collect()} == {(1, 5), (2, None), (3, 4)}
+    assert R.stored_ratings(rows).count() == 3
+
+
+def test_loaded_ratings_and_their_written_quarantine(spark, scratch):
+    # Made-up ratings for the test: out of range (twice), contradictory, and without an order.
+    raw = [(1, 5), (1, 5), (3, 6), (3, 6), (3, 4), (4, 2), (4, 3), (4, 3), (None, 3)]
+    spark.createDataFrame(raw, RAW_SCHEMAS["customer_rating"]).write.parquet(f"{scratch}/customer_rating.parquet")
+    stored = jobs.load_customer_ratings(spark, scratch, root=f"{scratch}/stored", quarantine=f"{scratch}/rejected")
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, 5), (3, 4)]
+    rejected = [tuple(r) for r in spark.read.parquet(f"{scratch}/rejected").collect()]
+    assert sorted(rejected, key=str) == sorted([
+        (3, 6, "out_of_range"), (3, 6, "out_of_range"), (4, 2, "conflict"), (4, 3, "conflict"), (4, 3, "conflict"),
+        (None, 3, "no_order")], key=str)
+
+
+def test_written_courier_quarantine_keeps_every_copy(spark, scratch):
+    # Made-up courier rows for the test: order 2 is reported with two distances.
+    rows = [(1, 1, None, "5km", "20", None), (2, 1, None, "5km", "20", None), (2, 1, None, "5km", "20", None),
+            (2, 1, None, "6km", "20", None)]
+    _runners(spark, rows).write.parquet(f"{scratch}/runner_orders_raw.parquet")
+    assert [r.order_id for r in jobs.clean_runner_orders(spark, scratch, out=f"{scratch}/out").collect()] == [1]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()) == sorted(rows[1:])
+
+
+@pytest.mark.parametrize("keys", [[1, 1, 2], [1, None]])
+def test_a_repeated_or_missing_key_stops_the_job(spark, keys):
+    with pytest.raises(jobs.KeyViolation):
+        jobs._assert_key(spark.createDataFrame([(k,) for k in keys], "id long"), ["id"], "made-up table")
 
 
 def test_absurd_distances_do_not_fail_jobs(spark):

@@ -12,6 +12,7 @@ from tavola.operators import ingredients as I
 from tavola.operators import orders as O
 from tavola.operators import pricing as P
 from tavola.operators import ratings as R
+from tavola.operators import reports as RP
 from tavola.sources.tables import RAW_SCHEMAS
 
 T = dt.datetime
@@ -46,7 +47,7 @@ def fx(spark):
     ratings = spark.createDataFrame([(1, 5), (2, 2), (3, 4), (4, None)], RAW_SCHEMAS["customer_rating"])
     return dict(raw=orders_raw, co=C.clean_customer_orders(orders_raw), ro=C.clean_runner_rows(runner_raw),
                 runners=runners, names=names, recipes=recipes, toppings=toppings,
-                ratings=R.validated_ratings(ratings))
+                ratings=R.stored_ratings(R.classified_ratings(ratings)))
 
 
 def _map(df):
@@ -121,16 +122,31 @@ def test_prices_and_fees_are_parameters(fx):
     assert P.net_revenue(co, ro, names, cost_per_km_cents=0).first()[0] == 68.0
 
 
-def test_daily_runner_load(fx):
-    from tavola.operators import reports as RP
-    rows = {(r.runner_id, r.order_date): (r.n_orders, r.n_pizzas, r.total_distance_km)
-            for r in RP.daily_runner_load(fx["raw"], fx["ro"]).collect()}
-    assert rows == {(1, dt.date(2021, 1, 1)): (1, 1, 12.0), (1, dt.date(2021, 1, 2)): (1, 2, 13.5),
-                    (2, dt.date(2021, 1, 4)): (1, 2, 9.0)}
+def _rows(df):
+    return {tuple(r) for r in df.collect()}
 
 
-def test_delivered_with_and_without_a_courier_row(fx):
-    co, ro = fx["co"], fx["ro"]
-    assert C.delivered(co, ro).count() == 6
-    # Order 5 has no courier row: delivered by default, not when a courier row is required.
-    assert C.delivered(co, ro, require_courier_row=True).count() == 5
+def test_reports(fx):
+    co, ro, names, day = fx["co"], fx["ro"], fx["names"], lambda d: dt.date(2021, 1, d)
+    assert _rows(RP.daily_runner_load(fx["raw"], ro)) == {
+        (1, day(1), 1, 1, 12.0), (1, day(2), 1, 2, 13.5), (2, day(4), 1, 2, 9.0)}
+    assert _rows(RP.runner_scorecard(ro, fx["runners"], fx["raw"])) == {
+        (1, day(1), 2, 2, 100.0, 8.96, 12.75, 3), (2, day(3), 2, 1, 50.0, 10.0, 9.0, 2),
+        (3, day(4), 1, 0, 0.0, None, None, 0)}
+    assert _rows(RP.daily_delivery_kpis(co, ro, names)) == {
+        (day(1), 1, 1, 1, 0, 12), (day(2), 1, 2, 2, 0, 22), (day(4), 1, 2, 2, 0, 24), (day(8), 1, 1, 0, 1, 0),
+        (day(9), 1, 1, 1, 0, 10), (day(11), 1, 1, 0, 1, 0)}
+    assert _rows(RP.customer_delivery_summary(co, ro, names)) == {
+        (101, 2, 3, 3, 1, 36, 12.75), (102, 2, 3, 3, 3, 35, 9.0), (103, 2, 2, 0, 0, 0, None)}
+    assert _rows(RP.order_totals(co, ro)) == {(8, 6, 3, 6)}
+
+
+def test_ratings_with_deliveries(fx):
+    assert _rows(P.ratings_with_deliveries(fx["ratings"], fx["ro"])) == {
+        (1, 5, 1, None, 12.0, 30.0, T(2021, 1, 1, 18, 10, 30)), (2, 2, 1, None, 13.5, 20.0, T(2021, 1, 3, 0, 10)),
+        (3, 4, 2, None, 9.0, 15.0, T(2021, 1, 4, 14, 15)), (4, None, 3, "Customer Cancellation", None, None, None)}
+
+
+def test_modifier_topping_counts(fx):
+    assert _rows(I.modifier_topping_counts(fx["co"], fx["toppings"])) == {
+        (1, "T01", 0, 2), (2, "T02", 2, 0), (3, "T03", 0, 1), (4, "T04", 2, 0), (5, "T05", 0, 3), (6, "T06", 3, 0)}

@@ -115,6 +115,6 @@ def test_delivery_report_reads_each_input_once(spark, odd):
     from tavola.operators import ratings as R
     t = Tables(spark, odd)
     report = P.delivery_report(C.clean_customer_orders(t.customer_orders_raw), C.clean_runner_rows(t.runner_orders_raw),
-                               R.validated_ratings(t.customer_rating))
+                               R.stored_ratings(R.classified_ratings(t.customer_rating)))
     counts = _scans_per_table(report)
     assert counts == {"customer_orders_raw": 1, "runner_orders_raw": 1, "customer_rating": 1}, counts

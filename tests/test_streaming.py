@@ -42,8 +42,9 @@ def test_runner_orders_ingest_merges_and_quarantines(spark, scratch):
     got = ingest.current_runner_orders(spark, log)
     want = C.clean_runner_rows(raw)
     assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in want.collect())
-    quarantined = {r.order_id for r in ingest.runner_orders_quarantine(spark, log).collect()}
-    assert quarantined == {r.order_id for r in C.conflicting_order_ids(raw).collect()}
+    held = ingest.runner_orders_quarantine(spark, log, f"{src}/*/*")
+    want = C.rejected_runner_rows(C.distinct_runner_rows(raw))
+    assert bag(tuple(r) for r in held.collect()) == bag(tuple(r) for r in want.collect())
 
 
 def test_hourly_counts_include_very_late_rows(spark, scratch):
@@ -68,9 +69,9 @@ def test_rows_without_order_id_are_held_back_in_batch_and_stream(spark, scratch)
     rows = [(1, 1, "2021-01-01 18:10:30", "5km", "20", None), (None, 2, "2021-01-01 19:00:00", "3km", "10", None)]
     raw = spark.createDataFrame(rows, schema)
     assert [r.order_id for r in C.clean_runner_rows(raw).collect()] == [1]
-    assert [r.runner_id for r in C.runner_order_quarantine(raw).collect()] == [2]
+    assert [r.runner_id for r in C.rejected_runner_rows(C.distinct_runner_rows(raw)).collect()] == [2]
     src, log, ckpt = f"{scratch}/src", f"{scratch}/log", f"{scratch}/ckpt"
     raw.coalesce(1).write.parquet(f"{src}/a")
     ingest.ingest_runner_orders(spark, f"{src}/*/*", log, ckpt)
     assert [r.order_id for r in ingest.current_runner_orders(spark, log).collect()] == [1]
-    assert [r.runner_id for r in ingest.runner_orders_quarantine(spark, log).collect()] == [2]
+    assert [r.runner_id for r in ingest.runner_orders_quarantine(spark, log, f"{src}/*/*").collect()] == [2]
