@@ -27,10 +27,15 @@ SHAPES = {
 Weights = dict[str, np.ndarray]
 
 
-def new_weights(seed: int = 1) -> Weights:
+def new_weights(counts: np.ndarray | None = None, seed: int = 1) -> Weights:
+    """Random weights; with the ``counts`` of all ids, the model starts from their frequencies."""
     draw = np.random.default_rng(seed)
     weights = {k: draw.normal(0, 0.5 / np.sqrt(s[0] if k != "embed" else WIDTH), s).astype(np.float32) for k, s in SHAPES.items()}
     weights["gate"] += 1
+    if counts is not None:
+        share = counts.reshape(DIGIT, DIGIT) + 0.5
+        weights["first_bias"] = np.log(share.sum(1) / share.sum()).astype(np.float32)
+        weights["second_bias"] = np.log(share / share.sum(1, keepdims=True)).astype(np.float32)
     return weights
 
 

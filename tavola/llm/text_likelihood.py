@@ -109,9 +109,23 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"n": [n], "weights": [(total / n).astype(np.float32).tobytes()]})
 
 
+def _id_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(A.VOCABULARY, np.int64)
+    for batch in batches:
+        for ids in batch["ids"]:
+            total += np.bincount(np.frombuffer(ids, "<u2"), minlength=A.VOCABULARY)
+    yield pd.DataFrame({"id": np.arange(A.VOCABULARY), "n": total})
+
+
 def train_model(encoded: DataFrame) -> A.Weights:
-    """Train on the documents of ``encoded`` (ids: 16-bit binary), in every task at once."""
-    spark, weights = encoded.sparkSession, A.new_weights()
+    """Train on the documents of ``encoded`` (ids: 16-bit binary), in every task at once.
+
+    The model starts from how frequent each id is in all of them.
+    """
+    counts = encoded.select("ids").mapInPandas(_id_counts, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    found, start = counts.toPandas(), np.zeros(A.VOCABULARY)
+    start[found["id"]] = found["n"]
+    spark, weights = encoded.sparkSession, A.new_weights(start)
     for turn in range(ROUNDS):
         held = spark.sparkContext.broadcast(A.pack(weights))
 

@@ -46,6 +46,15 @@ def test_each_id_is_scored_once_and_probabilities_add_up():
     assert A.score(w, texts) == pytest.approx([-len(t) * math.log10(A.VOCABULARY) for t in texts], rel=1e-4)
 
 
+def test_the_model_starts_from_the_frequency_of_ids():
+    counts = np.random.default_rng(3).integers(0, 50, A.VOCABULARY)
+    w = A.new_weights(counts)
+    w["first"][:], w["second"][:] = 0, 0
+    share = (counts + 0.5) / (counts + 0.5).sum()
+    assert A.score(w, [np.array([5], "<u2"), np.array([7, 4000], "<u2")]) == pytest.approx(
+        [math.log10(share[5]), math.log10(share[7] * share[4000])], rel=1e-4)
+
+
 def test_the_model_learns_to_look_back():
     """Each sequence repeats three ids of its own, so only the ids before tell the next one."""
     draw = np.random.default_rng(2)
