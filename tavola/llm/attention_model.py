@@ -14,6 +14,8 @@ import numpy as np
 DIGIT = 64
 VOCABULARY = DIGIT * DIGIT
 END = VOCABULARY - 1
+# Stands after a text's end where a window is longer; nothing is learned there.
+NONE = VOCABULARY
 WIDTH, HIDDEN = 24, 48
 CONTEXT, STEP = 32, 16
 _BATCH = 128
@@ -110,7 +112,9 @@ def log_probability(w: Weights, inputs: np.ndarray, targets: np.ndarray, counted
 
 
 def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
-    """Gradients of the mean loss over all places."""
+    """Gradients of the mean loss over all places whose target is an id, not NONE."""
+    left_out = np.flatnonzero(targets == NONE)
+    inputs, targets = np.minimum(inputs, END), np.minimum(targets, END)
     x, q, k, v, attention, context, hidden = _attend(w, inputs)
     n, g = targets.size, {}
     flat = lambda a: a.reshape(n, -1)
@@ -118,11 +122,13 @@ def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
     high, low = ids // DIGIT, ids % DIGIT
     error = _softmax(h @ w["first"] + w["first_bias"])
     error[rows, high] -= 1
+    error[left_out] = 0
     g["first"], g["first_bias"] = h.T @ error, error.sum(0)
     back = error @ w["first"].T
     gate = w["gate"][high]
     error = _softmax((h * gate) @ w["second"] + w["second_bias"][high])
     error[rows, low] -= 1
+    error[left_out] = 0
     g["second"] = (h * gate).T @ error
     chosen = np.eye(DIGIT, dtype=np.float32)[high]
     g["second_bias"] = chosen.T @ error
@@ -142,7 +148,7 @@ def gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
     order = np.argsort(inputs, axis=None, kind="stable")
     found, starts = np.unique(inputs.ravel()[order], return_index=True)
     g["embed"][found] = np.add.reduceat(flat(dx)[order], starts)
-    return {name: value / np.float32(n) for name, value in g.items()}
+    return {name: value / np.float32(n - len(left_out)) for name, value in g.items()}
 
 
 def train(w: Weights, lessons: Iterator[np.ndarray], rate: float) -> Weights:

@@ -3,7 +3,8 @@
 Two models learn from the training part of the documents: word frequencies, counted over all of
 its words, and a causal self-attention model over subword ids. The latter is trained where the
 data lies: every task improves the current weights on its own share of lessons, and the results
-are averaged after each round. Lessons are taken from every training document at a fixed spacing.
+are averaged after each round. The lessons are all windows of all training documents, from first
+id to end, each used in one round.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from tavola.llm.pieces import PATTERN, PieceIds
 from tavola.llm.words import word_hashes
 from tavola.session import work_dir
 
-# One window in SPACING is a lesson; ROUNDS passes over the lessons are averaged.
-SPACING = 16
+# All lessons are dealt over so many rounds; the tasks' weights are averaged after each.
 ROUNDS = 3
 RATE = 0.01
+# Lessons that a task shuffles and learns from at a time, so that memory does not grow with its share.
+SHUFFLED = 1 << 16
 # Words with at least this share of all tokens go to every task: at most 1 / SHARE words.
 SHARE = 1e-5
 _END = np.array([0], np.uint64)
@@ -96,11 +98,33 @@ def _subword_ids(encoder: PieceIds, text: str | None) -> np.ndarray:
 
 
 def _lesson_windows(ids: np.ndarray) -> np.ndarray:
-    """Evenly spaced windows of a document, each with the id before it; short ones are filled with ends."""
-    ids = np.concatenate([[A.END], ids]).astype("<u2")
-    at = np.arange(len(ids) % SPACING, max(1, len(ids) - A.CONTEXT), SPACING * A.CONTEXT)
-    padded = np.concatenate([ids, np.full(A.CONTEXT + 1 + SPACING, A.END, "<u2")])
-    return padded[at[:, None] + np.arange(A.CONTEXT + 1)]
+    """Consecutive windows of a whole document, each with the id before it; the last is filled with NONE."""
+    n = -(-len(ids) // A.CONTEXT)
+    padded = np.full(n * A.CONTEXT + 1, A.NONE, "<u2")
+    padded[0], padded[1:len(ids) + 1] = A.END, ids
+    return padded[np.arange(n)[:, None] * A.CONTEXT + np.arange(A.CONTEXT + 1)]
+
+
+def _lessons(batches: Iterator[pd.DataFrame], turn: int) -> Iterator[np.ndarray]:
+    """The windows whose turn it is, shuffled, in groups of 64.
+
+    A document's windows take turns from a place that its ``row`` gives, so that short ones spread too.
+    """
+    draw, held, n = np.random.default_rng(turn), [], 0
+
+    def shuffled() -> Iterator[np.ndarray]:
+        windows = draw.permutation(np.concatenate(held))
+        return (windows[i:i + 64].astype(np.int64) for i in range(0, len(windows), 64))
+
+    for batch in batches:
+        for row, ids in zip(batch["row"], batch["ids"]):
+            held.append(_lesson_windows(np.frombuffer(ids, "<u2"))[(turn - row) % ROUNDS::ROUNDS])
+            n += len(held[-1])
+            if n >= SHUFFLED:
+                yield from shuffled()
+                held, n = [], 0
+    if n:
+        yield from shuffled()
 
 
 def _average(rows: pd.DataFrame) -> pd.DataFrame:
@@ -118,7 +142,7 @@ def _id_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def train_model(encoded: DataFrame) -> A.Weights:
-    """Train on the documents of ``encoded`` (ids: 16-bit binary), in every task at once.
+    """Train on the documents of ``encoded`` (row, ids: 16-bit binary), in every task at once.
 
     The model starts from how frequent each id is in all of them.
     """
@@ -129,14 +153,20 @@ def train_model(encoded: DataFrame) -> A.Weights:
     for turn in range(ROUNDS):
         held = spark.sparkContext.broadcast(A.pack(weights))
 
-        def learn(batches: Iterator[pd.DataFrame], rate: float = RATE / (1 + turn), held=held) -> Iterator[pd.DataFrame]:
-            lessons = [_lesson_windows(np.frombuffer(ids, "<u2")) for batch in batches for ids in batch["ids"]]
-            if lessons:
-                windows = np.random.default_rng(turn).permutation(np.concatenate(lessons))
-                trained = A.train(A.unpack(held.value), (windows[i:i + 64].astype(np.int64) for i in range(0, len(windows), 64)), rate)
-                yield pd.DataFrame({"n": [len(windows)], "weights": [A.pack(trained)]})
+        def learn(batches: Iterator[pd.DataFrame], turn: int = turn, held=held) -> Iterator[pd.DataFrame]:
+            n, rate = 0, RATE / (1 + turn)
+
+            def counted() -> Iterator[np.ndarray]:
+                nonlocal n
+                for lesson in _lessons(batches, turn):
+                    n += len(lesson)
+                    yield lesson
+
+            trained = A.train(A.unpack(held.value), counted(), rate)
+            if n:
+                yield pd.DataFrame({"n": [n], "weights": [A.pack(trained)]})
 
-        results = encoded.select("ids").mapInPandas(learn, "n long, weights binary")
+        results = encoded.select("row", "ids").mapInPandas(learn, "n long, weights binary")
         # Averages of sixteen groups of tasks, and then of those, so that the driver gets few.
         groups = (results.groupBy(F.pmod(F.spark_partition_id(), F.lit(16)))
                   .applyInPandas(_average, "n long, weights binary").toPandas())

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tavola.llm import attention_model as A
@@ -46,6 +47,32 @@ def test_each_id_is_scored_once_and_probabilities_add_up():
     assert A.score(w, texts) == pytest.approx([-len(t) * math.log10(A.VOCABULARY) for t in texts], rel=1e-4)
 
 
+def test_lessons_hold_every_id_and_end_of_every_text_once():
+    lengths = [1, 2, 15, 31, 32, 33, 47, 48, 64, 65, 600, 5000]
+    texts = [np.append(np.arange(n - 1) % 4000, A.END).astype("<u2") for n in lengths]
+    rows = pd.DataFrame({"row": np.arange(len(texts)) * 7 - 20, "ids": [t.tobytes() for t in texts]})
+    lessons = np.concatenate([w for turn in range(L.ROUNDS) for w in L._lessons(iter([rows]), turn)])
+    learned = lessons[:, 1:][lessons[:, 1:] != A.NONE]
+    assert Counter(learned.tolist()) == Counter(np.concatenate(texts).tolist())
+
+
+def test_nothing_is_learned_after_the_end():
+    ids = np.random.default_rng(1).integers(0, A.END, (2, A.CONTEXT + 1))
+    ids[1, 9:] = A.NONE
+    w = {k: v.astype(np.float64) for k, v in A.new_weights().items()}
+    inputs, targets = np.minimum(ids[:, :-1], A.END), np.minimum(ids[:, 1:], A.END)
+    loss = lambda: -A.log_probability(w, inputs, targets, ids[:, 1:] != A.NONE).mean()
+    found = A.gradients(w, ids[:, :-1], ids[:, 1:])
+    for name in ("shift", "first_bias", "second_bias", "place"):
+        at = np.unravel_index(np.abs(found[name]).argmax(), found[name].shape)
+        before = w[name][at]
+        w[name][at] = before + 1e-5
+        up = loss()
+        w[name][at] = before - 1e-5
+        assert found[name][at] == pytest.approx((up - loss()) / 2e-5, rel=0.01), name
+        w[name][at] = before
+
+
 def test_the_model_starts_from_the_frequency_of_ids():
     counts = np.random.default_rng(3).integers(0, 50, A.VOCABULARY)
     w = A.new_weights(counts)
