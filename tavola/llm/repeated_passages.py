@@ -10,6 +10,10 @@ a passage choose the same places, whatever surrounds them.
    suffixes are spread over many tasks, since the sort key goes on to the document.
 3. Each suffix is compared with its neighbours and extended word by word to both sides. It marks
    a passage if the two together reach the least length.
+4. A nearer neighbour can hide a partner that shares less on one side and more on the other. So
+   every stretch of the least length around a suffix is hashed, and those that step 3 left open
+   count as well if another document has an equal one. Any two equal stretches choose a common
+   suffix, so none is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.words import window_hashes, word_hashes
+from tavola.llm.words import mix, window_hashes, word_hashes
 from tavola.session import work_dir
 
 LEAST = 50
@@ -102,11 +106,11 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
         left, right = _shared(before[own], before[other[own]]), _shared(after[own], after[other[own]])
         enough = left + right + GROUP >= LEAST
         own, left, right = own[enough], left[enough], right[enough]
-        found.append(pd.DataFrame({"doc_id": doc_id[own], "first": place[own] - left, "last": place[own] + GROUP + right}))
+        found.append(pd.DataFrame({"doc_id": doc_id[own], "place": place[own], "first": place[own] - left, "last": place[own] + GROUP + right}))
     return pd.concat(found).drop_duplicates()
 
 
-PASSAGE = "doc_id long, first long, last long"
+PASSAGE = "doc_id long, place long, first long, last long"
 SUFFIX = "start long, doc_id long, place long, after binary, before binary"
 
 
@@ -137,7 +141,48 @@ def _shared_passages(suffixes: DataFrame, order: list[str]) -> DataFrame:
     found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(run, schema).checkpoint()
     # Two suffixes for each partition: few enough for one task.
     borders = found.where("start is not null").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order)
-    return found.where("start is null").select("doc_id", "first", "last").union(borders.mapInPandas(_at_borders, PASSAGE))
+    return found.where("start is null").select("doc_id", "place", "first", "last").union(borders.mapInPandas(_at_borders, PASSAGE))
+
+
+def _beginnings(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first 0, 1, ... words of each row, and whether the text has so many."""
+    hashes = np.ones((len(words), REACH + 1), np.uint64)
+    for k in range(REACH):
+        hashes[:, k + 1] = mix(hashes[:, k] + words[:, k])
+    return hashes, np.cumprod(np.pad(words != 0, ((0, 0), (1, 0)), constant_values=True), axis=1).astype(bool)
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All stretches of LEAST words around each suffix; those in none of its ``spans`` are open."""
+    for batch in batches:
+        for at in range(0, len(batch), 5000):
+            rows = batch.iloc[at:at + 5000]
+            words = lambda column: np.frombuffer(b"".join(rows[column]), ">u4").reshape(len(rows), REACH).astype(np.uint64)
+            (before, has_before), (after, has_after) = _beginnings(words("before")), _beginnings(words("after"))
+            start = rows["start"].to_numpy(np.int64).view(np.uint64)[:, None]
+            # Column k has k words before the suffix and REACH - k after its first ones.
+            keys = mix(mix(start + before) + after[:, ::-1])
+            first = rows["place"].to_numpy(np.int64)[:, None] - np.arange(REACH + 1)
+            still_open = np.ones(first.shape, bool)
+            for i, spans in enumerate(rows["spans"]):
+                for span in spans if spans is not None else ():
+                    still_open[i] &= (first[i] < span["first"]) | (first[i] + LEAST > span["last"])
+            whole = has_before & has_after[:, ::-1]
+            doc_id = np.broadcast_to(rows["doc_id"].to_numpy(np.int64)[:, None], first.shape)
+            yield pd.DataFrame({"key": keys[whole].view(np.int64), "doc_id": doc_id[whole], "first": first[whole], "open": still_open[whole]})
+
+
+def _hidden_passages(suffixes: DataFrame, found: DataFrame) -> DataFrame:
+    """Stretches of LEAST words that other documents have too, but that are in no found passage of their suffix."""
+    spans = (found.groupBy(F.col("doc_id").alias("d"), F.col("place").alias("p"))
+             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    stretches = (suffixes.join(spans, (F.col("doc_id") == F.col("d")) & (F.col("place") == F.col("p")), "left")
+                 .select("start", "doc_id", "place", "after", "before", "spans")
+                 .mapInPandas(_stretches, "key long, doc_id long, first long, open boolean"))
+    shared = (stretches.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.max("open").alias("open"))
+              .where("open AND a < b").select("key"))
+    return (stretches.where("open").join(shared.checkpoint(), "key")
+            .select("doc_id", "first", (F.col("first") + LEAST).alias("last")))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -163,8 +208,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Written out first, so that the join may split a passage that a large part of all rows holds.
     wanted = places.join(repeated.checkpoint(), "start").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     suffixes = single.join(wanted, "doc_id").mapInPandas(_with_context, SUFFIX).checkpoint()
-    found = (_shared_passages(suffixes, ["start", "after", "before", "doc_id", "place"])
-             .union(_shared_passages(suffixes, ["start", "before", "after", "doc_id", "place"])).distinct()
+    near = (_shared_passages(suffixes, ["start", "after", "before", "doc_id", "place"])
+            .union(_shared_passages(suffixes, ["start", "before", "after", "doc_id", "place"])).checkpoint())
+    found = (near.select("doc_id", "first", "last").union(_hidden_passages(suffixes, near)).distinct()
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
     n_words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
     leaders = (single.select(F.col("doc_id").alias("leader"), n_words.alias("n_words"))

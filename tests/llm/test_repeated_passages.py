@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from tavola.llm.repeated_passages import repeated_passages
+from tavola.llm.repeated_passages import GROUP, minimisers, repeated_passages
+from tavola.llm.words import window_hashes, word_hashes
 
 
 def plain_search(rows):
@@ -35,6 +36,26 @@ def test_repeats_equal_a_plain_search(spark):
     assert found == plain_search(rows)
 
 
+def test_partners_behind_nearer_ones_are_found(spark):
+    """Two documents share 50 words; many others share more with each, but on one side only."""
+    draw, texts = random.Random(8), []
+    words = lambda n: [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+    for _ in range(6):
+        passage = words(50)
+        place = 40 + int(minimisers(window_hashes(word_hashes(" ".join(passage)), GROUP))[0])
+        for _ in range(2):
+            text = words(40) + passage + words(40)
+            texts.append(text)
+            for _ in range(12):
+                texts.append(words(40) + text[place:place + draw.randint(45, 49)] + words(40))
+                texts.append(words(40) + text[place + GROUP - draw.randint(45, 49):place + GROUP] + words(40))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    expected = plain_search(rows)
+    assert sum(n > 0 for _, n in expected.values()) == 12
+    assert {r.doc_id: (r.n_words, r.n_repeated) for r in repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()} == expected
+
+
 def test_missing_ids_repeated_rows_and_empty_tables(spark):
     text = " ".join(map(str, range(60)))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x")], "doc_id long, text string")
