@@ -1,10 +1,11 @@
 """Main text of web pages.
 
 A page is cut into blocks (paragraphs, headings, list items and so on). In the first pass each
-block is decided by what holds it and by its words: navigation, notices, adverts, forms and
-reader comments go, what an article element holds stays, and anywhere else the block's length,
-its share of link text and its share of stop words decide. Short blocks without a clear sign
-stay open; in the second pass they follow the nearest decided blocks on both sides.
+block is decided by its share of link text, its length and its share of stop words. What holds it
+moves these bounds: inside an article stop words are not needed, and inside navigation, notices,
+adverts or reader comments only long prose stays. Short blocks have too few words to tell, so they
+follow what holds them. Those without such a sign stay open; in the second pass they follow the
+nearest decided blocks on both sides.
 """
 
 from __future__ import annotations
@@ -38,8 +39,10 @@ h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section
 """.split())
 # Elements whose content is no text of the page.
 UNSEEN = "script style title noscript template textarea iframe svg math object canvas select button audio video".split()
-ALWAYS_OUT = frozenset("nav aside form menu dialog fieldset".split())
+ALWAYS_OUT = frozenset("nav aside menu dialog fieldset".split())
 OUT_AROUND_ARTICLES = frozenset("header footer".split())
+# These may hold the whole page, so they tell nothing about their blocks.
+WHOLE_PAGE = frozenset("html body form".split())
 VOID = frozenset("hr".split())
 
 _TAG = re.compile(
@@ -56,12 +59,19 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidde
 
 
 def _holds(tag: str, more: str, outer: str) -> str:
-    """What an element says about its blocks: 'out', 'in' or nothing; ``outer`` is what holds it."""
+    """What an element says about its blocks: 'hidden', 'out', 'in' or nothing; ``outer`` is what holds it."""
+    if tag in WHOLE_PAGE or outer == "hidden":
+        return outer
+    if more and _HIDDEN.search(more):
+        return "hidden"
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(more)) if "=" in more else ""
-    if outer == "out" or tag in ALWAYS_OUT or (names and _OUT.search(names)) or (more and _HIDDEN.search(more)):
+    if tag in ALWAYS_OUT or (names and _OUT.search(names)):
         return "out"
-    if outer == "in" or tag in ("article", "main"):
-        return "in"
+    if tag in ("article", "main"):
+        # Inside something named like a notice it can be the page's article or a teaser: its words decide.
+        return "" if outer == "out" else "in"
+    if outer:
+        return outer
     return "out" if tag in OUT_AROUND_ARTICLES or (names and _AROUND.search(names)) else ""
 
 
@@ -101,14 +111,16 @@ def blocks(page: str) -> Iterator[tuple[str, str, float]]:
 
 
 def _decide(text: str, holder: str, links: float) -> bool | None:
-    if holder:
-        return holder == "in"
-    if links > MOST_LINKS:
+    if holder == "hidden" or links > MOST_LINKS:
         return False
     if len(text) < SHORT:
-        return None
+        return holder == "in" if holder else None
+    if holder == "in":
+        return True
     words = text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if holder == "out":
+        return stops >= MANY_STOP_WORDS and len(text) >= LONG
     if stops >= MANY_STOP_WORDS or (stops >= FEW_STOP_WORDS and len(text) >= LONG):
         return True
     return None if stops >= FEW_STOP_WORDS else False

@@ -31,6 +31,18 @@ def test_pages_without_an_article_are_judged_by_their_blocks():
     assert main_text(page) == f"{prose}\n\nYes.\n\n{prose}"
 
 
+def test_page_wide_elements_do_not_condemn_an_article():
+    article = "<article><h1>Title</h1><p>Text</p><ul><li><a href='/a'>Other page</a></li></ul></article>"
+    for start in ("<form>", "<body class='has-sidebar'>", "<html class='no-banner'><body id=menu><form class='search'>"):
+        assert main_text(f"{start}{article}") == "Title\n\nText"
+
+
+def test_long_prose_outweighs_the_name_of_what_holds_it():
+    prose = "It was the best of the times and it was the worst of the times, as they say in the book that is on the table. " * 2
+    page = "<div class='with sidebar'><p>Buy now</p><p>{}</p><p style='x'>Log in</p></div><div hidden><p>{}</p></div>"
+    assert main_text(page.format(prose, prose)) == prose.strip()
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "a <b", "<p>" * 3000, "<article>x", "<script>never closed <p>x", "<article>" + "word " * 100000]
     table = spark.createDataFrame([(i, p, "clash") for i, p in enumerate(pages)], "page_id long, html string, text string")
