@@ -29,7 +29,7 @@ HEXADECIMAL = r"([0-9a-f]{32,})"
 WINDOW = 20
 # Character class -> (pattern of a whole candidate, its characters, least entropy of a window in bits).
 CLASSES = {
-    "upper_hex": (r"^[0-9A-F]+$", "0123456789ABCDEF", 3.0),
+    "hexadecimal": (r"^[0-9A-Fa-f]+$", "0123456789ABCDEFabcdef", 3.0),
     "letters_digits": (r"^[0-9A-Za-z]+$", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.7),
     "base64": (r"^[0-9A-Za-z+/_=-]+$", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-", 3.7),
 }
