@@ -101,6 +101,19 @@ def _is_random(candidate: Column) -> Column:
     return F.when(~candidate.rlike(MIXED) | allowed, F.lit(False)).otherwise(random)
 
 
+def _without(span: Column, known: Column) -> Column:
+    """What is left of a span outside the known ones: all parts that are as long as a window."""
+    def parts(inside: Column) -> Column:
+        def part(i: Column) -> Column:
+            start = F.greatest(span["start"], F.array_max(F.transform(F.slice(inside, 1, i), lambda k: k["end"])))
+            end = F.coalesce(F.get(inside, i)["start"], span["end"])
+            value = F.substring(span["value"], start - span["start"] + 1, F.greatest(end - start, F.lit(0)))
+            return F.struct(start.alias("start"), span["kind"].alias("kind"), end.alias("end"), value.alias("value"))
+        return F.filter(F.transform(F.sequence(F.lit(0), F.size(inside)), part), lambda s: F.length(s["value"]) >= WINDOW)
+
+    return let(F.array_sort(F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))), parts)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: an array of (start, kind, end), ordered by start and then kind.
 
@@ -112,8 +125,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     candidates = _spans(text, CANDIDATE, 3)
 
     def join(known: Column) -> Column:
-        apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return F.array_sort(F.concat(known, F.filter(candidates, lambda s: apart(s) & _is_random(s["value"]))))
+        rest = F.flatten(F.transform(candidates, lambda s: _without(s, known)))
+        return F.array_sort(F.concat(known, F.filter(rest, lambda s: _is_random(s["value"]))))
 
     return docs.withColumn("secrets", F.transform(
         let(known, join), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
