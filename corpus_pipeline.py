@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm import byte_bpe, decontamination, near_duplicates, quality_rules, secrets
-from tavola.session import fresh_path
+from tavola.session import fresh_path, work_dir
 
 POLICY = "prose-1"
 # A document that mostly consists of benchmark passages goes; others lose the passages.
@@ -35,12 +35,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, by five-word shingles.
+    """Keep exactly one row of each group of near copies, by five-word shingles.
 
-    Rows that share a doc_id stay or go together.
+    It is the one with the least doc_id; rows without one come last.
     """
-    gone = near_duplicates.near_duplicates(docs, words=5, percent=80).where("NOT kept AND doc_id IS NOT NULL")
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    work_dir(spark)
+    # Written out, so that every row keeps its number.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

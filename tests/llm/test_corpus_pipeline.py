@@ -30,6 +30,14 @@ def test_every_stage_takes_effect(spark, scratch):
     assert all(np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(r.text) for r in found.values())
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, scratch):
+    rows = [(None, prose(0)), (None, prose(0)[:-7]), (5, prose(100)), (5, prose(100)), (None, prose(200)), (9, prose(200)),
+            (7, prose(200)), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in C.drop_near_duplicates(spark, docs, scratch).collect()]
+    assert len(found) == 5 and {(5, prose(100)), (7, prose(200)), (None, None), (None, "")} < set(found)
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.createDataFrame([], "doc_id long, text string, n_words string, n_chars long, secrets int")
