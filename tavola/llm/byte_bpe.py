@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tavola.llm.pieces import PieceIds
 
-STEPS = 500_000
+STEPS = 200_000
 
 
 class Transducer:
@@ -152,7 +152,7 @@ def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _coder(held) -> tuple[PieceIds, Transducer]:
     transducer = Transducer(held.value)
     return PieceIds(transducer.encode_piece), transducer

@@ -10,7 +10,7 @@ import regex
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 1 << 16
 
-_SPLIT = regex.compile(PATTERN)
+split_pieces = regex.compile(PATTERN).findall
 _CUT = regex.compile(r"(?<=\S)\s")
 _SPACE = "".join(filter(regex.compile(r"\s").match, map(chr, range(0x3001))))
 # A word with the space before it, or other white space: one or more whole pieces, found faster.
@@ -33,20 +33,24 @@ class PieceIds(dict):
     """Word or piece -> its token ids as little-endian unsigned 32-bit integers.
 
     Words are split into pieces and each piece is encoded. Ids of short words and pieces are
-    remembered, up to ``limit`` of them.
+    remembered in two generations of up to ``limit`` each. When the newer one is full, it takes the
+    older one's place, so frequent words stay and those not seen again go.
     """
 
-    limit = 600_000
+    limit = 100_000
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode_piece = encode
+        self.encode_piece, self.older = encode, {}
 
     def __missing__(self, word: str) -> bytes:
-        pieces = _SPLIT.findall(word)
-        ids = self.encode_piece(word) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
+        ids = self.older.get(word)
+        if ids is None:
+            pieces = split_pieces(word)
+            ids = self.encode_piece(word) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
         if len(word) < 32:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids

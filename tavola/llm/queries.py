@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import (byte_bpe, decontamination, html_text, quality_rules, secrets, text_likelihood, token_files,
+from tavola.llm import (byte_bpe, decontamination, html_text, packing, quality_rules, secrets, text_likelihood, token_files,
                         url_filter)
 from tavola.llm import near_duplicates as nd
 from tavola.llm import repeated_passages as rp
+from tavola.llm import token_alignment as ta
 from tavola.session import fresh_path
 
 
@@ -88,3 +89,14 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "tokens")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path, _vocabulary("byte_bpe_50k.json"), end_id=2)
     return token_files.token_index(spark, path)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place for every piece of every document in training sequences of 2048 token ids."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, rated by the whole corpus."""
+    return ta.align_tokens(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"),
+                           fresh_path(spark, "token-alignment"))

@@ -9,17 +9,15 @@ can be read in parallel.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tavola.llm.pieces import PieceIds
+from tavola.llm.subwords import Subwords, ranks_of, slices
 
 OPTIONS = {
     "compression": "zstd",
@@ -31,17 +29,20 @@ OPTIONS = {
 
 
 @lru_cache(maxsize=1)
-def _encoder(held) -> PieceIds:
-    """The library's merges, applied to single pieces in the alphabet that stands for bytes."""
-    model = Tokenizer.from_str(held.value).model
-    shown = [b for b in range(256) if chr(b).isprintable() and b != 32]
-    letters = {b: b for b in shown} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
+def encoder(held) -> Subwords:
+    """The encoder of a broadcast tokenizer file, made once in each Python process."""
+    return Subwords(ranks_of(held.value))
 
-    def encode(piece: str) -> bytes:
-        tokens = model.tokenize(piece.encode("utf-8", "replace").decode("latin-1").translate(letters))
-        return array("I", [token.id for token in tokens]).tobytes()
 
-    return PieceIds(encode)
+def shared_tokenizer(spark: SparkSession, tokenizer_path: str):
+    """A tokenizer file, read on the driver and sent to the tasks: a vocabulary has a fixed size."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Put ``end_id`` after the ids of each text."""
+    return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -49,27 +50,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     ``tokenizer_path`` is a file of the tokenizers library with a byte-level BPE. Every document
     ends with ``end_id``, so a null or empty text is stored as that id alone. Rows without a
-    doc_id come first; rows that repeat one are all stored.
+    doc_id come first; rows that repeat one are all stored. Each row also holds its file's number
+    and how many ids come before it in the file.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        held = docs.sparkSession.sparkContext.broadcast(file.read())
+    held = shared_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = _encoder(held), np.array([end_id], "<u4").tobytes()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                ids = [np.frombuffer(b"".join(encoder.encode(text)) + end, "<i4") for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids})
+            for part in slices(batch):
+                ids, starts = with_end(*encoder(held).encode(part["text"]), end_id)
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(before + starts[:-1])], ["doc_id", "ids", "before"])
+                before += len(ids)
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (ordered.mapInPandas(run, "doc_id long, ids array<int>").withColumn("part", F.spark_partition_id())
+    (ordered.mapInArrow(run, "doc_id long, ids array<int>, before long").withColumn("part", F.spark_partition_id())
      .write.options(**OPTIONS).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a folder written by ``write_token_files``: doc_id, ids, part."""
-    return spark.read.schema("doc_id long, ids array<int>, part int").orc(path)
+    """Documents of a folder written by ``write_token_files``: doc_id, ids, before, part."""
+    return spark.read.schema("doc_id long, ids array<int>, before long, part int").orc(path)
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -78,16 +80,16 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     Returns doc_id, start (ids of all documents before it), n_tokens and ids_crc32, all read
     from the files. Sums per file give each file's start, so files are numbered independently.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": batch["part"], "n_tokens": batch["ids"].map(len),
-                                "ids_crc32": [zlib.crc32(np.asarray(ids, "<i4").tobytes()) for ids in batch["ids"]]})
+            starts, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), starts[1:].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["part"], batch["before"], pa.array(np.diff(starts), pa.int64()), pa.array(sums, pa.int64())],
+                ["doc_id", "part", "before", "n_tokens", "ids_crc32"])
 
-    sizes = read_token_files(spark, path).mapInPandas(run, "doc_id long, part int, n_tokens long, ids_crc32 long").checkpoint()
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    total = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    sizes = read_token_files(spark, path).mapInArrow(run, "doc_id long, part int, before long, n_tokens long, ids_crc32 long").checkpoint()
     parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    parts = parts.select("part", total("n", before.orderBy("part")).alias("first"))
-    inside = before.partitionBy("part").orderBy("doc_id", "ids_crc32")
-    return (sizes.withColumn("inside", total("n_tokens", inside)).join(parts, "part")
-            .select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    return sizes.join(parts, "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
