@@ -29,13 +29,15 @@ CELL, LEAF = 20_000, 24
 LETTERS = 32
 _MOST = 15
 _COMPARED = 1 << 16
+# Bytes of text whose words are counted together.
+_SLICE = 4 << 20
 
 
 def letter_counts(words: np.ndarray) -> np.ndarray:
     """Letter counts of words, given as rows of code points; 0 stands after a word's end."""
-    n, counts = len(words), np.zeros(len(words) * LETTERS, np.int8)
     row, at = np.nonzero(words)
-    return np.bincount(row * LETTERS + words[row, at] % LETTERS, minlength=n * LETTERS).reshape(n, LETTERS).astype(np.int16) if n else counts.reshape(0, LETTERS)
+    counts = np.bincount(row * LETTERS + words[row, at] % LETTERS, minlength=len(words) * LETTERS)
+    return counts.reshape(-1, LETTERS).astype(np.int16)
 
 
 def _letters(words: pd.Series | list[str]) -> np.ndarray:
@@ -97,7 +99,7 @@ def count_words(docs: DataFrame, least_letters: int, least_count: int) -> DataFr
     """Words (runs of Latin letters, A-Z lower-cased) with enough letters and occurrences: word, n."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, _SLICE):
                 letters = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(part["text"], "")), "[^a-zÀ-ÿ]+", " ")
                 counts = pc.split_pattern(letters, " ").flatten().value_counts()
                 word = counts.field("values")

@@ -29,6 +29,8 @@ from tavola.session import work_dir
 
 # Pairs with at least this share of all (document, pair) rows are looked up in every task: at most 1 / SHARE pairs.
 SHARE = 1e-6
+# Bytes of text that are aligned together; each takes some fifty bytes of memory.
+SLICE = 4 << 20
 _SPACES = rf"{RUN}|  | $"
 
 
@@ -195,7 +197,7 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str, path: str)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, SLICE):
                 yield _aligned_texts(_aligner(held), rows)
 
     counts = "".join(f"{c} long, " for c in _COUNTS)
