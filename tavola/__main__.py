@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from tavola.plans import cleaning, delivery, restaurant, streams
+from tavola.plans import analysis, build, cleaning, delivery, restaurant, streams
 from tavola.session import build_session
 from tavola.sources.sinks import write_new
 
-JOB_MODULES = (cleaning, restaurant, delivery, streams)
+JOB_MODULES = (cleaning, restaurant, delivery, analysis, build, streams)
 
 
 def jobs() -> dict:

@@ -18,12 +18,25 @@ def minute_field_wait(pickup: Column, order_time: Column) -> Column:
     return F.extract(F.lit("MINUTE"), pickup - order_time).cast("int")
 
 
+def seconds_of(time: Column) -> Column:
+    """Whole seconds of a local time since the start of 1970, whatever the session's time zone."""
+    return F.unix_date(F.to_date(time)).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
 def elapsed_minutes_floor(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, floored toward minus infinity."""
     micros = F.timestamp_diff("MICROSECOND", start, end)
     return int_div_floor(micros, F.lit(60 * MICRO))
 
 
+def exact_decimal(value: Column) -> Column:
+    """The decimal number that a parsed quantity was written as, up to ten decimals and 10**20.
+
+    A double gives back the digits it was read from. NULL beyond these bounds.
+    """
+    return F.when(F.abs(value) < 1e20, value.cast("decimal(30,10)"))
+
+
 def _is_plain(value: Column) -> Column:
     """Whether a quantity has at most six decimals and is below a million million."""
     return (value < 1e12) & (value.cast("decimal(38,6)").cast("double") == value)
@@ -32,15 +45,20 @@ def _is_plain(value: Column) -> Column:
 def hundredths(distance: Column, duration: Column, factor: int, divisor: int) -> Column:
     """distance * factor / (duration * divisor) in whole hundredths, rounded half up, as a double.
 
-    Ordinary quantities are computed from their exact decimal values. Others, such as a mistyped
-    distance with twenty digits, still give a result, as exact as a double can be. NULL when
-    either is NULL or the duration is 0.
+    The ratio is taken from the exact decimal values, and whole units are split off by a remainder,
+    so that nothing is rounded twice. Only quantities that :func:`exact_decimal` can't hold, such as
+    a mistyped distance of thirty digits, are divided as doubles; those too are rounded half up.
+    NULL when either is NULL or the duration is 0.
     """
-    plain = _is_plain(distance) & _is_plain(duration) & (duration >= 0.001)
-    units = lambda value: (value.cast("decimal(38,6)") * MICRO).cast("decimal(38,0)")
-    exact = ratio_half_up_units(units(distance) * factor, units(duration) * divisor).cast("double")
-    return F.when(duration > 0, F.when(plain, exact).otherwise(
-        F.rint(distance / duration * (100.0 * factor / divisor))))
+    far, long = exact_decimal(distance), exact_decimal(duration)
+    exact = (far.cast("double") == distance) & (long.cast("double") == duration) & (duration >= 1e-6)
+    whole, part = (far * (200 * factor)).cast("decimal(36,10)"), (long * (2 * divisor)).cast("decimal(36,10)")
+    doubled = whole + (long * divisor).cast("decimal(36,10)")
+    units = ((doubled - doubled % part).cast("double") / part.cast("double"))
+    ratio = distance / duration * (100.0 * factor / divisor)
+    # From 10**15 on, a double is about as coarse as a whole unit.
+    rounded = F.when(ratio < 1e15, F.floor(ratio + 0.5).cast("double")).otherwise(ratio)
+    return F.when(duration > 0, F.when(exact, F.rint(units)).otherwise(rounded))
 
 
 def mean_of_hundredths(total: Column, count: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tavola.operators import cleaning as C
 from tavola.operators import quality as Q
 from tavola.operators import ratings as R
-from tavola.session import fresh_path, work_dir
+from tavola.session import fresh_path, lasting_dir
 from tavola.sources.sinks import replace_table, write_new
 from tavola.sources.tables import Tables
 
@@ -51,10 +51,10 @@ def clean_runner_orders(spark: SparkSession, data_dir: str, out: str | None = No
     return write_new(clean, f"{path}/table")
 
 
-def _ratings_table_root(spark: SparkSession, data_dir: str) -> str:
-    """Where the stored ratings table of one source folder keeps its versions."""
+def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a stored table made from one source folder keeps its versions, for all applications."""
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/tables/customer_rating-{source}"
+    return f"{lasting_dir(spark)}/tables/{name}-{source}"
 
 
 def load_customer_ratings(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -69,7 +69,7 @@ def load_customer_ratings(spark: SparkSession, data_dir: str, root: str | None =
     write_new(R.rejected_ratings(rows), quarantine or fresh_path(spark, "customer_rating_quarantine"))
     valid = R.stored_ratings(rows)
     _assert_key(valid, ["order_id"], "stored ratings")
-    path = replace_table(valid, root or _ratings_table_root(spark, data_dir))
+    path = replace_table(valid, root or table_root(spark, data_dir, "customer_rating"))
     return spark.read.schema(raw.schema).parquet(path)
 
 

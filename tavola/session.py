@@ -53,6 +53,15 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for tables that later applications find again.
+
+    Spark gives every application a folder of its own inside ``spark.checkpoint.dir``; this is the
+    folder around it.
+    """
+    return work_dir(spark).rsplit("/", 1)[0]
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten raw tables and a reader that applies them.
+"""Declared schemas of the raw tables and a reader that applies them.
 
 Tables are read with their declared schema instead of an inferred one, so a
 file whose column types drift fails loudly at read time.
@@ -35,6 +35,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "pizza_names": _schema("pizza_id BIGINT, pizza_name STRING"),
     "pizza_recipes": _schema("pizza_id BIGINT, toppings STRING"),
     "pizza_toppings": _schema("topping_id BIGINT, topping_name STRING"),
+    "pizza_topping_costs": _schema("topping_id BIGINT, valid_from DATE, cost_cents INT"),
+    "order_arrivals": _schema("order_id BIGINT, arrived_at TIMESTAMP_NTZ"),
+    "runner_loads": _schema("runner_id BIGINT, load_date DATE, vehicle STRING, area STRING, pay_cents_per_km INT"),
     "purchases": _schema("customer_id STRING, order_date DATE, product_id BIGINT"),
     "menu": _schema("product_id BIGINT, product_name STRING, price INT"),
     "members": _schema("customer_id STRING, join_date DATE"),

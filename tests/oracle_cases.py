@@ -1,11 +1,13 @@
 """Pairs of (job, reference SQL) for the queries whose result SQL can state."""
 
-from tavola.operators import cleaning, delivery, ingredients, loyalty, orders, pricing, quality, ratings, reports
+from tavola.operators import (cleaning, costs, delivery, habits, ingredients, loyalty, loyalty_effect, on_the_road, orders, pricing,
+                              quality, ratings, registry_history, reports)
+from tavola.plans import analysis as analysis_jobs
 from tavola.plans import cleaning as clean_jobs
 from tavola.plans import delivery as delivery_jobs
 from tavola.plans import restaurant as restaurant_jobs
 from tavola.plans import streams as stream_jobs
-from tavola.streaming import hourly
+from tavola.streaming import alerts, hourly
 
 CASES = {
     "clean_customer_orders": (clean_jobs.clean_customer_orders, cleaning.CLEAN_CUSTOMER_ORDERS_SQL),
@@ -92,13 +94,24 @@ CASES = {
     "runner_rating_summary": (delivery_jobs.runner_rating_summary, pricing.RUNNER_RATING_SUMMARY_SQL),
     "member_monthly_spend": (restaurant_jobs.member_monthly_spend, loyalty.MEMBER_MONTHLY_SPEND_SQL),
     "daily_runner_load": (delivery_jobs.daily_runner_load, reports.DAILY_RUNNER_LOAD_SQL),
+    "topping_cost_report": (analysis_jobs.topping_cost_report, costs.TOPPING_COST_REPORT_SQL),
+    "order_margins": (analysis_jobs.order_margins, costs.ORDER_MARGINS_SQL),
+    "courier_demand_by_hour": (analysis_jobs.courier_demand_by_hour, on_the_road.COURIER_DEMAND_BY_HOUR_SQL),
+    "courier_shifts": (analysis_jobs.courier_shifts, on_the_road.COURIER_SHIFTS_SQL),
+    "courier_record_history": (analysis_jobs.courier_record_history, registry_history.COURIER_RECORD_HISTORY_SQL),
+    "delivery_customer_retention": (analysis_jobs.delivery_customer_retention, habits.DELIVERY_CUSTOMER_RETENTION_SQL),
+    "customer_return_by_outcome": (analysis_jobs.customer_return_by_outcome, habits.CUSTOMER_RETURN_BY_OUTCOME_SQL),
+    "daily_figures_as_reported": (analysis_jobs.daily_figures_as_reported, habits.DAILY_FIGURES_AS_REPORTED_SQL),
+    "late_pickup_alerts": (analysis_jobs.late_pickup_alerts, alerts.LATE_PICKUP_ALERTS_SQL),
 }
 
 # Floating results compared with a tolerance instead of exactly.
 APPROXIMATE = {
     "prep_time_vs_order_size_fit": (delivery_jobs.prep_time_vs_order_size_fit,
                                     delivery.PREP_TIME_VS_ORDER_SIZE_FIT_SQL),
+    "items_bought_together": (analysis_jobs.items_bought_together, habits.ITEMS_BOUGHT_TOGETHER_SQL),
+    "loyalty_scheme_effect": (analysis_jobs.loyalty_scheme_effect, loyalty_effect.LOYALTY_SCHEME_EFFECT_SQL),
 }
 
 RAW_TABLES = ("customer_orders_raw", "runner_orders_raw", "customer_rating", "runners", "pizza_names",
-              "pizza_recipes", "pizza_toppings", "purchases", "menu", "members")
+              "pizza_recipes", "pizza_toppings", "pizza_topping_costs", "order_arrivals", "runner_loads", "purchases", "menu", "members")

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql.utils import AnalysisException
 
+from tavola.plans.cleaning import load_customer_ratings, table_root
 from tavola.session import fresh_path, work_dir
 from tavola.sources.sinks import read_current, replace_table, write_new
 from tavola.sources.tables import RAW_SCHEMAS, read_table
@@ -51,3 +52,19 @@ def test_a_half_written_version_is_not_read(spark, scratch):
     replace_table(spark.range(3), root)
     spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/version=9-broken")
     assert read_current(spark, root).count() == 3
+
+
+def test_a_later_application_replaces_the_stored_ratings(spark, scratch):
+    sc, folder = spark.sparkContext, spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
+    try:
+        own = []
+        for name in ("odd", "odd", "sf0.001"):
+            sc.setCheckpointDir(scratch)  # As at the start of an application: a new folder inside the shared one.
+            own.append(sc.getCheckpointDir())
+            stored = load_customer_ratings(spark, data_dir(name))
+            current = read_current(spark, table_root(spark, data_dir(name), "customer_rating"))
+            assert sorted(map(str, current.collect())) == sorted(map(str, stored.collect()))
+        assert len(set(own)) == 3
+        assert len(os.listdir(f"{scratch}/tables")) == 2
+    finally:
+        sc.setCheckpointDir(folder)
