@@ -1,18 +1,19 @@
 """Main text of web pages.
 
-A page is cut into blocks (paragraphs, headings, list items and so on). In the first pass each
-block is decided by its share of link text, its length and its share of stop words. What holds it
-moves these bounds: inside an article stop words are not needed, and inside navigation, notices,
-adverts or reader comments only long prose stays. Short blocks have too few words to tell, so they
-follow what holds them. Those without such a sign stay open; in the second pass they follow the
-nearest decided blocks on both sides.
+A page is cut into blocks (paragraphs, headings, list items and so on). Elements that are marked as
+navigation, notices, forms, adverts or reader comments exclude their blocks, however long, unless
+they hold the page's article. In the first pass all other blocks are decided by their share of link
+text, their length and their share of stop words. Short blocks have too few words to tell. In the
+second pass they follow the nearest decided blocks on both sides.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from pyspark.sql import DataFrame
 SHORT, LONG = 70, 200
 MOST_LINKS = 0.33
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.2, 0.3
+# With a smaller share, a page is in no language of the list. Blocks are then compared with its longest one.
+NO_STOP_WORDS = 0.05
+LARGE_PART = 0.2
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset("""
@@ -38,11 +42,12 @@ address article aside blockquote body caption center dd details dialog div dl dt
 h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 # Elements whose content is no text of the page.
-UNSEEN = "script style title noscript template textarea iframe svg math object canvas select button audio video".split()
-ALWAYS_OUT = frozenset("nav aside menu dialog fieldset".split())
+UNSEEN = "script style title noscript template textarea iframe svg object canvas select button audio video".split()
+ALWAYS_OUT = frozenset("nav aside menu dialog fieldset form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OUT_AROUND_ARTICLES = frozenset("header footer".split())
-# These may hold the whole page, so they tell nothing about their blocks.
-WHOLE_PAGE = frozenset("html body form".split())
+# Names of these tell nothing about their blocks.
+WHOLE_PAGE = frozenset("html body".split())
 VOID = frozenset("hr".split())
 
 _TAG = re.compile(
@@ -58,70 +63,139 @@ _AROUND = re.compile(r"(?:^|[\s_-])(?:(?:site|page)?-?header|(?:site|page)?-?foo
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
-def _holds(tag: str, more: str, outer: str) -> str:
-    """What an element says about its blocks: 'hidden', 'out', 'in' or nothing; ``outer`` is what holds it."""
-    if tag in WHOLE_PAGE or outer == "hidden":
-        return outer
+class Element(NamedTuple):
+    """An open element and what it says about its blocks."""
+
+    number: int
+    tag: str
+    sign: str  # 'hidden', 'out', 'around' (out unless inside an article), 'article' or nothing
+
+
+class Block(NamedTuple):
+    text: str
+    holders: tuple[Element, ...]
+    tag: str
+    links: int
+    linked: float  # Share of the text inside links
+    loose: bool  # Whether words stand outside links
+
+
+def _sign(tag: str, more: str) -> str:
+    if tag in WHOLE_PAGE:
+        return ""
     if more and _HIDDEN.search(more):
         return "hidden"
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(more)) if "=" in more else ""
     if tag in ALWAYS_OUT or (names and _OUT.search(names)):
         return "out"
     if tag in ("article", "main"):
-        # Inside something named like a notice it can be the page's article or a teaser: its words decide.
-        return "" if outer == "out" else "in"
-    if outer:
-        return outer
-    return "out" if tag in OUT_AROUND_ARTICLES or (names and _AROUND.search(names)) else ""
+        return "article"
+    return "around" if tag in OUT_AROUND_ARTICLES or (names and _AROUND.search(names)) else ""
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, float]]:
-    """The page's blocks as (text, what holds them, share of link text), in order."""
-    held: list[tuple[str, str]] = []
+def blocks(page: str) -> Iterator[Block]:
+    """The page's blocks in order."""
+    held: list[Element] = []
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    outside: list[str] = []
+    linked, links, in_link, at, number, kind = 0, 0, False, 0, 0, ""
 
-    def finish() -> Iterator[tuple[str, str, float]]:
+    def finish() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield text, held[-1][1] if held else "", min(1.0, linked / len(text))
+            loose = any(map(str.isalnum, html.unescape("".join(outside))))
+            yield Block(text, tuple(held), kind or (held[-1].tag if held else ""), links, min(1.0, linked / len(text)), loose)
+
+    def add(text: str) -> None:
+        nonlocal linked
+        parts.append(text)
+        if in_link:
+            linked += len(text)
+        else:
+            outside.append(text)
 
     for tag in _TAG.finditer(page):
         if tag.start() > at:
-            parts.append(page[at:tag.start()])
-            linked += in_link * (tag.start() - at)
+            add(page[at:tag.start()])
         at = tag.end()
         name = (tag["tag"] or "").lower()
         if name == "a":
             in_link = not tag["close"]
+            links += in_link
         elif name == "br":
             parts.append(" ")
         elif name in BLOCKS:
             yield from finish()
-            parts, linked = [], 0
+            parts, outside, linked, links, kind = [], [], 0, int(in_link), ""
             if tag["close"]:
                 for i in range(len(held) - 1, -1, -1):
-                    if held[i][0] == name:
+                    if held[i].tag == name:
                         del held[i:]
                         break
-            elif name not in VOID and name != "p":  # Paragraphs are often left open and hold no blocks.
-                held.append((name, _holds(name, tag["more"], held[-1][1] if held else "")))
-    parts.append(page[at:])
+            elif name == "p":  # Paragraphs are often left open and hold no blocks.
+                kind = "p"
+            elif name not in VOID:
+                number += 1
+                held.append(Element(number, name, _sign(name, tag["more"])))
+    add(page[at:])
     yield from finish()
 
 
-def _decide(text: str, holder: str, links: float) -> bool | None:
-    if holder == "hidden" or links > MOST_LINKS:
-        return False
-    if len(text) < SHORT:
-        return holder == "in" if holder else None
-    if holder == "in":
-        return True
+def _wrappers(found: list[Block]) -> set[int]:
+    """Elements around the page's article, which is the article element with the most text.
+
+    On a page without one, it is what holds more than half of the text.
+    """
+    articles, holders, around, total = Counter(), Counter(), {}, 0
+    for block in found:
+        if any(e.sign == "hidden" for e in block.holders):
+            continue
+        total += len(block.text)
+        for i, element in enumerate(block.holders):
+            holders[element.number] += len(block.text)
+            if element.sign == "article":
+                articles[element.number] += len(block.text)
+                around.setdefault(element.number, {e.number for e in block.holders[:i]})
+    if articles:
+        return around[max(articles, key=lambda number: (articles[number], -number))]
+    return {number for number, size in holders.items() if 2 * size > total}
+
+
+def _place(block: Block, wrappers: set[int]) -> str:
+    """Where a block stands: 'out', 'in' an article, or nothing."""
+    signs = [e.sign for e in block.holders if e.number not in wrappers or e.sign == "hidden"]
+    if "hidden" in signs or "out" in signs:
+        return "out"
+    if "article" in signs:
+        return "in"
+    return "out" if "around" in signs else ""
+
+
+def _stop_share(text: str) -> float:
     words = text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if holder == "out":
-        return stops >= MANY_STOP_WORDS and len(text) >= LONG
-    if stops >= MANY_STOP_WORDS or (stops >= FEW_STOP_WORDS and len(text) >= LONG):
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def _is_link_list(block: Block) -> bool:
+    """Whether a block in an article is an entry of a list of links, or links without words between them."""
+    if block.linked <= MOST_LINKS or block.tag in HEADINGS:
+        return False
+    return block.tag in ("li", "dd", "dt", "td") or (block.links > 1 and not block.loose)
+
+
+def _decide(block: Block, place: str, longest: int) -> bool | None:
+    """``longest`` is the length of the page's longest block if its language has no stop words here, else 0."""
+    if place:
+        return place == "in" and not _is_link_list(block)
+    if block.linked > MOST_LINKS:
+        return False
+    size = len(block.text)
+    if longest:
+        return True if size >= longest * LARGE_PART else None
+    if size < SHORT:
+        return None
+    stops = _stop_share(block.text)
+    if stops >= MANY_STOP_WORDS or (stops >= FEW_STOP_WORDS and size >= LONG):
         return True
     return None if stops >= FEW_STOP_WORDS else False
 
@@ -129,7 +203,13 @@ def _decide(text: str, holder: str, links: float) -> bool | None:
 def main_text(page: str | None) -> str:
     """The main text: kept blocks in page order, with an empty line between them."""
     found = list(blocks(page or ""))
-    first = [_decide(*block) for block in found]
+    wrappers = _wrappers(found)
+    places = [_place(block, wrappers) for block in found]
+    open_text = [b.text for b, place in zip(found, places) if not place and b.linked <= MOST_LINKS]
+    longest = max(map(len, open_text), default=0)
+    if longest < SHORT // 2 or _stop_share(" ".join(open_text)) >= NO_STOP_WORDS:
+        longest = 0
+    first = [_decide(block, place, longest) for block, place in zip(found, places)]
     before, after, last = [], [], False
     for verdict in first:
         last = last if verdict is None else verdict
@@ -139,7 +219,7 @@ def main_text(page: str | None) -> str:
         last = last if verdict is None else verdict
         after.append(last)
     kept = [b and a if verdict is None else verdict for verdict, b, a in zip(first, before, reversed(after))]
-    return "\n\n".join(text for (text, _, _), keep in zip(found, kept) if keep)
+    return "\n\n".join(block.text for block, keep in zip(found, kept) if keep)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
