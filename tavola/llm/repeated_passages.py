@@ -8,12 +8,13 @@ a passage choose the same places, whatever surrounds them.
 2. The others carry the words around them and are sorted over the whole cluster, by what follows
    and once more by what precedes. Equal passages become neighbours. Long runs of equal
    suffixes are spread over many tasks, since the sort key goes on to the document.
-3. Each suffix is compared with its neighbours and extended word by word to both sides. It marks
-   a passage if the two together reach the least length.
-4. A nearer neighbour can hide a partner that shares less on one side and more on the other. So
-   every stretch of the least length around a suffix is hashed, and those that step 3 left open
-   count as well if another document has an equal one. Any two equal stretches choose a common
-   suffix, so none is missed.
+3. Each suffix is compared with its nearest ones of other documents and extended word by word to
+   both sides. It marks a passage if the two together reach the least length.
+4. A nearer neighbour can hide a partner that shares less on one side and more on the other. The
+   two orders also tell how many words any other document shares after a suffix, and how many
+   before it. Only stretches of the least length within both that step 3 left open are hashed, and
+   so are those that may equal them. Any two equal stretches choose a common suffix, so none is
+   missed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.words import mix, window_hashes, word_hashes
-from tavola.session import work_dir
+from tavola.session import fresh_path, work_dir
 
 LEAST = 50
 GROUP = 20
@@ -92,56 +93,70 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Passages that each of some sorted suffixes shares with its nearest ones of other documents."""
-    words = lambda column: np.frombuffer(b"".join(rows[column]), ">u4").reshape(len(rows), REACH)
-    after, before = words("after"), words("before")
-    start, doc_id, place = (rows[c].to_numpy() for c in ("start", "doc_id", "place"))
-    breaks = np.concatenate([[0], np.flatnonzero(doc_id[:-1] != doc_id[1:]) + 1, [len(rows)]])
-    run = np.repeat(np.arange(len(breaks) - 1), np.diff(breaks))
-    found = []
-    for other in (breaks[run] - 1, breaks[run + 1]):
-        own = np.flatnonzero((other >= 0) & (other < len(rows)))
-        own = own[start[own] == start[other[own]]]
-        left, right = _shared(before[own], before[other[own]]), _shared(after[own], after[other[own]])
-        enough = left + right + GROUP >= LEAST
-        own, left, right = own[enough], left[enough], right[enough]
-        found.append(pd.DataFrame({"doc_id": doc_id[own], "place": place[own], "first": place[own] - left, "last": place[own] + GROUP + right}))
-    return pd.concat(found).drop_duplicates()
-
+def _bits(low: np.ndarray | int, high: np.ndarray | int) -> np.ndarray:
+    """Numbers with the bits from ``low`` to ``high`` set; none if ``high`` is less."""
+    return np.maximum((np.int64(1) << (np.int64(1) + high)) - (np.int64(1) << np.asarray(low, np.int64)), 0)
 
-PASSAGE = "doc_id long, place long, first long, last long"
-SUFFIX = "start long, doc_id long, place long, after binary, before binary"
 
+def _runs(rows: pd.DataFrame) -> np.ndarray:
+    """Where suffixes of another document or with other first words begin, and the end."""
+    start, doc_id = rows["start"].to_numpy(), rows["doc_id"].to_numpy()
+    return np.concatenate([[0], np.flatnonzero((start[1:] != start[:-1]) | (doc_id[1:] != doc_id[:-1])) + 1, [len(rows)]])
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Passages inside one sorted partition; its outermost suffixes come along for the borders."""
-    batches = [batch for batch in batches if len(batch)]
-    if batches:
-        rows = pd.concat(batches)
-        yield _compare(rows)
-        yield pd.concat([rows.iloc[:1], rows.iloc[-1:]]).assign(first=None, last=None)
 
+# Bit k of a set of stretches stands for the LEAST words that begin k words before the suffix.
+MARKS = "start long, doc_id long, place long, possible long, found long"
+SUFFIX = "start long, doc_id long, place long, after binary, before binary"
 
-def _at_borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    batches = [batch for batch in batches if len(batch)]
-    if batches:
-        yield _compare(pd.concat(batches))
 
+def _compare(rows: pd.DataFrame, order: str) -> pd.DataFrame:
+    """Compare sorted suffixes with the nearest ones of other documents on either side.
 
-def _shared_passages(suffixes: DataFrame, order: list[str]) -> DataFrame:
-    """Passages shared with a neighbour in one order of the suffixes."""
-    columns = [c.split()[0] for c in f"{PASSAGE}, {SUFFIX}".split(", ")]
-    schema = ", ".join(dict.fromkeys(f"{PASSAGE}, {SUFFIX}".split(", ")))
+    ``found`` are the stretches shared with those, ``possible`` the ones that any other document can
+    share, as far as the words in ``order`` ("after" or "before") tell. What lies beyond the given
+    rows is unknown, so everything is possible there.
+    """
+    words = lambda column: np.frombuffer(b"".join(rows[column]), ">u4").reshape(len(rows), REACH)
+    after, before, start, breaks = words("after"), words("before"), rows["start"].to_numpy(), _runs(rows)
+    run = np.repeat(np.arange(len(breaks) - 1), np.diff(breaks))
+    found, most = np.zeros(len(rows), np.int64), np.full(len(rows), -1)
+    for other in (breaks[run] - 1, breaks[run + 1]):
+        inside = (other >= 0) & (other < len(rows))
+        most[~inside] = REACH
+        own = np.flatnonzero(inside)
+        own = own[start[own] == start[other[own]]]
+        left, right = _shared(before[own], before[other[own]]), _shared(after[own], after[other[own]])
+        found[own] |= _bits(REACH - right, left)
+        most[own] = np.maximum(most[own], right if order == "after" else left)
+    possible = _bits(REACH - most, REACH) if order == "after" else _bits(0, most)
+    return rows[["start", "doc_id", "place"]].assign(possible=possible, found=found)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found in _neighbours(batches):
-            yield found.reindex(columns=list(dict.fromkeys(columns)))
 
-    found = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(run, schema).checkpoint()
-    # Two suffixes for each partition: few enough for one task.
-    borders = found.where("start is not null").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order)
-    return found.where("start is null").select("doc_id", "place", "first", "last").union(borders.mapInPandas(_at_borders, PASSAGE))
+def _neighbours(batches: Iterator[pd.DataFrame], order: str) -> Iterator[pd.DataFrame]:
+    """Compare the suffixes of one sorted partition, holding back only the last run of each batch."""
+    held, done = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        if len(held) > 1 and len(_runs(pd.concat([held[-2].iloc[-1:], batch]))) == 2:
+            continue  # The run goes on through the whole batch.
+        rows = pd.concat(held, ignore_index=True)
+        last = int(_runs(rows)[-2])
+        if last:
+            yield _compare(rows, order).iloc[done:last]
+            # The suffix before the run stays as its neighbour.
+            rows, done = rows.iloc[last - 1:], 1
+        held = [rows]
+    if held:
+        yield _compare(pd.concat(held, ignore_index=True), order).iloc[done:]
+
+
+def _marks(suffixes: DataFrame, order: str) -> DataFrame:
+    other = "before" if order == "after" else "after"
+    keys = ["start", order, other, "doc_id", "place"]
+    return (suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .mapInPandas(lambda batches: _neighbours(batches, order), MARKS).where("possible != 0"))
 
 
 def _beginnings(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,38 +168,54 @@ def _beginnings(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All stretches of LEAST words around each suffix; those in none of its ``spans`` are open."""
+    """The ``asked`` stretches of each suffix with a hash of their words, and whether they are ``open``."""
     for batch in batches:
         for at in range(0, len(batch), 5000):
             rows = batch.iloc[at:at + 5000]
             words = lambda column: np.frombuffer(b"".join(rows[column]), ">u4").reshape(len(rows), REACH).astype(np.uint64)
             (before, has_before), (after, has_after) = _beginnings(words("before")), _beginnings(words("after"))
-            start = rows["start"].to_numpy(np.int64).view(np.uint64)[:, None]
+            column = lambda name: rows[name].to_numpy(np.int64)[:, None]
             # Column k has k words before the suffix and REACH - k after its first ones.
-            keys = mix(mix(start + before) + after[:, ::-1])
-            first = rows["place"].to_numpy(np.int64)[:, None] - np.arange(REACH + 1)
-            still_open = np.ones(first.shape, bool)
-            for i, spans in enumerate(rows["spans"]):
-                for span in spans if spans is not None else ():
-                    still_open[i] &= (first[i] < span["first"]) | (first[i] + LEAST > span["last"])
-            whole = has_before & has_after[:, ::-1]
-            doc_id = np.broadcast_to(rows["doc_id"].to_numpy(np.int64)[:, None], first.shape)
-            yield pd.DataFrame({"key": keys[whole].view(np.int64), "doc_id": doc_id[whole], "first": first[whole], "open": still_open[whole]})
-
-
-def _hidden_passages(suffixes: DataFrame, found: DataFrame) -> DataFrame:
-    """Stretches of LEAST words that other documents have too, but that are in no found passage of their suffix."""
-    spans = (found.groupBy(F.col("doc_id").alias("d"), F.col("place").alias("p"))
-             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    stretches = (suffixes.join(spans, (F.col("doc_id") == F.col("d")) & (F.col("place") == F.col("p")), "left")
-                 .select("start", "doc_id", "place", "after", "before", "spans")
-                 .mapInPandas(_stretches, "key long, doc_id long, first long, open boolean"))
-    shared = (stretches.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.max("open").alias("open"))
+            k = np.arange(REACH + 1)
+            keys = mix(mix(column("start").view(np.uint64) + before) + after[:, ::-1])
+            asked = has_before & has_after[:, ::-1] & (column("asked") >> k & 1 == 1)
+            doc_id = np.broadcast_to(column("doc_id"), asked.shape)
+            yield pd.DataFrame({"key": keys[asked].view(np.int64), "doc_id": doc_id[asked], "first": (column("place") - k)[asked],
+                                "open": (column("open") >> k & 1 == 1)[asked]})
+
+
+def _written(table: DataFrame, label: str) -> DataFrame:
+    """The table, written and read again, so that Spark knows its size when it plans joins."""
+    path = fresh_path(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _hidden_passages(suffixes: DataFrame, marks: DataFrame) -> DataFrame:
+    """Stretches that other documents have too, but not those nearest to their suffix."""
+    unsettled = F.col("possible").bitwiseAND(F.bitwise_not("found"))
+    asked = marks.where(unsettled != 0).groupBy("start").agg(F.bit_or(unsettled).alias("asked"))
+    wanted = _written(marks.join(asked, "start")
+                      .select("doc_id", "place", F.col("possible").bitwiseAND(F.col("asked")).alias("asked"), unsettled.alias("open"))
+                      .where("asked != 0"), "asked-stretches")
+
+    def stretches(of: DataFrame) -> DataFrame:
+        return suffixes.join(of, ["doc_id", "place"]).mapInPandas(_stretches, "key long, doc_id long, first long, open boolean")
+
+    shared = (stretches(wanted).groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.max("open").alias("open"))
               .where("open AND a < b").select("key"))
-    return (stretches.where("open").join(shared.checkpoint(), "key")
+    return (stretches(wanted.where("open != 0").withColumn("asked", F.col("open"))).join(_written(shared, "shared-stretches"), "key")
             .select("doc_id", "first", (F.col("first") + LEAST).alias("last")))
 
 
+def _found_passages(marks: DataFrame) -> DataFrame:
+    """The words from the first to the last stretch found around each suffix; all of them hold the suffix's first words."""
+    highest = lambda bits: F.length(F.bin(bits)) - 1
+    lowest = F.col("found").bitwiseAND(-F.col("found"))
+    return marks.where("found != 0").select("doc_id", (F.col("place") - highest(F.col("found"))).alias("first"),
+                                            (F.col("place") - highest(lowest) + LEAST).alias("last"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Find passages of 50 or more words that occur in more than one document.
 
@@ -208,9 +239,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Written out first, so that the join may split a passage that a large part of all rows holds.
     wanted = places.join(repeated.checkpoint(), "start").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     suffixes = single.join(wanted, "doc_id").mapInPandas(_with_context, SUFFIX).checkpoint()
-    near = (_shared_passages(suffixes, ["start", "after", "before", "doc_id", "place"])
-            .union(_shared_passages(suffixes, ["start", "before", "after", "doc_id", "place"])).checkpoint())
-    found = (near.select("doc_id", "first", "last").union(_hidden_passages(suffixes, near)).distinct()
+    marks = _written(_marks(suffixes, "after").union(_marks(suffixes, "before")).groupBy("start", "doc_id", "place")
+                     .agg(F.bit_and("possible").alias("possible"), F.bit_or("found").alias("found")).where("possible != 0"), "suffix-marks")
+    found = (_found_passages(marks).union(_hidden_passages(suffixes, marks)).distinct()
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
     n_words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
     leaders = (single.select(F.col("doc_id").alias("leader"), n_words.alias("n_words"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from tavola.llm.repeated_passages import GROUP, minimisers, repeated_passages
+import numpy as np
+import pandas as pd
+
+from tavola.llm.repeated_passages import GROUP, REACH, _neighbours, minimisers, repeated_passages
 from tavola.llm.words import window_hashes, word_hashes
 
 
@@ -61,3 +64,17 @@ def test_missing_ids_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x")], "doc_id long, text string")
     assert sorted(map(tuple, repeated_passages(docs).select("doc_id", "n_repeated").collect())) == [(1, 0), (2, 0)]
     assert repeated_passages(docs.where("false")).count() == 0
+
+
+def test_neighbours_do_not_depend_on_batches():
+    """Few different words, so that runs of one document and equal contexts go on over several batches."""
+    draw = np.random.default_rng(3)
+    context = lambda: np.where(np.arange(REACH) < draw.integers(0, REACH + 1), 1, draw.integers(0, 3, REACH)).astype(">u4").tobytes()
+    rows = pd.DataFrame([(int(draw.integers(4)), int(draw.integers(3)), place, context(), context()) for place in range(200)],
+                        columns=["start", "doc_id", "place", "after", "before"]).sort_values(["start", "doc_id"], ignore_index=True)
+    for order in ("after", "before"):
+        whole = pd.concat(_neighbours(iter([rows]), order), ignore_index=True)
+        assert whole["place"].tolist() == rows["place"].tolist() and whole["found"].any()
+        for size in (1, 2, 7, 60):
+            parts = [rows.iloc[at:at + size] for at in range(0, len(rows), size)]
+            pd.testing.assert_frame_equal(pd.concat(_neighbours(iter(parts), order), ignore_index=True), whole)
