@@ -113,8 +113,11 @@ def _compare(rows: pd.DataFrame, order: str) -> pd.DataFrame:
     """Compare sorted suffixes with the nearest ones of other documents on either side.
 
     ``found`` are the stretches shared with those, ``possible`` the ones that any other document can
-    share, as far as the words in ``order`` ("after" or "before") tell. What lies beyond the given
-    rows is unknown, so everything is possible there.
+    share, as far as the words in ``order`` ("after" or "before") tell. Where several suffixes of a
+    document stand at an end of the rows, what lies beyond is unknown to them, so all is possible.
+
+    Of suffixes in which all words are equal, those between the first and the last have nothing left
+    to find, and others find the same words in those two. So nothing is possible for them.
     """
     words = lambda column: np.frombuffer(b"".join(rows[column]), ">u4").reshape(len(rows), REACH)
     after, before, start, breaks = words("after"), words("before"), rows["start"].to_numpy(), _runs(rows)
@@ -122,13 +125,16 @@ def _compare(rows: pd.DataFrame, order: str) -> pd.DataFrame:
     found, most = np.zeros(len(rows), np.int64), np.full(len(rows), -1)
     for other in (breaks[run] - 1, breaks[run + 1]):
         inside = (other >= 0) & (other < len(rows))
-        most[~inside] = REACH
+        most[~inside & (np.diff(breaks)[run] > 1)] = REACH
         own = np.flatnonzero(inside)
         own = own[start[own] == start[other[own]]]
         left, right = _shared(before[own], before[other[own]]), _shared(after[own], after[other[own]])
         found[own] |= _bits(REACH - right, left)
         most[own] = np.maximum(most[own], right if order == "after" else left)
     possible = _bits(REACH - most, REACH) if order == "after" else _bits(0, most)
+    equal = (start[1:] == start[:-1]) & (after[1:] == after[:-1]).all(axis=1) & (before[1:] == before[:-1]).all(axis=1)
+    between = np.append(False, equal) & np.append(equal, False)
+    possible[between & (found == _bits(0, REACH))] = 0
     return rows[["start", "doc_id", "place"]].assign(possible=possible, found=found)
 
 
@@ -152,11 +158,46 @@ def _neighbours(batches: Iterator[pd.DataFrame], order: str) -> Iterator[pd.Data
         yield _compare(pd.concat(held, ignore_index=True), order).iloc[done:]
 
 
+def _with_ends(batches: Iterator[pd.DataFrame], order: str) -> Iterator[pd.DataFrame]:
+    """The marks of one sorted partition, and its first and last suffix with their words."""
+    ends = []
+
+    def watched() -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                ends[:] = [ends[0] if ends else batch.iloc[:1], batch.iloc[-1:]]
+                yield batch
+
+    for marks in _neighbours(watched(), order):
+        yield marks.assign(after=None, before=None)
+    if ends:
+        yield pd.concat(ends).drop_duplicates(["doc_id", "place"]).assign(possible=0, found=0)[_COLUMNS]
+
+
+def _across(batches: Iterator[pd.DataFrame], order: str) -> Iterator[pd.DataFrame]:
+    """Compare the first and last suffixes of all partitions, in order, with each other."""
+    rows = [batch for batch in batches if len(batch)]
+    if rows:
+        rows = pd.concat(rows, ignore_index=True)
+        marks, breaks = _compare(rows, order), _runs(rows)
+        # A document's run that goes on over a border has neighbours that are not among these.
+        yield marks.assign(possible=marks["possible"].where(np.repeat(np.diff(breaks), np.diff(breaks)) == 1, int(_bits(0, REACH))))
+
+
+_COLUMNS = [column.split()[0] for column in f"{MARKS}, after binary, before binary".split(", ")]
+
+
 def _marks(suffixes: DataFrame, order: str) -> DataFrame:
-    other = "before" if order == "after" else "after"
-    keys = ["start", order, other, "doc_id", "place"]
-    return (suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys)
-            .mapInPandas(lambda batches: _neighbours(batches, order), MARKS).where("possible != 0"))
+    """The marks of all suffixes in one order; those at the borders of partitions have two rows."""
+    keys = ["start", order, "before" if order == "after" else "after", "doc_id", "place"]
+    marks = _written(suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                     .mapInPandas(lambda batches: _with_ends(batches, order), f"{MARKS}, after binary, before binary"), f"marks-{order}")
+    # Two suffixes for each partition: few enough for one task.
+    borders = (marks.where("after is not null").select("start", "doc_id", "place", "after", "before").coalesce(1)
+               .sortWithinPartitions(*keys).mapInPandas(lambda batches: _across(batches, order), MARKS))
+    both = marks.where("after is null").select(borders.columns).union(borders)
+    return both.select("start", "doc_id", "place", "found", *[
+        (F.col("possible") if order == side else F.lit(0).cast("long")).alias(f"possible_{side}") for side in ("after", "before")])
 
 
 def _beginnings(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,16 +264,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     lower-cased, whatever white space parts them. Returns for every document doc_id, n_words,
     n_repeated (words inside such passages) and passages, an array of (first, last) word numbers
     with exclusive ends, in order. Documents with equal texts share all their words, if there are
-    at least 50. Shorter and null texts have no passages. Rows without a doc_id are left out, and
-    rows that repeat one with the same text count once.
+    at least 50. Shorter and null texts have no passages. Rows without a doc_id are left out. Every
+    doc_id counts once; if it has several texts, with the one of least SHA-256.
     """
     work_dir(docs.sparkSession)
+    n_words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
+    key = F.sha2(F.coalesce("text", F.lit("")), 256)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    known = (texts.groupBy("doc_id").agg(F.min(F.struct(key.alias("key"), n_words.alias("n_words"))).alias("text"))
+             .select("doc_id", "text.*").checkpoint())
     # Equal texts are searched once; their first document stands for all.
-    keyed = texts.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("key"))
-    keys = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other"))
-    members = keyed.join(keys, "key").select("doc_id", "leader", (F.col("leader") != F.col("other")).alias("copied")).distinct().checkpoint()
-    single = texts.join(members.where("doc_id = leader").select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+    keys = known.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other"))
+    members = known.join(keys, "key").select("doc_id", "n_words", "leader", (F.col("leader") != F.col("other")).alias("copied")).checkpoint()
+    # Dealt by doc_id alone, so that later joins need not move the texts again.
+    single = texts.join(members.where("doc_id = leader").select("doc_id"), "doc_id").groupBy("doc_id").agg(F.min_by("text", key).alias("text"))
 
     places = single.mapInPandas(_suffixes, "doc_id long, place long, start long").checkpoint()
     repeated = places.groupBy("start").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("start")
@@ -240,17 +285,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     wanted = places.join(repeated.checkpoint(), "start").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     suffixes = single.join(wanted, "doc_id").mapInPandas(_with_context, SUFFIX).checkpoint()
     marks = _written(_marks(suffixes, "after").union(_marks(suffixes, "before")).groupBy("start", "doc_id", "place")
-                     .agg(F.bit_and("possible").alias("possible"), F.bit_or("found").alias("found")).where("possible != 0"), "suffix-marks")
+                     .agg(F.bit_or("possible_after").bitwiseAND(F.bit_or("possible_before")).alias("possible"), F.bit_or("found").alias("found"))
+                     .where("possible != 0 or found != 0"), "suffix-marks")
     found = (_found_passages(marks).union(_hidden_passages(suffixes, marks)).distinct()
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
-    n_words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
-    leaders = (single.select(F.col("doc_id").alias("leader"), n_words.alias("n_words"))
-               .join(found.withColumnRenamed("doc_id", "leader"), "leader", "left"))
     span = "array<struct<first:bigint,last:bigint>>"
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("n_words").alias("last")))
     passages = (F.when(F.col("copied") & (F.col("n_words") >= LEAST), whole)
                 .otherwise(F.coalesce(_merged(F.col("spans")), F.array().cast(span))))
-    return (members.join(leaders, "leader").select("doc_id", "n_words", passages.alias("passages"))
+    return (members.join(found.withColumnRenamed("doc_id", "leader"), "leader", "left").select("doc_id", "n_words", passages.alias("passages"))
             .select("doc_id", "n_words", F.aggregate("passages", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
                     .alias("n_repeated"), "passages"))
 

@@ -61,7 +61,7 @@ def test_partners_behind_nearer_ones_are_found(spark):
 
 def test_missing_ids_repeated_rows_and_empty_tables(spark):
     text = " ".join(map(str, range(60)))
-    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x"), (2, "x")], "doc_id long, text string")
     assert sorted(map(tuple, repeated_passages(docs).select("doc_id", "n_repeated").collect())) == [(1, 0), (2, 0)]
     assert repeated_passages(docs.where("false")).count() == 0
 
