@@ -15,13 +15,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm import attention_model as A
 from tavola.llm.byte_bpe import read_ranks
-from tavola.llm.pieces import PATTERN, PieceIds
+from tavola.llm.subwords import Subwords, slices
 from tavola.llm.words import word_hashes
 from tavola.session import work_dir
 
@@ -86,15 +87,16 @@ def word_scores(docs: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _subwords(held) -> PieceIds:
-    ranks = held.value
-    library = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return PieceIds(lambda piece: np.array(library.encode_ordinary(piece), "<u4").tobytes())
+def _subwords(held) -> Subwords:
+    return Subwords(held.value)
 
 
-def _subword_ids(encoder: PieceIds, text: str | None) -> np.ndarray:
-    lowered = (text or "").encode("utf-8", "replace").lower().decode()
-    return np.append(np.frombuffer(b"".join(encoder.encode(lowered)), "<u4"), A.END).astype("<u2")
+def _subword_ids(encoder: Subwords, texts: pa.Array) -> pa.Array:
+    """Each text's 16-bit ids and then END, as binary values."""
+    ids, starts = encoder.encode(pc.ascii_lower(texts))
+    ids = np.insert(ids.astype("<u2"), starts[1:], A.END)
+    offsets = 2 * (starts + np.arange(len(starts)))
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
 
 
 def _lesson_windows(ids: np.ndarray) -> np.ndarray:
@@ -190,25 +192,30 @@ def text_likelihood(docs: DataFrame, ranks_path: str, folds: int = 5, held_fold:
     spark = docs.sparkSession
     work_dir(spark)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_fold, F.lit(False))
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text", held_out.alias("held_out"))
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       held_out.alias("held_out"))
     with open(ranks_path, encoding="ascii") as lines:
         held = spark.sparkContext.broadcast({token: rank for token, rank in read_ranks(lines).items() if rank < A.END})
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _subwords(held)
         for batch in batches:
-            yield batch[["row", "doc_id", "held_out"]].assign(ids=[_subword_ids(encoder, text).tobytes() for text in batch["text"]])
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["held_out"], _subword_ids(encoder, part["text"])],
+                                                 ["row", "doc_id", "held_out", "ids"])
 
-    encoded = docs.mapInPandas(encode, "row long, doc_id long, held_out boolean, ids binary").checkpoint()
+    encoded = docs.mapInArrow(encode, "row long, doc_id long, held_out boolean, ids binary").checkpoint()
     model = spark.sparkContext.broadcast(A.pack(train_model(encoded.where("NOT held_out"))))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = A.unpack(model.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                yield part[["row", "doc_id", "held_out"]].assign(score=A.score(weights, [np.frombuffer(ids, "<u2") for ids in part["ids"]]))
+                part = batch.slice(at, 500)
+                scores = A.score(weights, [np.frombuffer(ids, "<u2") for ids in part["ids"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["held_out"], pa.array(scores)],
+                                                 ["row", "doc_id", "held_out", "score"])
 
-    scored = encoded.mapInPandas(score, "row long, doc_id long, held_out boolean, score double").dropDuplicates(["row"])
+    scored = encoded.mapInArrow(score, "row long, doc_id long, held_out boolean, score double").dropDuplicates(["row"])
     return scored.join(word_scores(docs), "row").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

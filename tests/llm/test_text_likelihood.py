@@ -10,10 +10,14 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+import tiktoken
 
 from tavola.llm import attention_model as A
 from tavola.llm import text_likelihood as L
+from tavola.llm.byte_bpe import read_ranks
+from tavola.llm.pieces import PATTERN
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -110,3 +114,19 @@ def test_word_scores_equal_plain_counts(spark):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (out[i], len(words[i]), sum(w in c for w in words[i]), n)
         assert r.base_score == pytest.approx(sum(math.log10((c[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words[i]))
     assert L.text_likelihood(docs.where("false"), RANKS).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(large, "one text"), (None, "another text")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in L.text_likelihood(docs, RANKS).collect()} == {large, None}
+
+
+def test_subwords_equal_the_library():
+    with open(RANKS, encoding="ascii") as lines:
+        ranks = {token: rank for token, rank in read_ranks(lines).items() if rank < A.END}
+    library = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["The CAT sat  on\n\n a mat.", None, "", " ", "\u00c9T\u00c9 \u4f60\u597d  x", "don't " * 300, "tail  "]
+    lowered = [(t or "").encode().lower().decode() for t in texts]
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in L._subword_ids(L.Subwords(ranks), pa.array(texts)).to_pylist()]
+    assert found == [[*library.encode_ordinary(t), A.END] for t in lowered]
