@@ -17,9 +17,10 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tavola.llm.batches import schema_with, with_columns
 from tavola.llm.pieces import PieceIds
 
 STEPS = 200_000
@@ -174,17 +175,16 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     held = _shared_ranks(docs.sparkSession, ranks_path)
     kept = [c for c in docs.columns if c not in ("text", "ids", "decoded")]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, transducer = _coder(held)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+                part = batch.slice(at, 500)
                 ids, decoded = [], []
-                for text in part["text"]:
+                for text in part["text"].to_pylist():
                     blocks = list(encoder.encode(text))
                     ids.append(b"".join(blocks))
                     decoded.append("".join(transducer.decode(blocks)))
-                yield part[kept].assign(ids=ids, decoded=decoded)
+                yield with_columns(part, kept, {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.string())})
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*kept).schema)
-    return docs.select(*kept, "text").mapInPandas(run, f"{schema}ids binary, decoded string")
+    return docs.select(*kept, "text").mapInArrow(run, schema_with(docs, kept, "ids binary, decoded string"))

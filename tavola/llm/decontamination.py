@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tavola.llm.batches import schema_with, with_columns
 from tavola.llm.words import PUNCTUATION, window_hashes, word_hashes, word_spans
 from tavola.session import work_dir
 
@@ -23,6 +25,8 @@ LIMIT = 200_000
 _FILTER_BITS = 22
 
 HITS = "n_words long, n_hit long, items array<string>, hit_starts array<int>, hit_ends array<int>"
+_PLACES = pa.list_(pa.int32())
+_TYPES = [pa.int64(), pa.int64(), pa.list_(pa.string()), _PLACES, _PLACES]
 _RESULTS = ["n_words", "n_hit", "items", "hit_starts", "hit_ends"]
 
 
@@ -72,11 +76,11 @@ def _characters(data: bytes, offsets: np.ndarray) -> np.ndarray:
 
 
 def _mark(held, columns: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = held.value
         for batch in batches:
             rows = []
-            for text, items, before, until in zip(batch["text"], batch["items"], batch["hit_starts"], batch["hit_ends"]):
+            for text, items, before, until in zip(*[batch[c].to_pylist() for c in ("text", "items", "hit_starts", "hit_ends")]):
                 data = (text or "").encode("utf-8", "replace").lower()
                 starts, ends = word_spans(data, PUNCTUATION)
                 hit, found = windows.scan(data, word_hashes(text, PUNCTUATION), starts, ends)
@@ -87,8 +91,9 @@ def _mark(held, columns: list[str]):
                         hit |= (at >= 0) & (places < np.asarray(until)[at])
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
                     before, until = places[edges[::2]], _characters(data, ends[edges[1::2] - 1])
-                rows.append((len(starts), int(hit.sum()), sorted(found.union(items)), before, until))
-            yield batch[columns].assign(**dict(zip(_RESULTS, map(list, zip(*rows)))) if rows else {r: [] for r in _RESULTS})
+                rows.append((len(starts), int(hit.sum()), sorted(found.union(items)), np.asarray(before, np.int32), np.asarray(until, np.int32)))
+            results = zip(*rows) if rows else [[]] * len(_RESULTS)
+            yield with_columns(batch, columns, {name: pa.array(values, kind) for name, values, kind in zip(_RESULTS, results, _TYPES)})
     return run
 
 
@@ -118,8 +123,7 @@ def mark_benchmark_text(docs: DataFrame, benchmark: DataFrame, columns: list[str
         rows = windows.where(F.pmod(F.col("hash"), F.lit(parts)) == part).collect()
         held = spark.sparkContext.broadcast(WindowSet(rows))
         keep = columns if part == parts - 1 else carried
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-        docs = docs.mapInPandas(_mark(held, keep), f"{schema}, {HITS}" if keep else HITS)
+        docs = docs.mapInArrow(_mark(held, keep), schema_with(docs, keep, HITS))
         if part < parts - 1:
             docs = docs.checkpoint()
             held.destroy()

@@ -15,9 +15,11 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tavola.llm.batches import schema_with, with_columns
+
 SHORT, LONG = 70, 200
 MOST_LINKS = 0.33
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.2, 0.3
@@ -230,9 +232,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     kept = [c for c in pages.columns if c not in ("html", "text")]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch[kept].assign(text=[main_text(page) for page in batch["html"]])
+            yield with_columns(batch, kept, {"text": pa.array(map(main_text, batch["html"].to_pylist()), pa.string())})
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in pages.select(*kept).schema)
-    return pages.select(*kept, "html").mapInPandas(run, f"{schema}text string")
+    return pages.select(*kept, "html").mapInArrow(run, schema_with(pages, kept, "text string"))

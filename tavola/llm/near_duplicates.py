@@ -21,9 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tavola.llm.batches import with_columns
 from tavola.llm.components import connected_components
 from tavola.llm.words import window_hashes, word_hashes
 from tavola.session import work_dir
@@ -65,10 +67,10 @@ def _band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def _sketches(words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 shingles = shingle_set(text, words)
                 if len(shingles):
                     order = np.arange(len(shingles), dtype=np.uint64)
@@ -77,8 +79,9 @@ def _sketches(words: int):
                     rows.append((len(shingles), key, _band_keys(signature(shingles)).view(np.int64)))
                 else:
                     rows.append((0, None, None))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [r[0] for r in rows],
-                                "set_key": [r[1] for r in rows], "bands": [r[2] for r in rows]})
+            yield with_columns(batch, ["doc_id"], {
+                "n_shingles": pa.array([r[0] for r in rows], pa.int64()), "set_key": pa.array([r[1] for r in rows], pa.string()),
+                "bands": pa.array([r[2] for r in rows], pa.list_(pa.int64()))})
     return run
 
 
@@ -146,7 +149,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     work_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = texts.mapInPandas(
+    sketches = texts.mapInArrow(
         _sketches(words), "doc_id long, n_shingles long, set_key string, bands array<long>").checkpoint()
     sets = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
     # The leading document of a set carries its bands on.
