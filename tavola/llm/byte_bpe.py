@@ -18,10 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tavola.llm.batches import schema_with, with_columns
-from tavola.llm.pieces import PieceIds
+from tavola.llm.pieces import BLOCK, PieceIds
+from tavola.llm.subwords import distinct_words, gathered, slices
 
 STEPS = 200_000
 
@@ -54,6 +56,7 @@ class Transducer:
         self.states = [((0, (), None),)]
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.neighbours: dict[int, bool] = {}
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes a token; null for single bytes.
@@ -107,8 +110,13 @@ class Transducer:
                 continue
             guesses.append((node, waiting, last))
             token = self.tokens[node]
-            if ended is None and token is not None and self._allowed(last, token):
-                ended = (0, (*waiting, token), token)
+            if ended is None and token is not None:
+                pair = token if last is None else last + 1 << 32 | token
+                allowed = self.neighbours.get(pair)
+                if allowed is None:
+                    allowed = self.neighbours[pair] = self._allowed(last, token)
+                if allowed:
+                    ended = (0, (*waiting, token), token)
         if ended:
             guesses.append(ended)
         first, agreed = guesses[0][1], 0
@@ -165,6 +173,23 @@ def _shared_ranks(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(read_ranks(lines))
 
 
+def _encode(encoder: PieceIds, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Token ids of all texts, one after the other, and the bytes where each text's ids start and the last ones end.
+
+    Every distinct word is encoded once. Sorted, words with the same beginning take the same steps
+    one after the other.
+    """
+    words = distinct_words(texts)
+    order = pc.sort_indices(words.spaced).to_numpy()
+    place = np.concatenate([np.argsort(order), np.arange(len(order), len(order) + len(words.first))])
+    coded = [encoder[" " + word] for word in words.spaced.take(pa.array(order)).to_pylist()]
+    coded += [b"".join(encoder.encode(text)) for text in words.first.to_pylist()]
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+    numbers = place[words.numbers]
+    ends = np.concatenate([[0], np.cumsum(sizes[numbers])])
+    return gathered(np.frombuffer(b"".join(coded), "<u4"), sizes, numbers).tobytes(), 4 * ends[words.starts]
+
+
 def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode the texts of ``docs`` and decode the ids again.
 
@@ -178,13 +203,10 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, transducer = _coder(held)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids, decoded = [], []
-                for text in part["text"].to_pylist():
-                    blocks = list(encoder.encode(text))
-                    ids.append(b"".join(blocks))
-                    decoded.append("".join(transducer.decode(blocks)))
+            for part in slices(batch):
+                joined, starts = _encode(encoder, part["text"])
+                ids = [joined[a:b] for a, b in zip(starts.tolist(), starts[1:].tolist())]
+                decoded = ["".join(transducer.decode(text[at:at + BLOCK] for at in range(0, len(text), BLOCK))) for text in ids]
                 yield with_columns(part, kept, {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.string())})
 
     return docs.select(*kept, "text").mapInArrow(run, schema_with(docs, kept, "ids binary, decoded string"))

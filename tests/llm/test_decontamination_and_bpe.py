@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -88,6 +89,17 @@ def test_ids_equal_those_of_the_library(coders, monkeypatch):
         assert np.frombuffer(ids(text), "<u4").tolist() == library.encode_ordinary(text), text
 
 
+def test_a_word_of_many_texts_is_encoded_once(coders, monkeypatch):
+    monkeypatch.setattr(B.PieceIds, "limit", 1)
+    encoded = []
+    encoder = B.PieceIds(lambda piece: encoded.append(piece) or coders[0].encode_piece(piece))
+    texts = [f"start{i} wordone wordtwo wordthree" for i in range(50)] + [None, ""]
+    joined, starts = B._encode(encoder, pa.array(texts))
+    assert [encoded.count(" " + w) for w in ("wordone", "wordtwo", "wordthree")] == [1, 1, 1]
+    found = [np.frombuffer(joined[a:b], "<u4").tolist() for a, b in zip(starts, starts[1:])]
+    assert found == [coders[1].encode_ordinary(t or "") for t in texts]
+
+
 def test_documents_make_the_round_trip(spark, coders):
     texts = [None, *odd_texts()[:40]]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
