@@ -1,10 +1,10 @@
 """Recipes, modifiers, per-pizza labels and ingredient use.
 
 Labels need only name lookups, which are broadcast joins on each pizza row.
-Ingredient lists and ingredient use need each recipe exploded and counted;
-they depend only on a pizza's pizza_id and four modifier slots, so that work
-is done once per distinct combination (a small aggregate) and, for the
-per-pizza lists, joined back to the pizza rows on a null-safe key.
+Ingredient lists and ingredient use depend only on a pizza's pizza_id and four
+modifier slots, so that work is done once per distinct combination (a small
+aggregate) and, for the per-pizza lists, joined back to the pizza rows on a
+null-safe key.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def combos(co: DataFrame) -> DataFrame:
 def _join_back(co: DataFrame, per_combo: DataFrame, value: str) -> DataFrame:
     keyed = per_combo.select(*[F.col(k).alias(f"_combo_{k}") for k in COMBO_KEYS], value)
     cond = [F.col(k).eqNullSafe(F.col(f"_combo_{k}")) for k in COMBO_KEYS]
-    return co.join(keyed, cond, "left").select("order_id", "pizza_id", value)
+    # Only the combinations are held in memory; the pizza rows stream past them unsorted.
+    return co.join(keyed.hint("shuffle_hash"), cond, "left").select("order_id", "pizza_id", value)
 
 
 def recipe_ids(recipes: DataFrame) -> DataFrame:
@@ -158,20 +159,50 @@ def _combo_toppings(per_combo: DataFrame, recipes: DataFrame) -> DataFrame:
     return exploded.groupBy(*COMBO_KEYS, "n", "topping_id").agg(F.count("topping_id").alias("k"))
 
 
+def _known_recipes(recipes: DataFrame, known: DataFrame) -> DataFrame:
+    """(pizza_id, n_recipes, recipe): the named toppings of each pizza, with the number ``k`` of recipe rows that hold them."""
+    parts = (recipe_ids(recipes).select("pizza_id", F.posexplode_outer("recipe").alias("pos", "topping_id"))
+             .groupBy("pizza_id", "topping_id")
+             .agg(F.count("topping_id").alias("k"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first")))
+    entries = F.transform("topping_names", lambda name: F.struct(name.alias("topping_name"), "topping_id", "k"))
+    return (parts.join(known, "topping_id", "left").groupBy("pizza_id")
+            .agg(F.sum("first").alias("n_recipes"), F.flatten(F.collect_list(entries)).alias("recipe")))
+
+
+def _lacking(slot: str, earlier: list[str]) -> Column:
+    """The toppings of an extras slot that neither the recipe nor an earlier slot holds, in the form of ``recipe``."""
+    extra = F.col(slot)
+    held = F.exists("recipe", lambda x: x["topping_id"] == extra)
+    for other in earlier:
+        held = F.coalesce(held, F.lit(False)) | extra.eqNullSafe(F.col(other))
+    entries = F.transform(f"{slot}_names", lambda name: F.struct(
+        name.alias("topping_name"), extra.cast("bigint").alias("topping_id"), F.lit(0).cast("bigint").alias("k")))
+    return F.coalesce(F.when(~F.coalesce(held, F.lit(False)), entries), F.array())
+
+
 def ordered_pizza_ingredient_lists(co: DataFrame, recipes: DataFrame, names: DataFrame,
                                    toppings: DataFrame) -> DataFrame:
     """Alphabetical ingredient list of each ordered pizza after its modifiers, 'kx' for k >= 2."""
-    quantities = _combo_toppings(combos(co), recipes).join(toppings, "topping_id", "left")
-    entry = F.when(F.col("topping_name").isNotNull() & (F.col("k") > 0), F.struct(
-        "topping_name", F.when(F.col("k") >= 2, F.concat(F.col("k").cast("string"), F.lit("x"), "topping_name"))
-        .otherwise(F.col("topping_name")).alias("text")))
-    lists = quantities.groupBy(*COMBO_KEYS).agg(F.sort_array(F.collect_list(entry)).alias("items"))
-    per_combo = lists.join(names, "pizza_id", "left").select(
-        *COMBO_KEYS,
-        F.when(F.col("pizza_name").isNotNull(), F.concat(
-            display_name(F.col("pizza_name")), F.lit(": "),
-            F.array_join(F.transform("items", lambda s: s["text"]), ", "))).alias("ing_list"))
-    return _join_back(co, per_combo, "ing_list")
+    known = toppings.groupBy("topping_id").agg(F.collect_list("topping_name").alias("topping_names"))
+    # Recipes are a small fixed dimension like names and toppings, but Spark overrates the size of derived tables.
+    per_combo = (co.select(*COMBO_KEYS).distinct().join(names, "pizza_id", "left")
+                 .join(F.broadcast(_known_recipes(recipes, known)), "pizza_id", "left"))
+    for slot in EXTRAS_SLOTS:
+        per_combo = per_combo.join(F.broadcast(known.toDF(slot, f"{slot}_names")), slot, "left")
+
+    def listed(entry: Column) -> Column:
+        held = lambda slot: entry["topping_id"].eqNullSafe(F.col(slot))
+        extras = sum(held(s).cast("int") for s in EXTRAS_SLOTS)
+        k = (F.when(held("exclusion_1") | held("exclusion_2"), 0).otherwise(entry["k"])
+             + extras * F.coalesce("n_recipes", F.lit(1)))
+        name = entry["topping_name"]
+        return F.when(k > 0, F.struct(name.alias("name"), F.when(k >= 2, F.concat(k.cast("string"), F.lit("x"), name))
+                                      .otherwise(name).alias("text")))
+
+    entries = F.concat(F.coalesce("recipe", F.array()), _lacking("extras_1", []), _lacking("extras_2", ["extras_1"]))
+    items = F.sort_array(F.transform(entries, listed))
+    return _join_back(co, per_combo.select(*COMBO_KEYS, F.when(F.col("pizza_name").isNotNull(), F.concat(
+        display_name(F.col("pizza_name")), F.lit(": "), F.array_join(items["text"], ", "))).alias("ing_list")), "ing_list")
 
 
 def ingredient_usage(co: DataFrame, ro: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 cancellations, repeated pizza rows and every dirty modifier token."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -115,6 +116,25 @@ def test_ingredients(fx):
     assert "Meat Lovers - Exclude T02, T06" in all_shapes and "Meat Lovers - Extra T03, T05" in all_shapes
 
 
+def test_ingredient_lists_do_not_sort_pizza_rows(fx):
+    lists = I.ordered_pizza_ingredient_lists(fx["co"], fx["recipes"], fx["names"], fx["toppings"])
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    # The outermost join is the one that reads the pizza rows.
+    assert re.search(r"\w+Join", plan).group() == "ShuffledHashJoin"
+
+
+def test_ingredient_lists_count_repeated_recipes_and_extras(spark, fx):
+    slots = "order_id long, pizza_id long, exclusion_1 int, exclusion_2 int, extras_1 int, extras_2 int"
+    co = spark.createDataFrame([(1, 2, None, None, 1, 1), (2, 2, 4, None, 4, 99), (3, 77, None, None, 1, None), (4, None, None, None, 1, None)], slots)
+    lists = lambda recipes: {r.order_id: r.ing_list for r in
+                             I.ordered_pizza_ingredient_lists(co, recipes, fx["names"], fx["toppings"]).collect()}
+    assert lists(fx["recipes"]) == {1: "Vegetarian: 2xT01, T04, T06, T07, T09, T11, T12", 2: "Vegetarian: T04, T06, T07, T09, T11, T12",
+                                    3: None, 4: None}
+    # Each copy of a recipe adds its toppings and the extras again.
+    assert lists(fx["recipes"].union(fx["recipes"]))[2] == "Vegetarian: 2xT04, 2xT06, 2xT07, 2xT09, 2xT11, 2xT12"
+    assert lists(fx["recipes"].where("false"))[1] == "Vegetarian: 2xT01"
+
+
 def test_prices_and_fees_are_parameters(fx):
     co, ro, names = fx["co"], fx["ro"], fx["names"]
     assert P.gross_revenue(co, ro, names, prices={"Vegetarian": 9}, default_price=11).first()[0] == 4 * 11 + 2 * 9
