@@ -3,9 +3,10 @@
 The merges (token ranks) say which pairs of tokens may stand side by side: those that the merges
 leave as they are. A text's encoding is the one split into tokens whose neighbours are all
 allowed. A nondeterministic transducer that guesses where tokens end therefore finds it. Here it
-is made deterministic while it reads: a state holds every guess still open, each with the tokens
-it has not yet emitted, and whatever all guesses agree on is emitted. States and transitions are
-kept, so frequent words cost one lookup for each byte or less.
+is made deterministic while it reads: a state holds every guess still open, and each byte gives the
+last token of the text up to there. From the end backwards, these give all tokens. States hold no
+tokens already read, so different words share them. States and transitions are kept, so frequent
+words cost one lookup for each byte or less.
 """
 
 from __future__ import annotations
@@ -48,14 +49,16 @@ class Transducer:
                 if node == len(self.tokens):
                     self.tokens.append(None)
             self.tokens[node] = rank
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.inner = {key >> 8 for key in self.children}
         self.halves: dict[int, tuple[int, int] | None] = {}
         self._forget()
 
     def _forget(self) -> None:
-        # A state is a tuple of open guesses: (place in the trie, tokens not emitted, last token).
-        self.states = [((0, (), None),)]
+        # A state is a tuple of open guesses: (place in the trie, last token).
+        self.states = [((0, None),)]
         self.numbers = {self.states[0]: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.steps: dict[int, tuple[int, int]] = {}
         self.neighbours: dict[int, bool] = {}
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
@@ -101,32 +104,29 @@ class Transducer:
                 undone, right = right + 1, merge[0]
         return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Follow all open guesses over one byte; return the next state and the tokens emitted."""
-        guesses, ended = [], None
-        for node, waiting, last in self.states[state]:
-            node = self.children.get(node << 8 | byte)
+    def _step(self, state: int, byte: int) -> tuple[int, int]:
+        """Follow all open guesses over one byte; return the next state and the token that ends here."""
+        children, neighbours, guesses, ended = self.children, self.neighbours, [], None
+        for node, last in self.states[state]:
+            node = children.get(node << 8 | byte)
             if node is None:
                 continue
-            guesses.append((node, waiting, last))
-            token = self.tokens[node]
-            if ended is None and token is not None:
+            if ended is None and (token := self.tokens[node]) is not None:
                 pair = token if last is None else last + 1 << 32 | token
-                allowed = self.neighbours.get(pair)
+                allowed = neighbours.get(pair)
                 if allowed is None:
-                    allowed = self.neighbours[pair] = self._allowed(last, token)
+                    allowed = neighbours[pair] = self._allowed(last, token)
                 if allowed:
-                    ended = (0, (*waiting, token), token)
-        if ended:
-            guesses.append(ended)
-        first, agreed = guesses[0][1], 0
-        while agreed < len(first) and all(g[1][agreed:agreed + 1] == first[agreed:agreed + 1] for g in guesses):
-            agreed += 1
-        following = tuple((node, waiting[agreed:], last) for node, waiting, last in guesses) if agreed else tuple(guesses)
+                    ended = token
+            if node in self.inner:
+                guesses.append((node, last))
+        # Any beginning of a text has an encoding, so some token ends at every byte.
+        guesses.append((0, ended))
+        following = tuple(guesses)
         number = self.numbers.setdefault(following, len(self.states))
         if number == len(self.states):
             self.states.append(following)
-        step = self.steps[state << 8 | byte] = number, first[:agreed]
+        step = self.steps[state << 8 | byte] = number, ended
         return step
 
     def encode_piece(self, piece: str) -> bytes:
@@ -137,16 +137,17 @@ class Transducer:
             return whole.to_bytes(4, "little")
         if len(self.steps) >= STEPS:
             self._forget()
-        ids: list[int] = []
+        ends: list[int] = []
         state, steps = 0, self.steps
         for byte in data:
-            step = steps.get(state << 8 | byte) or self._step(state, byte)
-            state = step[0]
-            if step[1]:
-                ids += step[1]
-        # At the end only the guess that has just completed a token holds; it comes last.
-        ids += self.states[state][-1][1]
-        return array("I", ids).tobytes()
+            state, token = steps.get(state << 8 | byte) or self._step(state, byte)
+            ends.append(token)
+        ids, at = [], len(data)
+        while at:
+            token = ends[at - 1]
+            ids.append(token)
+            at -= self.sizes[token]
+        return array("I", ids[::-1]).tobytes()
 
     def decode(self, blocks: Iterable[bytes]) -> Iterator[str]:
         """Text of token ids, block by block; a character cut by a block's end comes with the next."""

@@ -89,6 +89,14 @@ def test_ids_equal_those_of_the_library(coders, monkeypatch):
         assert np.frombuffer(ids(text), "<u4").tolist() == library.encode_ordinary(text), text
 
 
+def test_states_do_not_depend_on_tokens_already_read(coders):
+    transducer, draw = coders[0], random.Random(4)
+    transducer._forget()
+    for _ in range(300):
+        transducer.encode_piece("".join(draw.choice("ab") for _ in range(100)))
+    assert len(transducer.states) < 100
+
+
 def test_a_word_of_many_texts_is_encoded_once(coders, monkeypatch):
     monkeypatch.setattr(B.PieceIds, "limit", 1)
     encoded = []
